@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.rules import BASE_RULE_NAMES, WS
 from faultline.operators.events import with_fingerprint
+from faultline.operators.partitioning import spread_by
 
 # Examples longer than this are cut and marked with an ellipsis.
 EXAMPLE_CHARS = 120
@@ -30,8 +31,8 @@ def corpus_text(df: DataFrame) -> DataFrame:
     text becomes '' and stays.
     """
     text = F.coalesce(F.nullif(F.col("at_message"), F.lit("")), F.nullif(F.col("message"), F.lit("")))
-    return (df.select("position", text.alias("text")).filter(F.col("text").isNotNull())
-            .select("position", strip_expr(F.col("text")).alias("text")))
+    rows = df.select("position", text.alias("text")).filter(F.col("text").isNotNull())
+    return spread_by(rows, "position").select("position", strip_expr(F.col("text")).alias("text"))
 
 
 def masked_corpus(corpus: DataFrame, trace: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from faultline.functions.masking import fingerprint_expr, sanitize_expr, with_masking
 from faultline.functions.rules import BASE_RULES
 from faultline.operators.filters import DEFAULT_EXCLUDED, ERROR_MARKER, accepted_events_filter
+from faultline.operators.partitioning import spread_by
 
 EVENT_COLUMNS = ("event_id", "ts", "ingested_at", "log_group", "log_stream", "message",
                  "release_id")
@@ -41,9 +42,13 @@ def distinct_events(df: DataFrame, columns: Iterable[str] = EVENT_COLUMNS) -> Da
 
     Rows sharing an ``event_id`` are whole copies, so a plain ``distinct`` over
     the needed columns is the same as keeping one row per id, and it plans as a
-    hash aggregate with map-side combining instead of a sort.
+    hash aggregate with map-side combining instead of a sort.  The exchange is
+    a hash partitioning on ``event_id``, which also satisfies the ``distinct``,
+    and it spreads the masking that follows over every core (see
+    ``faultline.operators.partitioning``).
     """
-    return df.select(*columns).distinct()
+    picked = df.select(*columns)
+    return spread_by(picked, "event_id").distinct()
 
 
 def accepted_events(log_lines: DataFrame, marker: str = ERROR_MARKER,
