@@ -22,6 +22,11 @@ def has_vector(embedding: Column, dim: int = DIM) -> Column:
     return F.coalesce(F.size(embedding) == dim, F.lit(False))
 
 
+def complete_vector(embedding: Column, dim: int = DIM) -> Column:
+    """A non-null vector of exactly ``dim`` values, none of them null."""
+    return has_vector(embedding, dim) & ~F.exists(embedding, lambda x: x.isNull())
+
+
 def usable_vector(embedding: Column, dim: int = DIM) -> Column:
     """A non-null vector of ``dim`` values, none null or NaN."""
     return has_vector(embedding, dim) & ~F.exists(embedding, lambda x: x.isNull() | F.isnan(x))
@@ -63,7 +68,7 @@ def pending_batch(queue: DataFrame, status: str = "UNPROCESSED", limit: int = 50
 def resume_learning_backlog(queue: DataFrame, dim: int = DIM) -> DataFrame:
     """What a resumed run must do per row: embed, or cluster."""
     s = norm_status(F.col("status"))
-    usable = usable_vector(F.col("embedding"), dim)
+    usable = complete_vector(F.col("embedding"), dim)
     action = (F.when(s == "UNPROCESSED", F.lit("embed"))
               .when((s == "EMBEDDED") & ~usable, F.lit("embed"))
               .when(s == "EMBEDDED", F.lit("cluster")))
@@ -82,7 +87,8 @@ def upsert_pattern_vectors(queue: DataFrame, updates: DataFrame) -> DataFrame:
     """Insert or wholly replace rows by key; a replaced row restarts as UNPROCESSED.
 
     ``updates`` holds stream_id, pattern_id, message, sanitized_message, ts and
-    embedding.  With repeated keys the latest ``ts`` wins.
+    embedding.  With repeated keys the latest ``ts`` wins.  Every queue row
+    whose key is updated is replaced; keys new to the queue are appended.
     """
     w = Window.partitionBy(*KEY).orderBy(F.desc("ts"))
     latest = (updates.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
@@ -90,8 +96,14 @@ def upsert_pattern_vectors(queue: DataFrame, updates: DataFrame) -> DataFrame:
                       F.substring("sanitized_message", 1, STORED_CHARS).alias("sanitized_message"),
                       "ts", F.lit("UNPROCESSED").alias("status"), "embedding",
                       F.lit(None).cast("string").alias("cluster_id")))
-    kept = queue.join(latest.select(*KEY), list(KEY), "left_anti")
-    return kept.select(*QUEUE_COLUMNS).unionByName(latest.select(*QUEUE_COLUMNS))
+    u = latest.select(*KEY, *[F.col(c).alias(f"__u_{c}") for c in QUEUE_COLUMNS[2:]],
+                      F.lit(True).alias("__hit"))
+    j = queue.join(u, list(KEY), "left")
+    hit = F.coalesce("__hit", F.lit(False))
+    replaced = j.select(*KEY, *[F.when(hit, F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c)
+                                for c in QUEUE_COLUMNS[2:]])
+    inserted = latest.join(queue.select(*KEY), list(KEY), "left_anti")
+    return replaced.unionByName(inserted.select(*QUEUE_COLUMNS))
 
 
 def advance_pattern_status(queue: DataFrame, updates: DataFrame) -> DataFrame:

@@ -96,3 +96,48 @@ def fingerprint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and collapse of the pinned golden sample per category."""
     return gd.category_health(spark, read_table(spark, data_dir, "golden_samples"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used by
+# the tests as an independent statement of each result.  The character class
+# is the Unicode whitespace set, written for an RE2 engine.
+_WS_RE2 = (r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+           r"\x{202F}\x{205F}\x{3000}]")
+
+READ_LOG_EXPORT_SQL = f"""
+SELECT position, regexp_replace(regexp_replace(t, '^{_WS_RE2}+', ''), '{_WS_RE2}+$', '') AS text
+FROM (SELECT position, coalesce(nullif(at_message, ''), nullif(message, '')) AS t
+      FROM log_export_rows) s
+WHERE t IS NOT NULL
+"""
+
+CATEGORIZE_LOGS_SQL = """
+SELECT event_id, CASE
+  WHEN contains(m, 'aws_cloudwatch_vpcflow') THEN 'vpc_flow'
+  WHEN contains(m, 'unauthorized') AND contains(m, 'exception') THEN 'unauthorized'
+  WHEN contains(m, 'mimecast') THEN 'mimecast'
+  WHEN contains(m, 'unable to get timestamp') THEN 'timestamp_parse'
+  WHEN contains(m, 'questionname') OR contains(m, 'ms_dns') THEN 'dns'
+  WHEN contains(m, 'mssql') THEN 'mssql'
+  WHEN contains(m, 'ms_azure_ad') OR contains(m, 'microsoft-windows-security')
+       OR contains(m, 'aadsts') THEN 'ms_auth'
+  WHEN contains(m, 'cloudint.api') AND contains(m, 'generic error') THEN 'api_error'
+  WHEN contains(m, 'cloudint.o365') OR contains(m, 'cloudint.ms_graph')
+       OR contains(m, 'cloudint.duo') THEN 'o365'
+  WHEN contains(m, 'helix') THEN 'generic'
+  ELSE 'other' END AS category
+FROM (SELECT DISTINCT event_id, lower(message) AS m FROM log_lines WHERE message IS NOT NULL) t
+"""
+
+CATEGORY_HEALTH_SQL = """
+WITH req(category) AS (VALUES ('vpc_flow'), ('unauthorized'), ('mimecast'), ('api_error'),
+                              ('timestamp_parse'), ('dns'), ('ms_auth')),
+g AS (SELECT category, count(*) AS n, count(DISTINCT expected_fingerprint) AS f
+      FROM golden_samples GROUP BY 1)
+SELECT coalesce(g.category, req.category) AS category,
+       CAST(coalesce(n, 0) AS BIGINT) AS rows, CAST(coalesce(f, 0) AS BIGINT) AS fingerprints,
+       NOT ((req.category IS NOT NULL AND coalesce(n, 0) < 2)
+            OR (coalesce(g.category, req.category) = 'vpc_flow' AND coalesce(f, 0) > 3)
+            OR (coalesce(g.category, req.category) = 'unauthorized' AND coalesce(f, 0) <> 1)) AS ok
+FROM g FULL OUTER JOIN req ON g.category = req.category
+"""

@@ -261,3 +261,33 @@ def events_for_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _accepted_fp(spark, data_dir, trace=True)
 
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# row filters, used by the tests as an independent statement of each result.
+EXCLUDE_PATTERNS_SQL = """
+SELECT * FROM log_lines
+WHERE message IS NULL
+   OR NOT (contains(lower(message), 'unable to upload to api')
+           OR contains(lower(message), 'friendly_reason:'))
+"""
+
+DROP_EMPTY_MESSAGES_SQL = """
+SELECT * FROM log_lines WHERE length(message) > 0
+"""
+
+SELECT_ERROR_LOGS_SQL = """
+SELECT event_id, ts, ingested_at, log_group, log_stream, message, release_id FROM (
+  SELECT *, CASE WHEN ltrim(message) LIKE '{%' AND json_valid(message)
+                      AND json_type(message) = 'OBJECT'
+                      AND json_type(message, '$.message') = 'VARCHAR'
+                 THEN json_extract_string(message, '$.message') ELSE message END AS subject
+  FROM log_lines WHERE message IS NOT NULL) t
+WHERE contains(subject, 'ERROR') AND NOT contains(subject, 'Unable to upload to API')
+  AND NOT contains(subject, 'friendly_reason:')
+"""
+
+EXPIRE_FINGERPRINTS_SQL = """
+SELECT * FROM fingerprint_registry
+WHERE last_seen + INTERVAL 30 DAY > TIMESTAMPTZ '2026-10-01 00:00:00+00'
+"""

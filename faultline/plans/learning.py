@@ -151,7 +151,7 @@ def learning_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                   F.when(ok, F.col("e.embedding")).otherwise(F.col("q.embedding")).alias("embedding"),
                   "q.cluster_id"))
     points = q2.filter((qu.norm_status(F.col("status")) == "EMBEDDED")
-                       & qu.usable_vector(F.col("embedding"))).dropDuplicates(list(qu.KEY))
+                       & qu.complete_vector(F.col("embedding"))).dropDuplicates(list(qu.KEY))
     labels = write_parquet(vec.dbscan(points, eps, min_samples), os.path.join(out, "labels"))
     clustered = (q2.join(labels.select(*qu.KEY, F.col("cluster_id").alias("new_cluster")),
                          list(qu.KEY), "left")

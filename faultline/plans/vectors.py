@@ -79,7 +79,9 @@ def cluster_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(q: DataFrame, statuses, dim: int = qu.DIM) -> DataFrame:
-    return q.filter(F.col("status").isin(*statuses) & qu.has_vector(F.col("embedding"), dim))
+    """One row per key in the given statuses with a non-null ``dim``-value vector."""
+    return (q.filter(F.col("status").isin(*statuses) & qu.has_vector(F.col("embedding"), dim))
+            .dropDuplicates(list(qu.KEY)))
 
 
 def cosine_pairs(spark: SparkSession, data_dir: str, eps: float = 0.15) -> DataFrame:
@@ -107,5 +109,76 @@ def cluster_patterns(spark: SparkSession, data_dir: str, eps: float = 0.15,
     """DBSCAN labels of every embedded pattern, per group, on cosine distance."""
     shared_dir(spark)
     q = _queue(spark, data_dir)
-    pts = q.filter((F.col("status") == "EMBEDDED") & qu.usable_vector(F.col("embedding")))
+    pts = (q.filter((F.col("status") == "EMBEDDED") & qu.complete_vector(F.col("embedding")))
+           .dropDuplicates(list(qu.KEY)))
     return vec.dbscan(pts, eps, min_samples)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# queue reports, used by the tests as an independent statement of each result.
+PATTERN_BACKLOG_SQL = """
+SELECT stream_id, upper(trim(status)) AS status, count(*) AS rows, min(ts) AS oldest_ts,
+       count(*) FILTER (WHERE len(embedding) = 64) AS with_vector,
+       count(*) FILTER (WHERE cluster_id IS NOT NULL) AS in_cluster
+FROM pattern_queue GROUP BY 1, 2
+"""
+
+PENDING_STREAMS_SQL = """
+SELECT stream_id, count(*) AS pending FROM pattern_queue
+WHERE status = 'UNPROCESSED' GROUP BY 1 ORDER BY 1
+"""
+
+PENDING_BATCH_SQL = """
+SELECT stream_id, pattern_id, message, sanitized_message, ts, embedding, CAST(seq AS INTEGER) AS seq
+FROM (SELECT *, row_number() OVER (PARTITION BY stream_id ORDER BY pattern_id) AS seq
+      FROM pattern_queue WHERE status = 'UNPROCESSED') t
+WHERE seq <= 500
+"""
+
+RESUME_LEARNING_BACKLOG_SQL = """
+SELECT stream_id, pattern_id, status, action FROM (
+  SELECT *, CASE
+    WHEN upper(trim(status)) = 'UNPROCESSED' THEN 'embed'
+    WHEN upper(trim(status)) = 'EMBEDDED' AND (embedding IS NULL OR len(embedding) <> 64
+         OR len(list_filter(embedding, lambda x: x IS NULL)) > 0) THEN 'embed'
+    WHEN upper(trim(status)) = 'EMBEDDED' THEN 'cluster' END AS action
+  FROM pattern_queue) t
+WHERE action IS NOT NULL
+"""
+
+USABLE_EMBEDDINGS_SQL = """
+SELECT stream_id, pattern_id, embedding,
+       coalesce(nullif(sanitized_message, ''), message) AS sample_text
+FROM pattern_queue
+WHERE status = 'EMBEDDED' AND len(embedding) = 64
+  AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x))) = 0
+"""
+
+UPSERT_PATTERN_VECTORS_SQL = """
+WITH u AS (SELECT DISTINCT stream_id, pattern_id FROM pattern_queue
+           WHERE status = 'EMBEDDED' AND (embedding IS NULL OR len(embedding) <> 64))
+SELECT q.stream_id, q.pattern_id,
+       CASE WHEN u.pattern_id IS NULL THEN q.message ELSE substr(q.message, 1, 1024) END AS message,
+       CASE WHEN u.pattern_id IS NULL THEN q.sanitized_message
+            ELSE substr(q.sanitized_message, 1, 1024) END AS sanitized_message,
+       q.ts,
+       CASE WHEN u.pattern_id IS NULL THEN q.status ELSE 'UNPROCESSED' END AS status,
+       CASE WHEN u.pattern_id IS NULL THEN q.embedding END AS embedding,
+       CASE WHEN u.pattern_id IS NULL THEN q.cluster_id END AS cluster_id
+FROM pattern_queue q LEFT JOIN u ON q.stream_id = u.stream_id AND q.pattern_id = u.pattern_id
+"""
+
+ADVANCE_PATTERN_STATUS_SQL = """
+SELECT stream_id, pattern_id, message, sanitized_message, ts,
+       CASE WHEN sel THEN 'PROCESSED' ELSE status END AS status, embedding,
+       CASE WHEN sel AND embedding[1] > 0 THEN 'k-' || substr(sha256(stream_id), 1, 8)
+            ELSE cluster_id END AS cluster_id
+FROM (SELECT *, coalesce(status IN ('EMBEDDED', 'PROCESSED') AND len(embedding) = 64, false) AS sel
+      FROM pattern_queue) t
+"""
+
+CLUSTER_SAMPLES_SQL = """
+SELECT stream_id, cluster_id, count(*) AS members,
+       (list(substr(message, 1, 200) ORDER BY pattern_id))[1:10] AS samples
+FROM pattern_queue WHERE cluster_id IS NOT NULL GROUP BY 1, 2
+"""
