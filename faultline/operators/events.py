@@ -21,6 +21,8 @@ from faultline.operators.partitioning import spread_by
 
 EVENT_COLUMNS = ("event_id", "ts", "ingested_at", "log_group", "log_stream", "message",
                  "release_id")
+# What detection reads; leaving the rest out lets the scan prune them.
+DETECTION_COLUMNS = ("event_id", "ts", "ingested_at", "log_group", "message", "release_id")
 
 
 def release_key(c: Column) -> Column:
@@ -58,7 +60,7 @@ def accepted_events(log_lines: DataFrame, marker: str = ERROR_MARKER,
     Adds ``event_time``, ``group`` ('' for null) and ``release`` (normalised).
     """
     kept = log_lines.filter(accepted_events_filter(F.col("message"), marker, phrases))
-    ev = distinct_events(kept)
+    ev = distinct_events(kept, DETECTION_COLUMNS)
     return (ev.withColumn("event_time", F.coalesce("ts", "ingested_at"))
               .withColumn("group", group_key(F.col("log_group")))
               .withColumn("release", release_key(F.col("release_id"))))

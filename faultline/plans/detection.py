@@ -118,11 +118,16 @@ def capture_unknown_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_first_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per distinct event: status, fingerprint, rules, and first sighting of a new one."""
-    ev = distinct_events(_lines(spark, data_dir))
+    """Per distinct event: status, fingerprint, rules, and first sighting of a new one.
+
+    The masked events are written once and read twice (for the first sightings
+    and for the per-event rows), so the regex chain runs a single time.
+    """
+    ev = distinct_events(_lines(spark, data_dir), ("event_id", "ts", "ingested_at", "message"))
     ev = ev.withColumn("event_time", F.coalesce("ts", "ingested_at"))
     ev = with_masking(ev, "message")
     ev = ev.withColumn("fingerprint", fingerprint_expr(F.col("sanitized")))
+    ev = write_parquet(ev.drop("ts", "ingested_at", "sanitized"), run_dir(spark, "masked_events"))
     prior = read_table(spark, data_dir, "fingerprint_registry")
     return reg.flag_first_occurrence(ev, prior)
 
@@ -146,9 +151,14 @@ def expire_fingerprints(spark: SparkSession, data_dir: str,
 def new_patterns_since(spark: SparkSession, data_dir: str,
                        since: dt.datetime = dt.datetime(2026, 12, 1, tzinfo=UTC),
                        n: int = 20) -> DataFrame:
-    """Registry size and the commonest fingerprints first seen since a date."""
+    """Registry size and the commonest fingerprints first seen since a date.
+
+    The merged registry is written once (it is the period's new registry) and
+    both the size and the ranking read it.
+    """
     old = read_table(spark, data_dir, "fingerprint_registry")
-    merged = reg.merge_registry(old, reg.build_registry(_accepted_fp(spark, data_dir)))
+    merged = write_parquet(reg.merge_registry(old, reg.build_registry(_accepted_fp(spark, data_dir))),
+                           run_dir(spark, "registry"))
     size = merged.agg(F.count(F.lit(1))).scalar()
     top = (merged.filter(F.col("first_seen") >= F.lit(since))
            .orderBy(F.desc("occurrence_count"), F.asc("fingerprint")).limit(n))
@@ -168,31 +178,52 @@ def release_new_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
                     "first_seen", F.col("first.sanitized").alias("sanitized"))
 
 
+def _per_key_fingerprint(ev: DataFrame, key: str) -> DataFrame:
+    """One aggregate row per (key, fingerprint): events and first (time, id).
+
+    Every per-key and per-fingerprint figure of the reports below derives from
+    this one compact aggregate, so the events are masked in a single pass.
+    """
+    return ev.groupBy(key, "fingerprint").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min(F.struct("event_time", "event_id")).alias("first_key"))
+
+
+def _first_key_owner(per: DataFrame, key: str) -> DataFrame:
+    """Per fingerprint, the key value of its overall first event."""
+    return per.groupBy("fingerprint").agg(
+        F.min_by(F.col(key), F.col("first_key")).alias(f"first_{key}"),
+        F.min("first_key").alias("first_key"))
+
+
 def release_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release: events, distinct fingerprints, introduced and carried."""
-    ev = _accepted_fp(spark, data_dir)
-    per_release = ev.groupBy("release").agg(F.count(F.lit(1)).alias("events"),
-                                            F.count_distinct("fingerprint").alias("fingerprints"))
-    introduced = (reg.first_sightings(ev).groupBy(F.col("first.release").alias("release"))
+    per = _per_key_fingerprint(_accepted_fp(spark, data_dir), "release")
+    per_release = per.groupBy("release").agg(F.sum("events").alias("events"),
+                                             F.count(F.lit(1)).alias("fingerprints"))
+    introduced = (_first_key_owner(per, "release")
+                  .groupBy(F.col("first_release").alias("release"))
                   .agg(F.count(F.lit(1)).alias("introduced")))
     j = per_release.join(introduced, "release", "left")
     intro = F.coalesce("introduced", F.lit(0)).cast("bigint")
-    return j.select(F.col("release").alias("release_id"), "events", "fingerprints",
-                    intro.alias("introduced"), (F.col("fingerprints") - intro).alias("carried"))
+    return j.select(F.col("release").alias("release_id"), F.col("events").cast("bigint"),
+                    "fingerprints", intro.alias("introduced"),
+                    (F.col("fingerprints") - intro).alias("carried"))
 
 
 def group_novelty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and UTC day: events, distinct fingerprints, and new ones first seen there."""
-    ev = _accepted_fp(spark, data_dir).withColumn("day", F.to_date("event_time"))
+    ev = _accepted_fp(spark, data_dir).withColumn(
+        "gd", F.struct(F.col("group"), F.to_date("event_time").alias("day")))
+    per = _per_key_fingerprint(ev, "gd")
     prior = read_table(spark, data_dir, "fingerprint_registry")
-    daily = ev.groupBy(F.col("group").alias("log_group"), "day").agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("fingerprint").alias("fingerprints"))
-    new = (reg.detect_new_patterns(reg.first_sightings(ev), prior)
-           .groupBy(F.col("first.group").alias("log_group"),
-                    F.to_date("first.event_time").alias("day"))
-           .agg(F.count(F.lit(1)).alias("new_fingerprints")))
-    return (daily.join(new, ["log_group", "day"], "left")
-            .select("log_group", "day", "events", "fingerprints",
+    daily = per.groupBy("gd").agg(F.sum("events").cast("bigint").alias("events"),
+                                  F.count(F.lit(1)).alias("fingerprints"))
+    new = (reg.detect_new_patterns(_first_key_owner(per, "gd"), prior)
+           .groupBy(F.col("first_gd").alias("gd")).agg(F.count(F.lit(1)).alias("new_fingerprints")))
+    return (daily.join(new, "gd", "left")
+            .select(F.col("gd.group").alias("log_group"), F.col("gd.day").alias("day"), "events",
+                    "fingerprints",
                     F.coalesce("new_fingerprints", F.lit(0)).cast("bigint")
                     .alias("new_fingerprints")))
 
@@ -215,19 +246,24 @@ def daily_new_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_fingerprints_by_group(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` commonest fingerprints of every group, ties to the earlier first event."""
+    """The ``n`` commonest fingerprints of every group, ties to the earlier first event.
+
+    The rank filter is applied per task before the shuffle (a group limit), and
+    group totals come from the same per-(group, fingerprint) aggregate.
+    """
     ev = _accepted_fp(spark, data_dir)
     per = ev.groupBy("group", "fingerprint").agg(
         F.count(F.lit(1)).alias("events"),
         F.min(F.struct("event_time", "event_id")).alias("first_key"),
         F.min_by("sanitized", F.struct("event_time", "event_id")).alias("sanitized"))
-    totals = ev.groupBy("group").agg(F.count(F.lit(1)).alias("group_events"))
-    w = Window.partitionBy("group").orderBy(F.desc("events"), F.asc("first_key"))
-    ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    return (ranked.join(totals, "group")
-            .select(F.col("group").alias("log_group"), F.col("rank").cast("int"), "fingerprint",
-                    "events", (F.col("events") / F.col("group_events")).alias("share"),
-                    "sanitized"))
+    w = Window.partitionBy("group")
+    ranked = (per.withColumn("group_events", F.sum("events").over(w))
+              .withColumn("rank", F.row_number().over(
+                  w.orderBy(F.desc("events"), F.asc("first_key"))))
+              .filter(F.col("rank") <= n))
+    return ranked.select(F.col("group").alias("log_group"), F.col("rank").cast("int"),
+                         "fingerprint", "events",
+                         (F.col("events") / F.col("group_events")).alias("share"), "sanitized")
 
 
 def fingerprint_spread(spark: SparkSession, data_dir: str) -> DataFrame:
