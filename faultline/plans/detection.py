@@ -21,7 +21,7 @@ from faultline.operators.events import (EVENT_COLUMNS, accepted_events, distinct
 from faultline.operators.filters import (DEFAULT_EXCLUDED, drop_empty_messages,
                                          exclude_patterns, select_error_logs)
 from faultline.sources.tables import read_table
-from faultline.storage import run_dir, write_parquet
+from faultline.storage import run_dir, shared_dir, write_parquet
 
 UTC = dt.timezone.utc
 
@@ -182,11 +182,13 @@ def _per_key_fingerprint(ev: DataFrame, key: str) -> DataFrame:
     """One aggregate row per (key, fingerprint): events and first (time, id).
 
     Every per-key and per-fingerprint figure of the reports below derives from
-    this one compact aggregate, so the events are masked in a single pass.
+    this one compact aggregate, so the events are masked in a single pass; the
+    aggregate is checkpointed to the shared folder because two branches read it.
     """
+    shared_dir(ev.sparkSession)
     return ev.groupBy(key, "fingerprint").agg(
         F.count(F.lit(1)).alias("events"),
-        F.min(F.struct("event_time", "event_id")).alias("first_key"))
+        F.min(F.struct("event_time", "event_id")).alias("first_key")).checkpoint()
 
 
 def _first_key_owner(per: DataFrame, key: str) -> DataFrame:
