@@ -14,7 +14,9 @@ Two shapes are offered:
   both the match test and the replacement.
 
 Rules whose patterns live in data (per-stream custom rules) are applied with
-:func:`custom_rules_fold`, an ``aggregate`` over the rule array.
+:func:`with_rule_slots`: the rule array is unrolled into a fixed number of
+slots, one projection each, so the work stays in generated code; each slot's
+regex is compiled again only when it differs from the previous row's.
 """
 
 from __future__ import annotations
@@ -104,22 +106,31 @@ def with_masking(
     return cur.withColumn(masked_col, out).drop(tmp)
 
 
-def custom_rules_fold(text: Column, rules: Column, trace: bool = True) -> Column:
-    """Apply an array of rules held in a column, in array order.
+NEVER_MATCHES = "(?!)"
 
-    Each element is ``struct<name, regex, replacement>`` where ``regex`` is the
-    pattern with its flag prefix, already known to compile (see
-    ``faultline.functions.regex``).  A null array applies nothing.  Returns
-    ``struct<text: string, hits: array<string>>``.
-    """
-    init = F.struct(text.alias("text"), F.array().cast("array<string>").alias("hits"))
 
-    def merge(acc, r):
-        matched = F.regexp_like(acc["text"], r["regex"])
-        new_text = F.when(matched, F.regexp_replace(acc["text"], r["regex"], r["replacement"])) \
-            .otherwise(acc["text"])
-        hits = (F.when(matched, F.array_append(acc["hits"], r["name"])).otherwise(acc["hits"])
-                if trace else acc["hits"])
-        return F.struct(new_text.alias("text"), hits.alias("hits"))
+def with_rule_slots(df: DataFrame, text_col: str, rules: Column, slots: int, *,
+                    masked_col: str, hits_col: str | None) -> DataFrame:
+    """Apply an array of (name, regex, replacement) rules held in a column.
 
-    return F.when(rules.isNull(), init).otherwise(F.aggregate(rules, init, merge))
+    Slot ``k`` applies the row's ``k``-th rule, or a pattern that never matches
+    when the row has fewer rules.  Adds ``masked_col`` (not normalised) and,
+    when ``hits_col`` is given, the names of the rules that matched in order.
+    """
+    tmp = f"__slot_{masked_col}"
+    cur = df.withColumn(tmp, F.col(text_col))
+    flags = []
+    for k in range(1, slots + 1):
+        rule = F.try_element_at(rules, F.lit(k))
+        regex = F.coalesce(rule["regex"], F.lit(NEVER_MATCHES))
+        repl = F.coalesce(rule["replacement"], F.lit(""))
+        if hits_col is not None:
+            flag = f"__slot_hit_{masked_col}_{k}"
+            cur = cur.withColumn(flag, F.when(F.regexp_like(F.col(tmp), regex), rule["name"]))
+            flags.append(flag)
+        cur = cur.withColumn(tmp, F.regexp_replace(F.col(tmp), regex, repl))
+    if hits_col is not None:
+        names = F.array_compact(F.array(*[F.col(f) for f in flags])) if flags \
+            else F.array().cast("array<string>")
+        cur = cur.withColumn(hits_col, names).drop(*flags)
+    return cur.withColumnRenamed(tmp, masked_col)

@@ -6,9 +6,10 @@ before use: missing fields, patterns that do not compile, replacements naming
 absent groups and repeated names are set aside with a reason, never raised.
 
 Masking with profiles runs the group's valid custom rules first, then the base
-rules unless switched off.  Profiles are a small dimension table; they are
-broadcast only after their row count is checked against a bound, otherwise the
-join falls back to a shuffle.
+rules unless switched off.  The number of rule slots is the longest usable
+rule list, read from the (small) profile table.  Profiles are a small
+dimension table; they are broadcast only after their row count is checked
+against a bound, otherwise the join falls back to a shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.masking import custom_rules_fold, fingerprint_expr, with_masking
+from faultline.functions.masking import fingerprint_expr, with_masking, with_rule_slots
 from faultline.functions.regex import compiles, flagged_pattern, replacement_ok
 from faultline.functions.rules import Rule
 
@@ -69,7 +70,7 @@ def load_stream_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def rules_for_masking(rules: Column) -> Column:
-    """Loaded rules as the (name, regex, replacement) structs the fold expects."""
+    """Loaded rules as the (name, regex, replacement) structs the rule slots expect."""
     return F.transform(rules, lambda r: F.struct(
         r["name"].alias("name"), flagged_pattern(r["pattern"], r["flags"]).alias("regex"),
         r["replacement"].alias("replacement")))
@@ -89,19 +90,19 @@ def with_stream_masking(events: DataFrame, loaded: DataFrame, *, group_col: str
         F.col("base_rules_enabled").alias("__p_base"),
         F.col("rule_version").alias("__p_version"))
     prof = bounded_broadcast(prof, MAX_BROADCAST_PROFILES)
+    slots = loaded.agg(F.max(F.size("rules"))).first()[0] or 0
     j = events.join(prof, F.col(group_col) == F.col("__p_stream"), "left")
-    folded = custom_rules_fold(F.col(text_col), F.col("__p_rules"), trace=trace)
-    j = j.withColumn("__custom", folded)
-    j = j.withColumn("__custom_text", F.col("__custom.text"))
+    j = with_rule_slots(j, text_col, F.col("__p_rules"), slots, masked_col="__custom_text",
+                        hits_col="__custom_hits" if trace else None)
     san = f"{prefix}sanitized"
     out = with_masking(
         j, "__custom_text", masked_col=san,
         hits_col=f"{prefix}rules_applied" if trace else None,
         enabled=F.coalesce(F.col("__p_base"), F.lit(True)),
-        prior_hits=F.col("__custom.hits") if trace else None)
+        prior_hits=F.col("__custom_hits") if trace else None)
     out = out.withColumn(f"{prefix}fingerprint", fingerprint_expr(F.col(san)))
     out = out.withColumn(f"{prefix}rule_version", F.coalesce("__p_version", F.lit(0)).cast("bigint"))
-    return out.drop("__p_stream", "__p_rules", "__p_base", "__p_version", "__custom",
+    return out.drop("__p_stream", "__p_rules", "__p_base", "__p_version", "__custom_hits",
                     "__custom_text")
 
 
