@@ -9,9 +9,9 @@ Two shapes are offered:
   expression.  It is the cheapest form when only the masked text or the
   fingerprint is needed.
 * :func:`with_masking` adds one projection per rule and records, per rule,
-  whether its pattern matched the text *as it stood at that step*.  The
-  per-step projections keep Catalyst from copying the growing expression into
-  both the match test and the replacement.
+  whether its pattern matched the text *as it stood at that step*.  Each step
+  reads the previous text twice (test and replace), which keeps Catalyst from
+  inlining the growing expression into later steps.
 
 Rules whose patterns live in data (per-stream custom rules) are applied with
 :func:`with_rule_slots`: the rule array is unrolled into a fixed number of
@@ -90,16 +90,22 @@ def with_masking(
     if hits_col is None:
         cur = cur.withColumn(tmp, mask_expr(F.col(tmp), rules))
     else:
-        flags = []
+        # Matches are carried as a bit set, one projection per rule that reads
+        # the step's text twice (test and replace), so the optimizer never
+        # inlines one step into the next.
+        bits = f"__bits_{masked_col}"
+        cur = cur.withColumn(bits, F.lit(0).cast("long"))
         for i, rule in enumerate(rules):
-            flag = f"__hit_{masked_col}_{i}"
-            cur = cur.withColumn(flag, F.coalesce(F.col(tmp).rlike(rule.regex), F.lit(False)))
-            cur = cur.withColumn(tmp, apply_rule(F.col(tmp), rule))
-            flags.append((flag, rule.name))
-        names = F.array_compact(F.array(*[F.when(F.col(f), F.lit(n)) for f, n in flags]))
+            hit = F.when(F.col(tmp).rlike(rule.regex), F.lit(1 << i)).otherwise(F.lit(0))
+            cur = cur.select(*[c for c in cur.columns if c not in (tmp, bits)],
+                             apply_rule(F.col(tmp), rule).alias(tmp),
+                             (F.col(bits).bitwiseOR(hit.cast("long"))).alias(bits))
+        names = F.array_compact(F.array(*[
+            F.when(F.col(bits).bitwiseAND(F.lit(1 << i)) != 0, F.lit(rule.name))
+            for i, rule in enumerate(rules)]))
         if prior_hits is not None:
             names = F.concat(F.coalesce(prior_hits, F.array().cast("array<string>")), names)
-        cur = cur.withColumn(hits_col, names).drop(*[f for f, _ in flags])
+        cur = cur.withColumn(hits_col, names).drop(bits)
     if enabled is not None:
         cur = cur.withColumn(tmp, F.when(enabled, F.col(tmp)).otherwise(F.col(text_col)))
     out = normalize_whitespace_expr(F.col(tmp)) if normalize else F.col(tmp)

@@ -48,15 +48,32 @@ def compression_summary(masked: DataFrame) -> DataFrame:
         .alias("ratio"))
 
 
+def rule_touches(traced: DataFrame, names=BASE_RULE_NAMES, extra=None) -> DataFrame:
+    """One row per rule that touched any row: rule_name, rule_order, messages.
+
+    Counted with one conditional count per rule in a single aggregate (no
+    explode over the traced rows, which would let the optimizer inline the
+    masking chain into the generator's input).  ``extra`` maps output names to
+    functions of a rule name giving further aggregate columns.
+    """
+    aggs = [F.count_if(F.array_contains("rules_applied", F.lit(n))).alias(f"m{i}")
+            for i, n in enumerate(names)]
+    for label, fn in (extra or {}).items():
+        aggs += [fn(n).alias(f"{label}{i}") for i, n in enumerate(names)]
+    one = traced.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(n).alias("rule_name"), F.lit(i + 1).alias("rule_order"),
+                              F.col(f"m{i}").alias("messages"),
+                              *[F.col(f"{label}{i}").alias(label) for label in (extra or {})])
+                     for i, n in enumerate(names)])
+    return (one.select(F.inline(rows)).filter(F.col("messages") > 0))
+
+
 def rule_hit_frequency(traced: DataFrame) -> DataFrame:
     """Per rule that touched any message: messages touched and their percentage."""
     total = traced.agg(F.count(F.lit(1))).scalar()
-    order = F.array_position(F.array(*[F.lit(n) for n in BASE_RULE_NAMES]), F.col("rule_name"))
-    hits = (traced.select(F.explode(F.array_distinct("rules_applied")).alias("rule_name"))
-            .groupBy("rule_name").agg(F.count(F.lit(1)).alias("messages")))
+    hits = rule_touches(traced)
     return (hits.select("rule_name", "messages",
-                        (F.lit(100.0) * F.col("messages") / total).alias("pct"),
-                        order.alias("rule_order"))
+                        (F.lit(100.0) * F.col("messages") / total).alias("pct"), "rule_order")
             .orderBy(F.desc("messages"), F.asc("rule_order")).drop("rule_order"))
 
 

@@ -9,7 +9,7 @@ them exactly.
 
 Clustering follows DBSCAN (Ester et al., 1996) on cosine distance: clusters are
 connected components of core points, found by iterated min-label propagation
-with pointer jumping, checkpointing each round.
+with pointer jumping, writing each round to the shared folder.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
+from faultline.storage import materialize
+
 NORM_FLOOR = 1e-10
 BLOCK_ROWS = 2048
 
@@ -176,19 +178,20 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     ``edges`` holds (src, dst) in both directions; ``nodes`` holds ``node``.
     Each round takes the least label among a node and its neighbours, then
     replaces every label by its own label's label; it stops when nothing
-    changes.  Every round is checkpointed to the shared folder, so lineage stays
+    changes.  Every round is written to the shared folder, so lineage stays
     short and a lost executor recomputes one round only.
     """
-    links = edges.select("src", "dst").unionByName(
-        nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))).checkpoint()
+    links = materialize(edges.select("src", "dst").unionByName(
+        nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))), "cc_links")
     labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(max_rounds):
         step = (links.join(labels.withColumnRenamed("node", "dst"), "dst")
                 .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("label")))
         hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-        new = hop.select(F.col("a.node").alias("node"),
-                         F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                         .alias("label")).checkpoint()
+        new = materialize(hop.select(
+            F.col("a.node").alias("node"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
+            .alias("label")), "cc_labels")
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new
@@ -214,8 +217,8 @@ def dbscan(points: DataFrame, eps: float = 0.15, min_samples: int = 2,
     degree = both.groupBy("stream_id", "p").agg(F.count(F.lit(1)).alias("deg"))
     base = (pts.select("stream_id", "pattern_id").dropDuplicates()
             .join(degree.withColumnRenamed("p", "pattern_id"), ["stream_id", "pattern_id"], "left")
-            .withColumn("core", (F.coalesce("deg", F.lit(0)) + 1) >= min_samples)
-            .checkpoint())
+            .withColumn("core", (F.coalesce("deg", F.lit(0)) + 1) >= min_samples))
+    base = materialize(base, "dbscan_points")
     cores = base.filter("core").select("stream_id", "pattern_id")
     core_edges = (both.join(cores.withColumnRenamed("pattern_id", "p"), ["stream_id", "p"], "left_semi")
                   .join(cores.withColumnRenamed("pattern_id", "q"), ["stream_id", "q"], "left_semi"))

@@ -21,7 +21,7 @@ from faultline.operators.events import (EVENT_COLUMNS, accepted_events, distinct
 from faultline.operators.filters import (DEFAULT_EXCLUDED, drop_empty_messages,
                                          exclude_patterns, select_error_logs)
 from faultline.sources.tables import read_table
-from faultline.storage import run_dir, shared_dir, write_parquet
+from faultline.storage import materialize, run_dir, write_parquet
 
 UTC = dt.timezone.utc
 
@@ -183,12 +183,12 @@ def _per_key_fingerprint(ev: DataFrame, key: str) -> DataFrame:
 
     Every per-key and per-fingerprint figure of the reports below derives from
     this one compact aggregate, so the events are masked in a single pass; the
-    aggregate is checkpointed to the shared folder because two branches read it.
+    aggregate is written once to the shared folder because two branches read it.
     """
-    shared_dir(ev.sparkSession)
-    return ev.groupBy(key, "fingerprint").agg(
+    per = ev.groupBy(key, "fingerprint").agg(
         F.count(F.lit(1)).alias("events"),
-        F.min(F.struct("event_time", "event_id")).alias("first_key")).checkpoint()
+        F.min(F.struct("event_time", "event_id")).alias("first_key"))
+    return materialize(per, "per_key_fingerprint")
 
 
 def _first_key_owner(per: DataFrame, key: str) -> DataFrame:
@@ -329,3 +329,38 @@ EXPIRE_FINGERPRINTS_SQL = """
 SELECT * FROM fingerprint_registry
 WHERE last_seen + INTERVAL 30 DAY > TIMESTAMPTZ '2026-10-01 00:00:00+00'
 """
+
+
+def rule_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per base rule: how many distinct events it touched, and its first example.
+
+    The example is the touched event with the least id, shown as the text just
+    before the rule's step and just after it, so every rule of the pack is
+    visibly at work on real lines.  The full chain runs once over all events to
+    find the touches; only the handful of example events are replayed step by
+    step.
+    """
+    from faultline.functions.masking import apply_rule
+    from faultline.functions.rules import BASE_RULES
+    from faultline.operators.corpus import rule_touches
+    ev = _messages(spark, data_dir)
+    traced = with_masking(ev, "message", normalize=False)
+    first = {"example_event_id": lambda n: F.min(
+        F.when(F.array_contains("rules_applied", F.lit(n)), F.col("event_id")))}
+    touches = rule_touches(traced, extra=first).withColumnRenamed("messages", "events")
+    touches = materialize(touches, "rule_touches")
+    examples = ev.join(touches.select(F.col("example_event_id").alias("event_id"), "rule_name",
+                                      "rule_order"), "event_id")
+    order = F.col("rule_order")
+    steps = examples.withColumn("__t0", F.col("message"))
+    for i, rule in enumerate(BASE_RULES):
+        steps = steps.withColumn(f"__t{i + 1}", apply_rule(F.col(f"__t{i}"), rule))
+    texts = [F.col(f"__t{i}") for i in range(len(BASE_RULES) + 1)]
+    before = F.element_at(F.array(*texts[:-1]), order.cast("int"))
+    after = F.element_at(F.array(*texts[1:]), order.cast("int"))
+    shown = steps.select("rule_name", "event_id", order.cast("int").alias("rule_order"),
+                         before.alias("before"), after.alias("after"))
+    return (touches.join(shown.drop("rule_order"), "rule_name")
+            .select("rule_name", F.col("rule_order").cast("int"), "events", "example_event_id",
+                    "before", "after")
+            .orderBy("rule_order"))

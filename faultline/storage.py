@@ -36,3 +36,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     """Write a table and return it read back, which also cuts the lineage."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` once into a new table under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but runs the plan a
+    single time (a checkpoint of an unpersisted plan computes it twice).
+    """
+    return write_parquet(df, run_dir(df.sparkSession, job))
