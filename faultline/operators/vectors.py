@@ -57,6 +57,34 @@ def _blocked(points: DataFrame, block_rows: int) -> DataFrame:
     return p.withColumn("__blk", F.pmod(F.xxhash64("pattern_id"), F.col("__nb")).cast("int"))
 
 
+# Random-hyperplane hashing: ``tables`` independent keys of ``bits`` sign bits
+# each.  With 30 tables of 10 bits, a pair at cosine 0.85 shares at least one
+# key with probability above 0.99, while an unrelated pair does so about 3% of
+# the time.
+LSH_TABLES = 30
+LSH_BITS = 10
+
+
+def hyperplanes(dim: int, tables: int = LSH_TABLES, bits: int = LSH_BITS,
+                seed: int = 7) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((dim, tables * bits))
+
+
+def lsh_keys_udf(planes: np.ndarray, tables: int, bits: int):
+    weights = (1 << np.arange(bits, dtype=np.int64))
+
+    @pandas_udf(ArrayType(LongType()))
+    def keys(vectors: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        m = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+        signs = (m @ planes >= 0).reshape(len(m), tables, bits).astype(np.int64)
+        codes = (signs * weights).sum(axis=2)
+        return pd.Series(list(codes))
+
+    return keys
+
+
 def cosine_pairs(points: DataFrame, eps: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Unordered pairs in the same stream with cosine distance <= eps.
 
@@ -78,6 +106,31 @@ def cosine_pairs(points: DataFrame, eps: float, block_rows: int = BLOCK_ROWS) ->
             .filter(F.col("distance") <= eps))
 
 
+def lsh_cosine_pairs(points: DataFrame, eps: float, dim: int = 64, tables: int = LSH_TABLES,
+                     bits: int = LSH_BITS, seed: int = 7) -> DataFrame:
+    """Approximate :func:`cosine_pairs`: only pairs sharing a hash key in some table.
+
+    Every returned pair is a true pair (its distance is computed exactly and
+    filtered); pairs near the radius may be missed.  Work grows with the
+    candidates instead of the square of the stream.
+    """
+    keys = lsh_keys_udf(hyperplanes(dim, tables, bits, seed), tables, bits)
+    p = (points.select("stream_id", "pattern_id", "embedding",
+                       norm_expr(F.col("embedding")).alias("norm"))
+         .select("*", F.posexplode(keys(F.col("embedding"))).alias("__t", "__key")))
+    a = p.select("stream_id", "__t", "__key", F.col("pattern_id").alias("pattern_id_a"),
+                 F.col("embedding").alias("ea"), F.col("norm").alias("na"))
+    b = p.select("stream_id", "__t", "__key", F.col("pattern_id").alias("pattern_id_b"),
+                 F.col("embedding").alias("eb"), F.col("norm").alias("nb"))
+    cand = (a.join(b, ["stream_id", "__t", "__key"])
+            .filter(F.col("pattern_id_a") < F.col("pattern_id_b"))
+            .dropDuplicates(["stream_id", "pattern_id_a", "pattern_id_b"]))
+    cos = cosine_expr(F.col("ea"), F.col("eb"), F.col("na"), F.col("nb"))
+    return (cand.select("stream_id", "pattern_id_a", "pattern_id_b", cos.alias("similarity"))
+            .withColumn("distance", distance_expr(F.col("similarity")))
+            .filter(F.col("distance") <= eps))
+
+
 def _top_k(scored: DataFrame, k: int) -> DataFrame:
     """Best ``k`` per query by score, ties to the smaller stored id; adds ``rank``."""
     w = Window.partitionBy("query_stream_id", "query_id").orderBy(F.desc("score"), "pattern_id")
@@ -115,34 +168,6 @@ def search_similar(queries: DataFrame, stored: DataFrame, k: int = 10, min_score
                                     "score", "rank", "cluster_id")
 
 
-# Random-hyperplane hashing: ``tables`` independent keys of ``bits`` sign bits
-# each.  With 30 tables of 10 bits, a pair at cosine 0.85 shares at least one
-# key with probability above 0.99, while an unrelated pair does so about 3% of
-# the time.
-LSH_TABLES = 30
-LSH_BITS = 10
-
-
-def hyperplanes(dim: int, tables: int = LSH_TABLES, bits: int = LSH_BITS,
-                seed: int = 7) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((dim, tables * bits))
-
-
-def lsh_keys_udf(planes: np.ndarray, tables: int, bits: int):
-    weights = (1 << np.arange(bits, dtype=np.int64))
-
-    @pandas_udf(ArrayType(LongType()))
-    def keys(vectors: pd.Series) -> pd.Series:
-        if len(vectors) == 0:
-            return pd.Series([], dtype=object)
-        m = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
-        signs = (m @ planes >= 0).reshape(len(m), tables, bits).astype(np.int64)
-        codes = (signs * weights).sum(axis=2)
-        return pd.Series(list(codes))
-
-    return keys
-
-
 def approx_similar(queries: DataFrame, stored: DataFrame, k: int = 10, min_score: float = 0.85,
                    dim: int = 64, tables: int = LSH_TABLES, bits: int = LSH_BITS,
                    seed: int = 7) -> DataFrame:
@@ -201,16 +226,24 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
 
 
 def dbscan(points: DataFrame, eps: float = 0.15, min_samples: int = 2,
-           block_rows: int = BLOCK_ROWS) -> DataFrame:
+           block_rows: int = BLOCK_ROWS, method: str = "exact") -> DataFrame:
     """DBSCAN per stream on cosine distance: label per point, -1 for noise.
 
     Neighbours lie within ``eps`` and a point counts itself.  Core points have
     at least ``min_samples`` neighbours; clusters are components of core
     points, numbered from 0 per stream by their least core id.  A border point
-    takes the lowest adjacent cluster number.
+    takes the lowest adjacent cluster number.  ``method="lsh"`` finds the
+    neighbour pairs by hashing instead of by comparing every pair: faster on
+    huge streams, but a pair near the radius can be missed.
     """
     pts = points.select("stream_id", "pattern_id", "embedding")
-    pairs = cosine_pairs(pts, eps, block_rows).select("stream_id", "pattern_id_a", "pattern_id_b")
+    if method == "lsh":
+        pairs = lsh_cosine_pairs(pts, eps)
+    elif method == "exact":
+        pairs = cosine_pairs(pts, eps, block_rows)
+    else:
+        raise ValueError(f"unknown neighbour method: {method}")
+    pairs = pairs.select("stream_id", "pattern_id_a", "pattern_id_b")
     both = pairs.select("stream_id", F.col("pattern_id_a").alias("p"), F.col("pattern_id_b").alias("q")) \
         .unionByName(pairs.select("stream_id", F.col("pattern_id_b").alias("p"),
                                   F.col("pattern_id_a").alias("q")))

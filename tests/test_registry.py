@@ -125,3 +125,15 @@ def test_top_fingerprints_by_group_ranks(spark, sf001):
         rs.sort(key=lambda r: r.rank)
         assert [r.rank for r in rs] == list(range(1, len(rs) + 1))
         assert all(a.events >= b.events for a, b in zip(rs, rs[1:]))
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(detection.release_new_patterns(spark, odd).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(detection.release_new_patterns(spark, odd).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert one == many

@@ -111,3 +111,20 @@ def test_search_exact_and_approx_recall(spark, sf001):
     found = {(r.query_stream_id, r.query_id, r.pattern_id) for r in approx}
     want = {(k[0], k[1], v) for k, v in exp.items()}
     assert len(found & want) >= 0.9 * len(want)
+
+
+def test_lsh_pairs_are_true_pairs_with_high_recall(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    centers = rng.standard_normal((5, 64))
+    for k in range(120):
+        c = centers[k % 5] + 0.08 * rng.standard_normal(64)
+        rows.append(("s", f"p{k:03d}", [float(x) for x in c]))
+    pts = _points(spark, rows)
+    exact = {(r.pattern_id_a, r.pattern_id_b) for r in vec.cosine_pairs(pts, 0.15).collect()}
+    approx = vec.lsh_cosine_pairs(pts, 0.15).collect()
+    got = {(r.pattern_id_a, r.pattern_id_b) for r in approx}
+    assert got <= exact
+    assert len(got) >= 0.9 * len(exact)
+    labels = {r.pattern_id: r.label for r in vec.dbscan(pts, 0.15, 2, method="lsh").collect()}
+    assert len(labels) == 120
