@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from faultline.functions.masking import fingerprint_expr, with_masking, with_rule_slots
 from faultline.functions.regex import compiles, flagged_pattern, replacement_ok
 from faultline.functions.rules import Rule
+from faultline.storage import materialize
 
 RULE_TYPE = "struct<ordinal:int,name:string,pattern:string,replacement:string,flags:int>"
 # Profiles are broadcast to every task only up to this many rows.
@@ -82,15 +83,17 @@ def with_stream_masking(events: DataFrame, loaded: DataFrame, *, group_col: str
     """Mask each row with its group's profile, then base rules unless switched off.
 
     Adds ``{prefix}sanitized``, ``{prefix}fingerprint``, ``{prefix}rules_applied``
-    (when traced) and ``{prefix}rule_version`` (0 without a profile).
+    (when traced) and ``{prefix}rule_version`` (0 without a profile).  The
+    validated profiles are written once to the shared folder, so the rule
+    checks run a single time however often the small table is read.
     """
-    prof = loaded.select(
+    prof = materialize(loaded.select(
         F.col("stream_id").alias("__p_stream"),
         rules_for_masking(F.col("rules")).alias("__p_rules"),
         F.col("base_rules_enabled").alias("__p_base"),
-        F.col("rule_version").alias("__p_version"))
+        F.col("rule_version").alias("__p_version")), "profiles")
+    slots = prof.agg(F.max(F.size("__p_rules"))).first()[0] or 0
     prof = bounded_broadcast(prof, MAX_BROADCAST_PROFILES)
-    slots = loaded.agg(F.max(F.size("rules"))).first()[0] or 0
     j = events.join(prof, F.col(group_col) == F.col("__p_stream"), "left")
     j = with_rule_slots(j, text_col, F.col("__p_rules"), slots, masked_col="__custom_text",
                         hits_col="__custom_hits" if trace else None)
