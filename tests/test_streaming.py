@@ -89,3 +89,14 @@ def test_stream_alarms_with_short_lateness_emit_closed_windows_once(spark, sf001
     want = alarms.windowed_alarms(spark, sf001).collect()
     assert sorted(map(_full_key, got)) == sorted(map(_full_key, want))
     assert len(set(map(_full_key, got))) == len(got)
+
+
+def test_stream_ingest_with_conflicting_redeliveries(spark, odd, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    split_table(odd, "log_envelopes", src, 3)
+    got = sorted(s_ingest.stream_ingest_envelopes(spark, odd, out_dir=os.path.join(scratch_dir, "a")).collect())
+    assert got == sorted(ingest.ingest_envelopes(spark, odd).collect())
+    split = s_ingest.stream_ingest_envelopes(spark, odd, out_dir=os.path.join(scratch_dir, "b"),
+                                             source_dir=src).collect()
+    keys = [(r.envelope_id, r.position) for r in split]
+    assert len(keys) == len(set(keys))
