@@ -5,8 +5,9 @@ patterns processed.
 Model calls are pluggable batch functions run in Arrow batches; the defaults
 are offline and deterministic:
 
-* the embedder hashes word tokens into signed buckets with built-in functions
-  (feature hashing, Weinberger et al., 2009), so it stays on the JVM;
+* the embedder hashes word tokens into signed buckets (feature hashing,
+  Weinberger et al., 2009): tokens are split in the JVM and counted per Arrow
+  batch with numpy;
 * the proposer keeps the token positions on which a cluster's members agree
   and turns the rest into ``\\S+`` gaps, in the manner of the Drain log parser
   (He et al., 2017).
@@ -19,6 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import zlib
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,21 +157,41 @@ def merge_stream_rules(profiles: DataFrame, new_rules: DataFrame) -> DataFrame:
 
 # -- embedding ------------------------------------------------------------------------
 
-def hashed_embedding(text: Column, dim: int = 64) -> Column:
-    """Feature-hashed bag of lower-cased word tokens, signed, scaled to unit length.
+def word_tokens(text: Column) -> Column:
+    """Lower-cased word tokens of the first 8,000 characters, without digits.
 
     Tokens holding a digit are left out: in log lines they are nearly always
     the variable part (ids, counts, times), and keeping them would push lines
     of one family apart.
     """
-    tokens = F.filter(F.split(F.lower(F.substring(text, 1, EMBED_CHARS)), r"[^\p{L}\p{N}_]+"),
-                      lambda t: (F.length(t) > 0) & ~t.rlike(r"\p{N}"))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda d: F.aggregate(
-        F.filter(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(dim)) == d),
-        F.lit(0.0).cast("double"),
-        lambda acc, t: acc + F.when(F.pmod(F.hash(t), F.lit(2)) == 0, 1.0).otherwise(-1.0)))
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
-    return F.transform(vec, lambda x: (x / F.greatest(norm, F.lit(1e-10))).cast("float"))
+    toks = F.split(F.lower(F.substring(text, 1, EMBED_CHARS)), r"[^\p{L}\p{N}_]+")
+    return F.filter(toks, lambda t: (F.length(t) > 0) & ~t.rlike(r"\p{N}"))
+
+
+def _bucket_vectors(dim: int):
+    @pandas_udf(ArrayType(FloatType()))
+    def vectors(token_lists: pd.Series) -> pd.Series:
+        out = []
+        for toks in token_lists:
+            v = np.zeros(dim)
+            if toks is not None and len(toks):
+                h = np.fromiter((zlib.crc32(t.encode("utf-8")) for t in toks), dtype=np.int64,
+                                count=len(toks))
+                np.add.at(v, h % dim, np.where((h // dim) % 2 == 0, 1.0, -1.0))
+            n = np.linalg.norm(v)
+            out.append((v / n if n > 0 else v).astype(np.float32))
+        return pd.Series(out)
+
+    return vectors
+
+
+def hashed_embedding(text: Column, dim: int = 64) -> Column:
+    """Feature-hashed bag of word tokens, signed, scaled to unit length.
+
+    Tokenising stays in the JVM; the bucket counts run per Arrow batch in
+    numpy, linear in the number of tokens.
+    """
+    return _bucket_vectors(dim)(word_tokens(text))
 
 
 EmbedFn = Callable[[pd.Series], pd.Series]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from faultline.functions.masking import (fingerprint_expr, normalize_whitespace_expr,
                                          with_masking)
 from faultline.operators import registry as reg
-from faultline.operators.events import (EVENT_COLUMNS, accepted_events, distinct_events,
+from faultline.operators.events import (accepted_events, distinct_events,
                                         with_fingerprint)
 from faultline.operators.filters import (DEFAULT_EXCLUDED, drop_empty_messages,
                                          exclude_patterns, select_error_logs)

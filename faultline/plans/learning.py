@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.functions.masking import fingerprint_expr
 from faultline.operators import learning as ln
 from faultline.operators import profiles as prof
 from faultline.operators import queue as qu
@@ -189,12 +188,3 @@ def learn_stream_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group, what one learning run did: embedded, failed, rules generated, processed."""
     return learning_cycle(spark, data_dir)["summary"]
-
-
-def fingerprints_after_learning(spark: SparkSession, data_dir: str, profiles: DataFrame) -> DataFrame:
-    """Accepted events fingerprinted with the given (raw) profiles, for closed-loop checks."""
-    ev = accepted_events(read_table(spark, data_dir, "log_lines"))
-    out = prof.with_stream_masking(ev, prof.load_stream_profiles(profiles), group_col="group",
-                                   trace=False)
-    return out.select("event_id", "group", "fingerprint", fingerprint_expr(F.col("sanitized"))
-                      .alias("check"))
