@@ -24,6 +24,7 @@ from faultline.operators import profiles as prof
 from faultline.operators import registry as reg
 from faultline.operators.events import group_key, release_key
 from faultline.operators.filters import accepted_events_filter
+from faultline.schemas import LOG_LINES
 from faultline.sources.tables import read_table
 from faultline.storage import run_dir
 from faultline.streaming.common import read_batches, run_until_drained, table_stream, write_batch
@@ -64,7 +65,7 @@ def start_detection(spark: SparkSession, lines: DataFrame, out_dir: str, checkpo
             .dropDuplicatesWithinWatermark(["event_id"])
     else:
         deduped = lines.dropDuplicates(["event_id"])
-    schema = spark.createDataFrame([], CHANGES_SCHEMA).schema
+    alert_schema = spark.createDataFrame([], ALERT_SCHEMA).schema
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         ev = (df.filter(accepted_events_filter(F.col("message")))
@@ -75,8 +76,12 @@ def start_detection(spark: SparkSession, lines: DataFrame, out_dir: str, checkpo
         masked = prof.with_stream_masking(ev, loaded, group_col="group").persist()
         write_batch(masked.select("event_id", "event_time", "group", "release", "fingerprint",
                                   "rules_applied", "rule_version"), out_dir, "events", batch_id)
+        # Every fingerprint an earlier micro-batch saw is either in the starting
+        # registry or was new there and alerted, so the alerts of earlier
+        # batches (far fewer rows than their registry changes) complete the set.
         known = registry_loader().select("fingerprint").unionByName(
-            read_batches(spark, out_dir, "changes", schema, before=batch_id).select("fingerprint"))
+            read_batches(spark, out_dir, "alerts", alert_schema, before=batch_id)
+            .select("fingerprint"))
         first = reg.first_sightings(masked, ("rules_applied",)).persist()
         new_first = reg.detect_new_patterns(first, known)
         changes = first.select(
@@ -103,7 +108,6 @@ def stream_detect_new_errors(spark: SparkSession, data_dir: str, out_dir: str |
     ``source_dir`` optionally names a folder of log-line files to stream one
     file per micro-batch instead of the table.
     """
-    from faultline.schemas import LOG_LINES
     out = out_dir or run_dir(spark, "stream_detect")
     src = (table_stream(spark, source_dir, schema=LOG_LINES, max_files_per_trigger=1)
            if source_dir else table_stream(spark, data_dir, "log_lines"))
