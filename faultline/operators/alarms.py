@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.timeutil import MICROS_PER_HOUR, utc_floor
+
 
 @dataclass(frozen=True)
 class AlarmConfig:
@@ -92,7 +94,7 @@ def approx_duration_percentiles(metrics: DataFrame, accuracy: int = 10_000) -> D
     rank error stays below 1/accuracy of the group's count at any scale.
     """
     rows = metrics.filter(F.col("duration_ms").isNotNull())
-    return rows.groupBy("component", F.date_trunc("hour", "ts").alias("hour")).agg(
+    return rows.groupBy("component", utc_floor("ts", MICROS_PER_HOUR).alias("hour")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum("failed").cast("bigint").alias("failures"),
         F.percentile_approx("duration_ms", [0.5, 0.99], accuracy).alias("__p"),

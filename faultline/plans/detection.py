@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.masking import (fingerprint_expr, normalize_whitespace_expr,
                                          with_masking)
+from faultline.functions.timeutil import utc_date
 from faultline.operators import registry as reg
 from faultline.operators.events import (accepted_events, distinct_events,
                                         with_fingerprint)
@@ -216,7 +217,7 @@ def release_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_novelty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and UTC day: events, distinct fingerprints, and new ones first seen there."""
     ev = _accepted_fp(spark, data_dir).withColumn(
-        "gd", F.struct(F.col("group"), F.to_date("event_time").alias("day")))
+        "gd", F.struct(F.col("group"), utc_date("event_time").alias("day")))
     per = _per_key_fingerprint(ev, "gd")
     prior = read_table(spark, data_dir, "fingerprint_registry")
     daily = per.groupBy("gd").agg(F.sum("events").cast("bigint").alias("events"),
@@ -238,7 +239,7 @@ def daily_new_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prior = read_table(spark, data_dir, "fingerprint_registry")
     new = reg.detect_new_patterns(reg.first_sightings(_accepted_fp(spark, data_dir)), prior)
-    per_day = new.groupBy(F.to_date("first_seen").alias("day")).agg(
+    per_day = new.groupBy(utc_date("first_seen").alias("day")).agg(
         F.count(F.lit(1)).alias("new_fingerprints"))
     base = prior.agg(F.count(F.lit(1))).scalar()
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -287,7 +288,7 @@ def approx_distinct_fingerprints(spark: SparkSession, data_dir: str,
     The sketches keep exact coupon lists while a group-day is small, and at
     ``lg_config_k`` 14 their relative standard error is under 1%.
     """
-    ev = _accepted_fp(spark, data_dir).withColumn("day", F.to_date("event_time"))
+    ev = _accepted_fp(spark, data_dir).withColumn("day", utc_date("event_time"))
     return ev.groupBy(F.col("group").alias("log_group"), "day").agg(
         F.count(F.lit(1)).alias("events"),
         F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", lg_config_k))

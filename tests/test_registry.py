@@ -137,3 +137,18 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert one == many
+
+
+def test_days_and_hours_are_utc_whatever_the_session_zone(spark, sf001):
+    from faultline.plans import alarms
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = sorted(detection.group_novelty_daily(spark, sf001).collect())
+        hours_utc = sorted(alarms.approx_duration_percentiles(spark, sf001).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = sorted(detection.group_novelty_daily(spark, sf001).collect())
+        hours_other = sorted(alarms.approx_duration_percentiles(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == other
+    assert [(r.component, r.calls) for r in hours_utc] == [(r.component, r.calls) for r in hours_other]
