@@ -8,7 +8,7 @@ later, more general ones.
 
 Log messages are Unicode, and the rules treat them the way a Unicode-aware
 regex engine does: a digit is any decimal digit (``\\p{Nd}``), whitespace is
-any Unicode space, and a word boundary looks at letters, digits and ``_`` of
+any Unicode space, and a word boundary looks at letters, numbers and ``_`` of
 every script.  The JVM's defaults are ASCII-only, so those three classes are
 spelled out below instead of using ``\\d``, ``\\s`` and ``\\b``.
 """
@@ -26,8 +26,15 @@ WS = "[" + WS_CHARS + "]"
 # A word character: a letter or number of any script, or underscore.
 WORD = r"[\p{L}\p{N}_]"
 # Word boundaries at the start and end of a token that begins/ends with a
-# word character.
-B_START = "(?<!" + WORD + ")"
+# word character.  The JVM's look-behind inspects a single UTF-16 unit and so
+# misreads a letter outside the Basic Multilingual Plane, while forward
+# matching reads whole code points.  The leading boundary is therefore a
+# consumed group -- the start of the text or one non-word character -- which
+# the replacement puts back as ``$1``.  Every rule using it ends its match on a
+# word character, so the consumed character can never belong to an earlier
+# match.
+B_START = "(^|[^" + WORD[1:-1] + "])"
+KEEP = "$1"
 B_END = "(?!" + WORD + ")"
 # Any decimal digit of any script.
 D = r"\p{Nd}"
@@ -70,22 +77,22 @@ BASE_RULES: tuple[Rule, ...] = (
          "<UUID>"),
     Rule("IPv4",
          f"{B_START}(?:[0-9]{{1,3}}\\.){{3}}[0-9]{{1,3}}{B_END}",
-         "<IPv4>"),
+         KEEP + "<IPv4>"),
     Rule("ENI_ID",
          f"{B_START}eni-[0-9a-f]{{8,17}}{B_END}",
-         "<ENI-ID>"),
+         KEEP + "<ENI-ID>"),
     Rule("EPOCH_TIMESTAMP",
          f"{B_START}1[6-9]{D}{{8,11}}{B_END}",
-         "<EPOCH>"),
+         KEEP + "<EPOCH>"),
     Rule("AWS_ACCOUNT_ID",
          f"{B_START}[0-9]{{12}}{B_END}",
-         "<AWS-ACCOUNT>"),
+         KEEP + "<AWS-ACCOUNT>"),
     Rule("SID",
          r"S-1-[0-9\-]{15,}",
          "<SID>"),
     Rule("HEX_CODE",
          f"{B_START}0x[0-9a-fA-F]{{4,}}{B_END}",
-         "<HEX>"),
+         KEEP + "<HEX>"),
     Rule("PORT_NUMBER",
          f"((?:src|dst)?port)(['\"{WS_CHARS}:=]*)({D}{{4,5}}){B_END}",
          "$1$2<PORT>"),
@@ -103,7 +110,7 @@ BASE_RULES: tuple[Rule, ...] = (
          "<LINUX-PATH>"),
     Rule("LARGE_NUMBER",
          f"{B_START}[0-9]{{5,10}}{B_END}",
-         "<NUM>"),
+         KEEP + "<NUM>"),
     Rule("JSON_QUOTED_NUMBER",
          f'(":{WS}*")({D}{{1,4}})(")',
          "$1<NUM>$3"),
@@ -112,7 +119,7 @@ BASE_RULES: tuple[Rule, ...] = (
          "$1<NUM>"),
     Rule("AADSTS_CODE",
          f"{B_START}AADSTS{D}{{4,}}{B_END}",
-         "AADSTS<CODE>"),
+         KEEP + "AADSTS<CODE>"),
     Rule("DNS_QUESTION_NAME",
          f'("QuestionName"{WS}*:{WS}*")[^"]+(")',
          "$1<HOSTNAME>$2", flags=2),
@@ -125,11 +132,11 @@ BASE_RULES: tuple[Rule, ...] = (
          '"infomsg":"<DNS-MSG>"', flags=2),
     Rule("FLOAT_VALUE",
          f"{B_START}{D}+\\.{D}{{3,}}{B_END}",
-         "<FLOAT>"),
+         KEEP + "<FLOAT>"),
     Rule("FQDN",
          f"{B_START}(?:[a-z0-9](?:[a-z0-9\\-]{{0,61}}[a-z0-9])?\\.)+"
          f"(?:com|org|net|io|bz|ca|local|gov|edu|uk|gz|co){B_END}",
-         "<FQDN>", flags=2),
+         KEEP + "<FQDN>", flags=2),
     Rule("AGENT_VERSION",
          f'"(?:NXLogVersion|agentversion|NXLogConfVer)"{WS}*:{WS}*"[^"]+"',
          '"<agent-key>":"<VERSION>"', flags=2),

@@ -20,6 +20,7 @@ FRAGMENTS = [
     "AADSTS12345", '"QuestionName":"a.b.com"', '"Xid":"be0f" ', '"InfoMsg": "x y"', "12.3456",
     "a.example.com", "java.io.X", '"NXLogVersion":"1.2"', '"rawmsg" : "x y"', "ERROR",
     "\u0661\u0662\u0663\u0664\u0665", "\u0966\u0967\u0968", "é", "e\u0301", "_", "²", "Ⅻ",
+    "\U0001d400", "\U0001d7cf", "\U0001f600",
     " ", "\t", "\r\n", "\u00a0", "\u3000", "\x1c", "\u2028", "\u200b", "\"", ":", "=", ".", "-", ",",
     "}", "]", "{", "x", "Z", "9", "0", "1", "16", "123", "1234",
 ]
