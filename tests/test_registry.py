@@ -152,3 +152,18 @@ def test_days_and_hours_are_utc_whatever_the_session_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == other
     assert [(r.component, r.calls) for r in hours_utc] == [(r.component, r.calls) for r in hours_other]
+
+
+def test_long_messages_hash_whole_text_but_store_prefixes(spark):
+    # Made-up lines sharing their first 2,000 characters.
+    head = "ERROR " + "x" * 1994
+    rows = [(1, dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc), None, "g", "s", head + " tail one", "1.0"),
+            (2, None, dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc), "g", "s", head + " tail two", None),
+            (2, None, dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc), "g", "s", head + " tail two", None)]
+    from faultline.schemas import LOG_LINES
+    df = spark.createDataFrame(rows, LOG_LINES)
+    got = reg.build_registry(with_fingerprint(accepted_events(df))).collect()
+    assert len(got) == 2
+    assert {r.occurrence_count for r in got} == {1}
+    assert all(len(r.sample_message) == 1024 and len(r.sanitized_message) == 1024 for r in got)
+    assert {r.release_id for r in got} == {"1.0", "unknown"}
