@@ -83,8 +83,8 @@ def with_masking(
     tmp = f"__mask_{masked_col}"
     # Where the rules are switched off the working text is null, so every step
     # passes it through untouched; the original text is restored at the end.
-    # Each step references the previous text exactly once, which keeps the
-    # expression linear when the optimizer looks through the projections.
+    # Without tracing the steps nest into one expression that references the
+    # previous text once per step, which keeps it linear in the rule count.
     source = F.col(text_col) if enabled is None else F.when(enabled, F.col(text_col))
     cur = df.withColumn(tmp, source)
     if hits_col is None:
@@ -93,6 +93,8 @@ def with_masking(
         # Matches are carried as a bit set, one projection per rule that reads
         # the step's text twice (test and replace), so the optimizer never
         # inlines one step into the next.
+        if len(rules) > 62:
+            raise ValueError("at most 62 rules can be traced in one pass")
         bits = f"__bits_{masked_col}"
         cur = cur.withColumn(bits, F.lit(0).cast("long"))
         for i, rule in enumerate(rules):

@@ -18,7 +18,7 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return al.approx_duration_percentiles(read_table(spark, data_dir, "handler_metrics"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names), used by
+# Check SQL (DuckDB dialect, tables as views under their names), used by
 # the tests as an independent statement of the result.
 WINDOWED_ALARMS_SQL = """
 WITH m AS (

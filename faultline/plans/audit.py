@@ -98,7 +98,7 @@ def category_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return gd.category_health(spark, read_table(spark, data_dir, "golden_samples"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names), used by
+# Check SQL (DuckDB dialect, tables as views under their names), used by
 # the tests as an independent statement of each result.  The character class
 # is the Unicode whitespace set, written for an RE2 engine.
 _WS_RE2 = (r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"

@@ -302,7 +302,7 @@ def events_for_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# Check SQL (DuckDB dialect, tables as views under their names) for the
 # row filters, used by the tests as an independent statement of each result.
 EXCLUDE_PATTERNS_SQL = """
 SELECT * FROM log_lines

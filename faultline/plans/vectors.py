@@ -114,7 +114,7 @@ def cluster_patterns(spark: SparkSession, data_dir: str, eps: float = 0.15,
     return vec.dbscan(pts, eps, min_samples)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# Check SQL (DuckDB dialect, tables as views under their names) for the
 # queue reports, used by the tests as an independent statement of each result.
 PATTERN_BACKLOG_SQL = """
 SELECT stream_id, upper(trim(status)) AS status, count(*) AS rows, min(ts) AS oldest_ts,

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same tables."""
+"""Queries compared with independent SQL statements of their results, run by DuckDB."""
 
 import datetime as dt
 import math
@@ -60,7 +60,7 @@ def _key(row):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_equals_reference_sql(spark, request, folder, job, sql):
+def test_query_equals_check_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     df = job(spark, data_dir)
     cols, expected = duck(data_dir, sql)
