@@ -7,14 +7,15 @@
 
 Windows without rows never breach.  Adjacent windows are matched by an
 equi-join on their start times, not by row order, so a gap never makes two
-distant windows look adjacent.
+distant windows look adjacent.  The exact p99 is selected without gathering a
+window's values in one task (see :func:`exact_percentile`).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.timeutil import MICROS_PER_HOUR, utc_floor
@@ -54,15 +55,43 @@ def error_bursts(metrics: DataFrame, cfg: AlarmConfig = DEFAULT) -> DataFrame:
         F.col("__w.end").alias("window_end"), "value")
 
 
+def exact_percentile(df: DataFrame, keys: list[str], value: str, q: float,
+                     accuracy: int = 100_000) -> DataFrame:
+    """Exact discrete percentile per key, without gathering a group into one task.
+
+    The result is the smallest value with at least a ``q`` share of the key's
+    values at or below it.  A quantile sketch (rank error at most n/accuracy)
+    brackets it between two values; values below the bracket are only counted,
+    and values inside it are reduced to (value, count) before the one ranking
+    step, so a hot key costs about 4n/accuracy distinct values there.
+    """
+    d = 2.0 / accuracy
+    stats = df.groupBy(*keys).agg(
+        F.count(value).alias("__n"),
+        F.percentile_approx(value, [max(q - d, 0.0), min(q + d, 1.0)], accuracy).alias("__b"))
+    stats = stats.select(*keys, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"),
+                         F.greatest(F.ceil(F.lit(q) * F.col("__n")), F.lit(1)).alias("__r"))
+    j = df.select(*keys, value).join(stats, keys)
+    below = j.groupBy(*keys).agg(F.count_if(F.col(value) < F.col("__lo")).alias("__below"))
+    inside = (j.filter(F.col(value).between(F.col("__lo"), F.col("__hi")))
+              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c")))
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (inside.join(below, keys).join(stats.select(*keys, "__r"), keys)
+              .withColumn("__cum", F.col("__below") + F.sum("__c").over(w)))
+    return (ranked.filter(F.col("__cum") >= F.col("__r"))
+            .groupBy(*keys).agg(F.min(value).alias("p")))
+
+
 def window_percentile(metrics: DataFrame, cfg: AlarmConfig = DEFAULT) -> DataFrame:
     """Exact discrete percentile of durations per window (the smallest value with at
     least that share of values at or below it)."""
     rows = metrics.filter((F.col("component") == cfg.duration_component)
                           & F.col("duration_ms").isNotNull())
-    w = _win(rows, "ts", cfg.duration_window)
-    pct = F.expr(f"percentile_disc({cfg.duration_percentile}) WITHIN GROUP (ORDER BY duration_ms)")
-    return w.groupBy(F.col("__w.start").alias("window_start"),
-                     F.col("__w.end").alias("window_end")).agg(pct.alias("p"))
+    w = _win(rows, "ts", cfg.duration_window).select(
+        F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"),
+        "duration_ms")
+    return exact_percentile(w, ["window_start", "window_end"], "duration_ms",
+                            cfg.duration_percentile)
 
 
 def slow_calls(per_window: DataFrame, cfg: AlarmConfig = DEFAULT) -> DataFrame:

@@ -66,3 +66,21 @@ def test_approx_percentiles_within_rank_error(spark, sf001):
             exact_rank = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == val]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_exact_percentile_matches_sorting_with_hot_keys_and_ties(spark):
+    import random
+
+    from faultline.operators.alarms import exact_percentile
+    rng = random.Random(5)
+    rows = [("hot", float(rng.choice(range(300)))) for _ in range(60000)]
+    rows += [("hot", rng.random() * 1000) for _ in range(20000)]
+    rows += [(f"k{i}", float(rng.randint(0, 5))) for i in range(50) for _ in range(rng.randint(1, 40))]
+    rows += [("one", 7.0)]
+    df = spark.createDataFrame(rows, "k STRING, v DOUBLE")
+    for q in (0.5, 0.99, 1.0):
+        got = {r.k: r.p for r in exact_percentile(df, ["k"], "v", q, accuracy=500).collect()}
+        groups = defaultdict(list)
+        for k, v in rows:
+            groups[k].append(v)
+        assert got == {k: _p(v, q) for k, v in groups.items()}
