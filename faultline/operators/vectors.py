@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
+from faultline.operators.partitioning import rank_within
 from faultline.storage import materialize
 
 NORM_FLOOR = 1e-10
@@ -231,7 +232,8 @@ def dbscan(points: DataFrame, eps: float = 0.15, min_samples: int = 2,
 
     Neighbours lie within ``eps`` and a point counts itself.  Core points have
     at least ``min_samples`` neighbours; clusters are components of core
-    points, numbered from 0 per stream by their least core id.  A border point
+    points, numbered from 0 per stream by their least core id (a distributed
+    rank, so a stream with very many clusters is not ranked in one task).  A border point
     takes the lowest adjacent cluster number.  ``method="lsh"`` finds the
     neighbour pairs by hashing instead of by comparing every pair: faster on
     huge streams, but a pair near the radius can be missed.
@@ -261,9 +263,8 @@ def dbscan(points: DataFrame, eps: float = 0.15, min_samples: int = 2,
         cores.select(_node(F.col("stream_id"), F.col("pattern_id")).alias("node")))
     core_lab = (cores.withColumn("node", _node(F.col("stream_id"), F.col("pattern_id")))
                 .join(comp, "node").select("stream_id", "pattern_id", "label"))
-    numbering = (core_lab.select("stream_id", "label").distinct()
-                 .withColumn("cluster", (F.dense_rank().over(
-                     Window.partitionBy("stream_id").orderBy("label")) - 1).cast("int")))
+    numbering = rank_within(core_lab.select("stream_id", "label").distinct(),
+                            "stream_id", "label", "cluster")
     core_num = core_lab.join(numbering, ["stream_id", "label"]).select(
         "stream_id", "pattern_id", "cluster")
     border = (both.join(cores.withColumnRenamed("pattern_id", "q"), ["stream_id", "q"], "left_semi")

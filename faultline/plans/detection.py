@@ -251,22 +251,23 @@ def daily_new_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_fingerprints_by_group(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` commonest fingerprints of every group, ties to the earlier first event.
 
-    The rank filter is applied per task before the shuffle (a group limit), and
-    group totals come from the same per-(group, fingerprint) aggregate.
+    The per-(group, fingerprint) aggregate is written once; group totals are a
+    plain aggregate of it, and the rank filter runs as a per-task group limit,
+    so no group's fingerprints are gathered in one task.
     """
     ev = _accepted_fp(spark, data_dir)
-    per = ev.groupBy("group", "fingerprint").agg(
+    per = materialize(ev.groupBy("group", "fingerprint").agg(
         F.count(F.lit(1)).alias("events"),
         F.min(F.struct("event_time", "event_id")).alias("first_key"),
-        F.min_by("sanitized", F.struct("event_time", "event_id")).alias("sanitized"))
-    w = Window.partitionBy("group")
-    ranked = (per.withColumn("group_events", F.sum("events").over(w))
-              .withColumn("rank", F.row_number().over(
-                  w.orderBy(F.desc("events"), F.asc("first_key"))))
-              .filter(F.col("rank") <= n))
-    return ranked.select(F.col("group").alias("log_group"), F.col("rank").cast("int"),
-                         "fingerprint", "events",
-                         (F.col("events") / F.col("group_events")).alias("share"), "sanitized")
+        F.min_by("sanitized", F.struct("event_time", "event_id")).alias("sanitized")),
+        "per_group_fingerprint")
+    totals = per.groupBy("group").agg(F.sum("events").alias("group_events"))
+    w = Window.partitionBy("group").orderBy(F.desc("events"), F.asc("first_key"))
+    ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    return (ranked.join(totals, "group")
+            .select(F.col("group").alias("log_group"), F.col("rank").cast("int"), "fingerprint",
+                    "events", (F.col("events") / F.col("group_events")).alias("share"),
+                    "sanitized"))
 
 
 def fingerprint_spread(spark: SparkSession, data_dir: str) -> DataFrame:
