@@ -10,6 +10,8 @@ from faultline.functions.rules import BASE_RULE_NAMES
 from faultline.plans import detection
 from python_rules import py_sanitize
 
+# Made-up lines for the test, one or more per rule and ordering quirk, with the
+# exact masked text each must give.
 CASES = [
     ('{"rawmsg" : "2 a b ACCEPT"}', '{"rawmsg":"<VPC-FLOW-RECORD>"}'),
     ("at 2025-03-09T08:07:06.543Z ok", "at <TIMESTAMP> ok"),
