@@ -22,7 +22,7 @@ from faultline.operators.events import (accepted_events, distinct_events,
 from faultline.operators.filters import (DEFAULT_EXCLUDED, drop_empty_messages,
                                          exclude_patterns, select_error_logs)
 from faultline.sources.tables import read_table
-from faultline.storage import materialize, run_dir, write_parquet
+from faultline.storage import append_to, materialize, run_dir, write_parquet
 
 UTC = dt.timezone.utc
 
@@ -103,19 +103,26 @@ def detect_new_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.detect_new_patterns(changes, prior).select(*reg.REGISTRY_COLUMNS)
 
 
-def new_pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per never-seen fingerprint, appended to an alert table."""
+def new_pattern_alerts(spark: SparkSession, data_dir: str,
+                       alerts_table: str | None = None) -> DataFrame:
+    """One alert per never-seen fingerprint, written for this run and, when
+    ``alerts_table`` names one, appended to that standing alert table."""
     prior = read_table(spark, data_dir, "fingerprint_registry")
     alerts = reg.new_pattern_alerts(_accepted_fp(spark, data_dir, trace=True), prior)
-    return write_parquet(alerts, run_dir(spark, "alerts"))
+    written = write_parquet(alerts, run_dir(spark, "alerts"))
+    append_to(written, alerts_table)
+    return written
 
 
-def capture_unknown_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending pattern-queue rows for new fingerprints, appended to a queue table."""
+def capture_unknown_patterns(spark: SparkSession, data_dir: str,
+                             queue_table: str | None = None) -> DataFrame:
+    """Pending pattern-queue rows for new fingerprints, written for this run and,
+    when ``queue_table`` names one, appended to that standing queue table."""
     prior = read_table(spark, data_dir, "fingerprint_registry")
     first = reg.detect_new_patterns(reg.first_sightings(_accepted_fp(spark, data_dir)), prior)
-    rows = reg.capture_unknown_patterns(first)
-    return write_parquet(rows, run_dir(spark, "pattern_queue"))
+    written = write_parquet(reg.capture_unknown_patterns(first), run_dir(spark, "pattern_queue"))
+    append_to(written, queue_table)
+    return written
 
 
 def flag_first_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:

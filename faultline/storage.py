@@ -45,3 +45,9 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     single time (a checkpoint of an unpersisted plan computes it twice).
     """
     return write_parquet(df, run_dir(df.sparkSession, job))
+
+
+def append_to(df: DataFrame, table_path: str | None) -> None:
+    """Append the (already written) rows of one run to a standing table, if named."""
+    if table_path:
+        df.write.mode("append").parquet(table_path)

@@ -167,3 +167,14 @@ def test_long_messages_hash_whole_text_but_store_prefixes(spark):
     assert {r.occurrence_count for r in got} == {1}
     assert all(len(r.sample_message) == 1024 and len(r.sanitized_message) == 1024 for r in got)
     assert {r.release_id for r in got} == {"1.0", "unknown"}
+
+
+def test_alerts_and_pending_rows_append_to_standing_tables(spark, sf001, scratch_dir):
+    import os
+    alerts_table = os.path.join(scratch_dir, "alerts")
+    queue_table = os.path.join(scratch_dir, "queue")
+    first = detection.new_pattern_alerts(spark, sf001, alerts_table=alerts_table).count()
+    detection.new_pattern_alerts(spark, sf001, alerts_table=alerts_table)
+    assert spark.read.parquet(alerts_table).count() == 2 * first
+    rows = detection.capture_unknown_patterns(spark, sf001, queue_table=queue_table).count()
+    assert spark.read.parquet(queue_table).count() == rows == first
