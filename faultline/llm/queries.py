@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import byte_bpe, packing, secret_scan, sharding, token_counts, warc
+from faultline.llm import byte_bpe, language_id, neighbours, packing, secret_scan, sharding, token_counts, warc
 from faultline.llm.tables import read, tokenizer_file
 from faultline.storage import run_dir
 
@@ -55,3 +55,16 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
               for n, kind in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(F.col("found.known")).cast("binary"), 256)
                         .alias("base_sha256"), secret_scan.span_list(F.col("found.all")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(read(spark, data_dir, "embeddings"), is_query="vec_id % 100 = 0")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled documents."""
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
+    model = language_id.train(docs.filter(~F.col("held_out")))
+    return language_id.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
