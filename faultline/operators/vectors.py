@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
+from faultline.operators.components import connected_components
 from faultline.operators.partitioning import rank_within
 from faultline.storage import materialize
 
@@ -198,34 +199,6 @@ def _node(stream: Column, pid: Column) -> Column:
     return F.concat_ws("\u0001", stream, pid)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Least node id of each node's component, by min-label propagation with pointer jumping.
-
-    ``edges`` holds (src, dst) in both directions; ``nodes`` holds ``node``.
-    Each round takes the least label among a node and its neighbours, then
-    replaces every label by its own label's label; it stops when nothing
-    changes.  Every round is written to the shared folder, so lineage stays
-    short and a lost executor recomputes one round only.
-    """
-    links = materialize(edges.select("src", "dst").unionByName(
-        nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))), "cc_links")
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        step = (links.join(labels.withColumnRenamed("node", "dst"), "dst")
-                .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("label")))
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-        new = materialize(hop.select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-            .alias("label")), "cc_labels")
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def dbscan(points: DataFrame, eps: float = 0.15, min_samples: int = 2,
            block_rows: int = BLOCK_ROWS, method: str = "exact") -> DataFrame:
     """DBSCAN per stream on cosine distance: label per point, -1 for noise.
