@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import byte_bpe, language_id, neighbours, packing, secret_scan, sharding, token_counts, warc
+from faultline.llm import byte_bpe, language_id, neighbours, ngram_join, packing, secret_scan, sharding, token_counts, warc
 from faultline.llm.tables import read, tokenizer_file
 from faultline.storage import run_dir
 
@@ -68,3 +68,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
     model = language_id.train(docs.filter(~F.col("held_out")))
     return language_id.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies: 4-word shingle sets at least 85% alike, linked through others."""
+    return ngram_join.similar_texts(read(spark, data_dir, "documents"), words=4, percent=85)
