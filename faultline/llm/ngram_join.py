@@ -30,7 +30,6 @@ WORDS = 4
 PERCENT = 85
 #: Of the tokens, the share (one in so many) that is counted for all texts.
 COUNTED = 4
-HUB_ROUNDS = 2
 GROUP_SETS = 256
 
 _PIECE_BYTES = 1 << 20
@@ -137,13 +136,13 @@ def _spare(n: Column, percent: int) -> Column:
     return n - F.ceil(n * percent / 100)
 
 
-def _similar(a: Column, b: Column, n_a: Column, n_b: Column, percent: int) -> Column:
-    shared = F.size(F.array_intersect(a, b))
+def _can_reach(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Are sets of these sizes similar if they share at most ``shared`` tokens?"""
     return shared * 100 >= (n_a + n_b - shared) * percent
 
 
-def _sizes_fit(n_a: Column, n_b: Column, percent: int) -> Column:
-    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
+def _similar(a: Column, b: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    return _can_reach(F.size(F.array_intersect(a, b)), n_a, n_b, percent)
 
 
 def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
@@ -153,7 +152,7 @@ def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
     shared = each.join(common, "token").groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("uses", "token")))["token"].alias("tokens"))
     return (shared.join(sets.select("id", "n"), "id").withColumn("own", F.col("n") - F.size("tokens"))
-            .filter(F.col("own") <= _spare(F.col("n"), percent)))
+            .filter(F.col("own") <= _spare(F.col("n"), percent)).withColumn("held", F.size("tokens")))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -169,8 +168,8 @@ def _classes(links: DataFrame, sets: DataFrame) -> DataFrame:
     edges = links.unionByName(links.select(F.col("other").alias("id"), F.col("id").alias("other")))
     edges = edges.select(F.col("id").alias("src"), F.col("other").alias("dst"))
     found = connected_components(edges, edges.select(F.col("src").alias("node")).distinct())
-    return sets.select("id", "n").join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "n", F.coalesce("label", "id").alias("class"))
+    return sets.select("id").join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("label", "id").alias("class"))
 
 
 def _undecided(rare: DataFrame, classes: DataFrame) -> DataFrame:
@@ -180,23 +179,16 @@ def _undecided(rare: DataFrame, classes: DataFrame) -> DataFrame:
     return placed.join(several.select("token"), "token")
 
 
-def linked_sets(sets: DataFrame, percent: int = PERCENT, hub_rounds: int = HUB_ROUNDS,
-                group_sets: int = GROUP_SETS) -> DataFrame:
-    """``id`` and ``class`` (smallest linked id) of distinct sets (``id``, ``n``, ``tokens``) that have links."""
+def linked_sets(sets: DataFrame, percent: int = PERCENT, group_sets: int = GROUP_SETS) -> DataFrame:
+    """``id`` and ``class`` (smallest linked id) of distinct sets (``id``, ``n``, ``tokens``) that may have links."""
     sets = materialize(_with_partners(sets, percent), "shared_tokens")
-    rare = materialize(sets.select("id", "own", F.explode(F.slice(
+    rare = materialize(sets.select("id", "n", "own", "held", F.explode(F.slice(
         "tokens", F.lit(1), (_spare(F.col("n"), percent) - F.col("own") + 1).cast("int"))).alias("token")), "rare_tokens")
-    links = sets.select("id", F.col("id").alias("other")).limit(0)
-    classes = sets.select("id", "n", F.col("id").alias("class"))
-    for number in range(hub_rounds):
-        open_ = _undecided(rare, classes)
-        order = F.struct(F.col("own") / F.col("n") if number == 0 else F.lit(0.0), F.xxhash64("id", F.lit(number)), "id", "n", "class")
-        hubs = open_.groupBy("token").agg(F.min(order).alias("hub")).select(
-            "token", F.col("hub.id").alias("other"), F.col("hub.n").alias("other_n"), F.col("hub.class").alias("other_class"))
-        pairs = open_.join(hubs, "token").filter((F.col("class") != F.col("other_class")) & _sizes_fit(
-            F.col("n"), F.col("other_n"), percent)).select("id", "other").distinct()
-        links = materialize(links.unionByName(_verified(pairs, sets, percent)), "set_links")
-        classes = materialize(_classes(links, sets), "set_classes")
+    hubs = rare.groupBy("token").agg(F.min(F.struct(F.col("own") / F.col("n"), "id", "n", "held")).alias("hub"))
+    pairs = rare.join(hubs, "token").filter((F.col("id") != F.col("hub.id")) & _can_reach(
+        F.least("held", "hub.held"), F.col("n"), F.col("hub.n"), percent)).select("id", F.col("hub.id").alias("other")).distinct()
+    links = materialize(_verified(pairs, sets, percent), "hub_links")
+    classes = materialize(_classes(links, sets), "hub_classes")
 
     # Every class is cut into groups; smaller classes ask, larger ones are opened.
     sizes = classes.groupBy("class").agg(F.count(F.lit(1)).alias("members"))
@@ -204,17 +196,20 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT, hub_rounds: int = HUB_R
         F.xxhash64("id"), F.ceil(F.col("members") / group_sets)).cast("int"))
     open_ = materialize(_undecided(rare, classes), "undecided_tokens")
     group = ["class", "group"]
-    groups = (open_.select("id", *group).distinct().join(sets.select("id", "n", "tokens"), "id").groupBy(*group)
-              .agg(F.collect_list(F.struct("id", "n", "tokens")).alias("sets"))
+    groups = (open_.select("id", *group).distinct().join(sets.select("id", "n", "held", "tokens"), "id").groupBy(*group)
+              .agg(F.collect_list(F.struct("id", "n", "held", "tokens")).alias("sets"))
               .withColumn("union", F.array_distinct(F.flatten("sets.tokens"))))
-    matrix = open_.select("token", *group, "members").distinct()
-    asking = open_.select("token", "id", F.struct("members", "class").alias("asks"))
-    asked = (asking.join(matrix, "token").filter(F.col("asks") < F.struct("members", "class"))
-             .select("id", *group).distinct().join(sets.select("id", "n", "tokens"), "id"))
-    enough = F.size(F.array_intersect("tokens", "union")) * 100 >= F.col("n") * percent
-    found = asked.join(groups, group).filter(enough).select("id", F.explode(F.filter("sets", lambda s: _sizes_fit(
-        F.col("n"), s["n"], percent) & _similar(F.col("tokens"), s["tokens"], F.col("n"), s["n"], percent))["id"]).alias("other"))
-    return _classes(materialize(links.unionByName(found), "set_links"), sets).select("id", "class")
+    matrix = open_.groupBy("token", *group, "members").agg(F.min("n").alias("least_n"), F.max("held").alias("most_held"))
+    asking = open_.select("token", "id", "n", "held", F.struct("members", "class").alias("asks"))
+    asked = (asking.join(matrix, "token").filter((F.col("asks") < F.struct("members", "class")) & _can_reach(
+        F.least("held", "most_held"), F.col("n"), F.col("least_n"), percent))
+        .groupBy("id", *group).agg(F.min("least_n").alias("least_n")).join(sets.select("id", "n", "held", "tokens"), "id"))
+    bound = F.size(F.array_intersect("tokens", "union"))
+    members = F.filter("sets", lambda s: _can_reach(F.least("held", s["held"]), F.col("n"), s["n"], percent)
+                       & _similar(F.col("tokens"), s["tokens"], F.col("n"), s["n"], percent))
+    found = (asked.join(groups, group)
+             .filter(_can_reach(bound, F.col("n"), F.col("least_n"), percent)).select("id", F.explode(members["id"]).alias("other")))
+    return _classes(materialize(links.unionByName(found), "set_links"), sets)
 
 
 def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = WORDS,
