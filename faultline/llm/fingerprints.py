@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 BINS = 256
 _BIN_SHIFT = 56
 _REST = (1 << _BIN_SHIFT) - 1
-_PROBES = 8
+_PROBES = 32
 
 
 def _signed(value: int) -> int:
@@ -30,15 +30,19 @@ def _signed(value: int) -> int:
 _BIN_ENDS = [_signed(n << _BIN_SHIFT | _REST) for n in range(BINS)]
 
 
-def _longs(values: list[int]) -> Column:
-    return F.array(*[F.lit(v).cast("long") for v in values])
+def _numbers(values: list[int], kind: str) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})").cast(f"array<{kind}>")
 
 
 def _shingle_hashes(text: Column) -> Column:
-    words = F.filter(F.split(F.translate(text, "\t\n\x0b\x0c\r", "     "), " "), lambda word: word != "")
-    return let(F.transform(words, lambda word: F.xxhash64(word)), lambda w: F.when(F.size(w) > 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0))),
-        lambda at: F.xxhash64(*[F.get(w, at + n) for n in range(SHINGLE_WORDS)]))).otherwise(_longs([])))
+    words = F.split(F.trim(text, F.lit(" \t\n\x0b\x0c\r")), "[ \t-\r]+")
+
+    def joined(left: Column, right: Column, shift: int) -> Column:
+        return F.zip_with(left, F.slice(right, F.lit(shift + 1), F.greatest(F.size(right), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+
+    # Hashes of two words, then of four, then of five; past a text's end there is nothing to add.
+    return let(F.transform(words, lambda word: F.xxhash64(word)), lambda one: let(joined(one, one, 1), lambda two: F.slice(
+        joined(joined(two, two, 2), one, 4), F.lit(1), F.greatest(F.size(one) - SHINGLE_WORDS + 1, F.lit(1)))))
 
 
 def _bin_of(value: Column) -> Column:
@@ -51,23 +55,24 @@ def fingerprint(text: Column) -> Column:
     Words are parted by spaces and ASCII line breaks and tabs.  A text of fewer than five
     words is one shingle.  Null counts as empty, and equal texts have equal fingerprints.
     """
-    ordered = F.sort_array(F.concat(_shingle_hashes(F.coalesce(text, F.lit(""))), _longs(_BIN_ENDS)))
+    ordered = F.sort_array(F.concat(_shingle_hashes(F.coalesce(text, F.lit(""))), _numbers(_BIN_ENDS, "long")))
     smallest = let(ordered, lambda all_: F.filter(
         all_, lambda value, at: (at == 0) | (_bin_of(value) != _bin_of(F.get(all_, at - 1)))))
-    filled = lambda value: value.bitwiseAND(F.lit(_REST)) != F.lit(_REST)
-    probes = np.random.default_rng(BINS).integers(0, BINS, (_PROBES, BINS)).tolist()
+    digits = F.transform(smallest, lambda value: F.when(
+        value.bitwiseAND(F.lit(_REST)) != F.lit(_REST), F.hex(value.bitwiseAND(F.lit(15)))))
+    orders = [_numbers(order, "int") for order in np.random.default_rng(BINS).integers(0, BINS, (_PROBES, BINS)).tolist()]
 
-    def digit(bins: Column, sources: Column, value: Column, at: Column) -> Column:
-        def probe(order: list[int]) -> Column:
-            return let(F.get(bins, F.get(F.array(*map(F.lit, order)), at)), lambda v: F.when(filled(v), v))
+    def densified(bins: Column, filled: Column) -> Column:
+        def last(at: Column) -> Column:
+            # After the probes the remaining order is that of a hash of both bins.
+            return F.array_min(F.transform(filled, lambda source: F.struct(
+                F.xxhash64(at, source), F.get(bins, source).alias("digit"))))["digit"]
 
-        # After the probes the remaining order is that of a hash of both bins.
-        last = F.array_min(F.transform(sources, lambda v: F.struct(F.xxhash64(at, _bin_of(v)), v.alias("value"))))["value"]
-        return F.when(filled(value), value).otherwise(F.coalesce(*map(probe, probes), last)).bitwiseAND(F.lit(15))
+        return F.transform(bins, lambda digit, at: F.coalesce(digit, *[F.get(bins, F.get(order, at)) for order in orders], last(at)))
 
-    return let(smallest, lambda bins: let(F.filter(bins, filled), lambda sources: F.when(
-        F.size(sources) > 0, F.array_join(F.transform(bins, lambda value, at: F.lower(F.hex(
-            digit(bins, sources, value, at)))), "")).otherwise("")))
+    has_words = F.coalesce(text, F.lit("")).rlike("[^ \t-\r]")
+    return F.when(has_words, let(digits, lambda bins: let(F.filter(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda at: F.get(
+        bins, at).isNotNull()), lambda filled: F.lower(F.array_join(densified(bins, filled), ""))))).otherwise("")
 
 
 def likeness(a: Column, b: Column) -> Column:
