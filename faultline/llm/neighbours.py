@@ -109,9 +109,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, key: str = "vec_id",
     result = f"query_id {kind}, id {kind}, score double"
     if first is None:
         return spark.createDataFrame([], f"query_id {kind}, rank int, `{key}` {kind}, score double")
+    # The window keeps each task's first copies before the shuffle, so a vector that is everywhere stays small.
     equal = Window.partitionBy("vector").orderBy("id")
-    rows = materialize(rows.withColumn("copy", F.row_number().over(equal)).filter(F.col("asks") | (F.col("copy") <= k + 1)),
-                       "vectors")
+    index = rows.withColumn("copy", F.row_number().over(equal)).filter(F.col("copy") <= k + 1).drop("copy")
+    rows = index.withColumn("listed", F.lit(True)).unionByName(rows.filter("asks").withColumn("listed", F.lit(False)))
+    rows = materialize(rows.groupBy("id").agg(F.first("vector").alias("vector"), F.first("asks").alias("asks"),
+                                              F.max("listed").alias("listed")), "vectors")
     size = len(first["vector"])
     random = np.random.default_rng(seed)
     axes = random.normal(size=(curves, size, DIMENSIONS)) / math.sqrt(size)
@@ -126,7 +129,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, key: str = "vec_id",
                 cells = ((v @ axes[curve] + 4 + shifts[curve]) / 9 * (1 << BITS)).clip(0, (1 << BITS) - 1)
                 yield pd.DataFrame({"curve": curve, "place": hilbert_keys(cells, BITS), "id": batch["id"]})
 
-    index = rows.filter(F.col("copy") <= k + 1)
+    index = rows.filter("listed")
     placed = rows.select("id", "vector").mapInPandas(place, f"curve int, place long, id {kind}")
     ranked = rank_within(placed.select("curve", F.struct("place", "id").alias("at")), "curve", "at", "position")
     blocks = materialize(ranked.select("curve", F.col("at.id").alias("id"), F.floor(F.col("position") / block_rows).alias("block")),
