@@ -62,15 +62,22 @@ class Model:
         return held @ self.weights / np.sqrt(np.maximum(held.sum(1, keepdims=True), 1)) + self.offset
 
 
-def fit_kernel(held: np.ndarray, labels: list[str], landmarks: np.ndarray) -> Model:
-    """Ridge regressions over the Nystroem features of texts given by the n-grams they hold."""
+def _unit_rows(slots: list[np.ndarray]) -> np.ndarray:
+    """Texts given by the slots of their n-grams, as rows of length one."""
+    held = np.zeros((len(slots), SLOTS), np.float32)
+    for row, got in zip(held, slots):
+        row[got] = 1 / np.sqrt(max(len(got), 1))
+    return held
+
+
+def fit_kernel(slots: list[np.ndarray], labels: list[str], landmarks: list[int]) -> Model:
+    """Ridge regressions over the Nystroem features of texts given by the slots of their n-grams."""
     languages = sorted(set(labels))
-    unit = held / np.sqrt(np.maximum(held.sum(1, keepdims=True), 1))
-    anchors = unit[landmarks]
-    values, vectors = np.linalg.eigh(anchors @ anchors.T)
+    anchors = _unit_rows([slots[i] for i in landmarks])
+    values, vectors = np.linalg.eigh((anchors @ anchors.T).astype(float))
     kept = values > values[-1] * 1e-6
-    to_features = anchors.T @ (vectors[:, kept] / np.sqrt(values[kept]))
-    features = unit @ to_features
+    to_features = anchors.T @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
+    features = np.concatenate([_unit_rows(slots[i:i + _BATCH]) @ to_features for i in range(0, len(slots), _BATCH)]).astype(float)
     target = np.array([[label == language for language in languages] for label in labels], float)
     mean, offset = features.mean(0), target.mean(0)
     centred = features - mean
@@ -104,15 +111,10 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "
     if not sample:
         return Model([UNKNOWN], np.zeros((SLOTS, 1), np.float32), np.ones(1, np.float32))
     sample.sort(key=lambda row: (row["label"], row["slots"]))
-    held = np.zeros((len(sample), SLOTS), np.float32)
-    for row, got in zip(held, sample):
-        row[got["slots"]] = 1
     labels = [row["label"] for row in sample]
-    seen: dict[str, int] = {}
-    order_in_label = [seen.__setitem__(x, seen.get(x, -1) + 1) or seen[x] for x in labels]
-    share = {x: max(1, (n + 1) // landmarks) for x, n in seen.items()}
-    picked = [i for i, (x, n) in enumerate(zip(labels, order_in_label)) if n % share[x] == 0]
-    return fit_kernel(held, labels, np.array(picked))
+    places = {label: [i for i, other in enumerate(labels) if other == label] for label in set(labels)}
+    picked = [i for own in places.values() for i in own[::max(1, len(own) // landmarks)]]
+    return fit_kernel([np.array(row["slots"]) for row in sample], labels, sorted(picked))
 
 
 def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
