@@ -3,8 +3,8 @@
 A text is the set of its distinct word n-grams, hashed to 64-bit tokens.  The join returns
 classes of linked texts and never lists the pairs inside a class:
 
-1. Equal sets become one.  A set whose tokens are too often its own can't have a partner, and
-   counting a quarter of all tokens proves that for most.  What is left is counted in full.
+1. Equal sets become one.  A set with too many tokens of its own can't have a partner, and
+   counting a share of all tokens proves that for most.  What is left is counted in full.
 2. Any two similar sets share one of the few rarest tokens of each.  Under each such token the
    sets are compared with one hub, the set with the fewest tokens of its own, which gathers
    near copies around their origin at linear cost.
@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.llm.membership import among
 from faultline.operators.components import connected_components
 from faultline.storage import materialize
 
 WORDS = 4
 PERCENT = 85
-#: Of the tokens, the share (one in so many) that is counted for all texts.
-COUNTED = 4
+#: Tokens counted for all texts, as a multiple of those that a similar set may lack.
+COUNTED = 1.7
 GROUP_SETS = 256
 
 _PIECE_BYTES = 1 << 20
@@ -101,11 +102,12 @@ def token_sets(texts: list[bytes], hasher: WordHasher, n: int = WORDS) -> Iterat
 
 
 def hashed_sets(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = WORDS,
-                one_in: int = 1) -> DataFrame:
-    """``id``, ``n`` (tokens), ``digest`` of the set, and its ``tokens`` that ``one_in`` divides.
+                share: float = 1.0) -> DataFrame:
+    """``id``, ``n`` (tokens), ``digest`` of the set, and the ``share`` of its ``tokens`` with the lowest hashes.
 
-    ``one_in=0`` leaves the tokens out.
+    The share is that of all possible tokens, so it holds a token of every set or of none.
     """
+    limit = np.uint64(min(int(share * 2 ** 64), 2 ** 64 - 1))
     kind = docs.schema[key].dataType.simpleString()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,9 +120,9 @@ def hashed_sets(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
                 rows = batch.slice(part[0], len(part))
                 sets = list(token_sets(rows.column("text").to_pylist(), hasher, words))
                 digests = [hashlib.md5(tokens.tobytes(), usedforsecurity=False).digest() for tokens in sets]
+                kept = [tokens[:np.searchsorted(tokens, limit, "right")] for tokens in sets] if share else []
                 columns = [rows.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())]
-                if one_in:
-                    kept = [tokens[tokens % np.uint64(one_in) == 0] for tokens in sets] if one_in > 1 else sets
+                if share:
                     offsets = np.concatenate([[0], np.cumsum(list(map(len, kept)))])
                     columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                                             pa.array(np.concatenate(kept).view(np.int64))))
@@ -128,7 +130,7 @@ def hashed_sets(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
 
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     return docs.select(F.col(key).alias("id"), content.alias("text"), F.octet_length(content).alias("size")).mapInArrow(
-        hashed, f"id {kind}, n long, digest binary" + ", tokens array<long>" * bool(one_in))
+        hashed, f"id {kind}, n long, digest binary" + ", tokens array<long>" * bool(share))
 
 
 def _spare(n: Column, percent: int) -> Column:
@@ -222,15 +224,17 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
     is its own component.  A key names one text, though its row may repeat; rows with a null
     key take no part and have a null component.
     """
-    rows = materialize(hashed_sets(docs, text, key, words, one_in=0), "text_sets")
+    rows = materialize(hashed_sets(docs, text, key, words, share=0), "text_sets")
+    short = F.xxhash64("digest")
     distinct = rows.filter("n > 0 and id is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"))
-    seen = hashed_sets(docs, text, key, words, one_in=COUNTED).select("id", F.explode("tokens").alias("token"))
-    own = (seen.groupBy("token").agg(F.count(F.lit(1)).alias("uses"), F.min("id").alias("id"))
-           .filter("uses = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own")))
-    hopeful = distinct.join(own, "id", "left").filter(
-        F.coalesce("own", F.lit(0)) <= _spare(F.col("n"), percent)).select(F.col("id").alias(key))
-    sets = materialize(hashed_sets(docs.select(key, text).join(hopeful, key, "left_semi"), text, key, words)
+        F.min("id").alias("id"), F.first("n").alias("n")).withColumn("set", short)
+    seen = hashed_sets(docs, text, key, words, COUNTED * (1 - percent / 100)).select(
+        short.alias("set"), F.explode("tokens").alias("token"))
+    own = (seen.groupBy("token").agg(F.min("set").alias("set"), F.max("set").alias("last"))
+           .filter("set = last").groupBy("set").agg(F.count(F.lit(1)).alias("own")))
+    hopeful = materialize(distinct.join(own, "set", "left").filter(
+        F.coalesce("own", F.lit(0)) <= _spare(F.col("n"), percent)).select(F.col("id").alias(key)), "hopeful_ids")
+    sets = materialize(hashed_sets(among(docs.select(key, text), hopeful, key), text, key, words)
                        .dropDuplicates(["id"]), "hopeful_sets")
     linked = linked_sets(sets, percent).withColumnRenamed("class", "component_id")
     classes = distinct.join(linked, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
