@@ -33,11 +33,11 @@ def compiles(regex: Column) -> Column:
 def replacement_ok(regex: Column, replacement: Column) -> Column:
     """True when every group the replacement names exists in the (compiling) pattern.
 
-    The pattern is wrapped as ``(?:pattern)|`` so that it matches the empty
-    string, which forces the replacement to be expanded once.  Group count and
-    names are unchanged by the wrapper.
+    The probe ``|pattern`` matches the empty string first, which forces the
+    replacement to be expanded once.  Group count and names stay, and nothing
+    follows the pattern that a comment at its end could swallow.
     """
-    probe = F.concat(F.lit("(?:"), regex, F.lit(")|"))
+    probe = F.concat(F.lit("|"), regex)
     return F.call_function(
         "try_reflect", F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceAll"),
         F.lit(""), probe, replacement).isNotNull()

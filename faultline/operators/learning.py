@@ -32,6 +32,7 @@ from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, Str
 from faultline.functions.regex import compiles, flagged_pattern, has_empty_match, matches_empty, \
     replacement_ok
 from faultline.functions.rules import WS
+from faultline.functions.strict_json import is_json_object
 from faultline.operators.profiles import RULE_TYPE
 
 EMBED_CHARS = 8000
@@ -57,8 +58,9 @@ def unfence(reply: Column) -> Column:
 
 def parse_rule_replies(replies: DataFrame) -> DataFrame:
     """Candidate rule fields from each raw reply, or ``parsed`` false."""
-    body = F.try_parse_json(unfence(F.col("reply")))
-    is_obj = F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
+    replies = replies.withColumn("__text", unfence(F.col("reply")))
+    replies = replies.withColumn("__object", is_json_object(F.col("__text")))
+    body, is_obj = F.try_parse_json("__text"), F.col("__object")
 
     def field(path, typ):
         return F.when(is_obj, F.try_variant_get(body, path, typ))

@@ -23,14 +23,6 @@ from faultline.functions.rules import Rule
 from faultline.storage import materialize
 
 RULE_TYPE = "struct<ordinal:int,name:string,pattern:string,replacement:string,flags:int>"
-# Profiles are broadcast to every task only up to this many rows.
-MAX_BROADCAST_PROFILES = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when the table is known to hold at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def rule_checks(profiles: DataFrame) -> DataFrame:
@@ -93,7 +85,6 @@ def with_stream_masking(events: DataFrame, loaded: DataFrame, *, group_col: str
         F.col("base_rules_enabled").alias("__p_base"),
         F.col("rule_version").alias("__p_version")), "profiles")
     slots = prof.agg(F.max(F.size("__p_rules"))).first()[0] or 0
-    prof = bounded_broadcast(prof, MAX_BROADCAST_PROFILES)
     j = events.join(prof, F.col(group_col) == F.col("__p_stream"), "left")
     j = with_rule_slots(j, text_col, F.col("__p_rules"), slots, masked_col="__custom_text",
                         hits_col="__custom_hits" if trace else None)

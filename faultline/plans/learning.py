@@ -127,19 +127,21 @@ def enrich_patterns(spark: SparkSession, data_dir: str, hook=None) -> DataFrame:
 
 
 def learning_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   embedder=None, eps: float | None = None, min_samples: int = 2) -> dict:
+                   embedder=None, eps: float | None = None, min_samples: int = 2,
+                   dim: int = qu.DIM) -> dict:
     """One learning run for all groups at once; returns its written outputs.
 
     Steps: embed what is pending (and re-embed unusable vectors), cluster the
     embedded rows per group, propose and validate one rule per cluster, write
     the merged profiles, and only then write the queue with clustered rows
-    (noise included) marked PROCESSED.
+    (noise included) marked PROCESSED.  ``dim`` is the length of the embedder's
+    vectors; stored vectors of another length are embedded again.
     """
     shared_dir(spark)
     out = out_dir or run_dir(spark, "learning")
     eps = eps if eps is not None else (HASHED_EPS if embedder is None else 0.15)
     q = read_table(spark, data_dir, "pattern_queue")
-    todo = qu.resume_learning_backlog(q).filter(F.col("action") == "embed").select(*qu.KEY)
+    todo = qu.resume_learning_backlog(q, dim).filter(F.col("action") == "embed").select(*qu.KEY)
     pending = q.join(todo.distinct(), list(qu.KEY), "left_semi").dropDuplicates(list(qu.KEY))
     emb = write_parquet(ln.embed_pending(pending, embedder).select(*qu.KEY, "embedding", "error"),
                         os.path.join(out, "embedded"))
@@ -150,7 +152,7 @@ def learning_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                   F.when(ok, F.col("e.embedding")).otherwise(F.col("q.embedding")).alias("embedding"),
                   "q.cluster_id"))
     points = q2.filter((qu.norm_status(F.col("status")) == "EMBEDDED")
-                       & qu.complete_vector(F.col("embedding"))).dropDuplicates(list(qu.KEY))
+                       & qu.complete_vector(F.col("embedding"), dim)).dropDuplicates(list(qu.KEY))
     labels = write_parquet(vec.dbscan(points, eps, min_samples), os.path.join(out, "labels"))
     clustered = (q2.join(labels.select(*qu.KEY, F.col("cluster_id").alias("new_cluster")),
                          list(qu.KEY), "left")

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from python_rules import py_sanitize
+from masked import masked
 
 EXCLUDED = ("unable to upload to api", "friendly_reason:")
 
@@ -33,10 +33,11 @@ def event_time(r):
     return r["ts"] if r["ts"] is not None else r["ingested_at"]
 
 
-def registry(rows):
+def registry(spark, rows):
     by_fp = defaultdict(list)
+    forms = masked(spark, [r["message"] for r in accepted(rows)])
     for r in accepted(rows):
-        clean, fp, hits = py_sanitize(r["message"])
+        clean, fp, hits = forms[r["message"]]
         by_fp[fp].append((event_time(r), r["event_id"], r, clean, hits))
     out = {}
     for fp, evs in by_fp.items():

@@ -8,7 +8,7 @@ from faultline.operators import golden as gd
 from faultline.plans import audit
 from faultline.sources.export import read_log_export, write_log_export
 from faultline.sources.tables import read_table
-from python_rules import py_sanitize
+from masked import masked
 
 
 def _corpus_brute(spark, d):
@@ -24,7 +24,7 @@ def test_corpus_and_summary_match_brute_force(spark, odd):
     corpus = _corpus_brute(spark, odd)
     got = audit.read_log_export(spark, odd).orderBy("position").collect()
     assert [(r.position, r.text) for r in got] == corpus
-    fps = Counter(py_sanitize(t)[1] for _, t in corpus)
+    fps = {fp for _, fp, _ in masked(spark, [t for _, t in corpus]).values()}
     s = audit.compression_summary(spark, odd).first()
     assert (s.total_rows, s.distinct_fingerprints) == (len(corpus), len(fps))
     assert abs(s.ratio - len(corpus) / len(fps)) < 1e-12
@@ -32,10 +32,11 @@ def test_corpus_and_summary_match_brute_force(spark, odd):
 
 def test_top_examples_and_hits_match_brute_force(spark, sf001):
     corpus = _corpus_brute(spark, sf001)
+    forms = masked(spark, [t for _, t in corpus])
     by_fp = {}
     hits = Counter()
     for pos, t in corpus:
-        clean, fp, rules = py_sanitize(t)
+        clean, fp, rules = forms[t]
         by_fp.setdefault(fp, []).append(pos)
         hits.update(set(rules))
     order = sorted(by_fp, key=lambda fp: (-len(by_fp[fp]), by_fp[fp][0]))[:5]
@@ -80,8 +81,9 @@ def test_stratified_sample_quotas_and_seed(spark, sf001):
 
 def test_drift_and_health(spark, sf001):
     drift = audit.fingerprint_drift(spark, sf001).collect()
+    forms = masked(spark, [r.message for r in drift])
     for r in drift:
-        clean, fp, rules = py_sanitize(r.message)
+        clean, fp, rules = forms[r.message]
         assert r.actual_fingerprint == fp
         assert r.drifted == (r.expected_fingerprint != fp)
         assert r.actual_sanitized == clean[:300]

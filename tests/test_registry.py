@@ -19,7 +19,7 @@ def _lines(spark, d):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_build_registry_matches_brute_force(spark, folder, request):
     d = request.getfixturevalue(folder)
-    expected = registry(_lines(spark, d))
+    expected = registry(spark, _lines(spark, d))
     got = {r.fingerprint: r for r in
            reg.build_registry(with_fingerprint(accepted_events(read_table(spark, d, "log_lines"))))
            .collect()}
@@ -34,7 +34,7 @@ def test_build_registry_matches_brute_force(spark, folder, request):
 
 
 def test_alerts_are_one_per_new_fingerprint(spark, sf001):
-    expected = registry(_lines(spark, sf001))
+    expected = registry(spark, _lines(spark, sf001))
     known = {r.fingerprint for r in read_table(spark, sf001, "fingerprint_registry").collect()}
     alerts = detection.new_pattern_alerts(spark, sf001).collect()
     fps = [a.fingerprint for a in alerts]
@@ -83,7 +83,7 @@ def test_registry_counts_sum_to_accepted_events(spark, sf001):
 
 def test_release_summary_and_spread_agree_with_registry(spark, sf001):
     summary = detection.release_pattern_summary(spark, sf001).collect()
-    expected = registry(_lines(spark, sf001))
+    expected = registry(spark, _lines(spark, sf001))
     intro = {}
     for e in expected.values():
         intro[e["release_id"]] = intro.get(e["release_id"], 0) + 1
