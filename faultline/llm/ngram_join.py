@@ -113,7 +113,7 @@ def hashed_sets(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sizes = np.cumsum(batch.column("size").to_numpy(zero_copy_only=False)) // (4 * _PIECE_BYTES)
+            sizes = np.cumsum(batch.column("size").to_numpy(zero_copy_only=False)) // (2 * _PIECE_BYTES)
             for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(sizes)) + 1):
                 if not len(part):
                     continue
