@@ -23,13 +23,12 @@ from faultline.functions.timeutil import MICROS_PER_HOUR, utc_floor
 
 @dataclass(frozen=True)
 class AlarmConfig:
-    error_window: str = "5 minutes"
+    error_seconds: int = 300
     error_threshold: float = 5
-    duration_window: str = "5 minutes"
-    duration_window_seconds: int = 300
+    duration_seconds: int = 300
     duration_threshold_ms: float = 10_000
     duration_percentile: float = 0.99
-    dlq_window: str = "1 minute"
+    dlq_seconds: int = 60
     error_components: tuple[tuple[str, str], ...] = (("ingestor_errors", "ingestor"),
                                                      ("fingerprinter_errors", "fingerprinter"))
     duration_component: str = "fingerprinter"
@@ -40,15 +39,15 @@ DEFAULT = AlarmConfig()
 ALARM_COLUMNS = ("alarm", "window_start", "window_end", "value")
 
 
-def _win(df: DataFrame, ts: str, size: str) -> DataFrame:
-    return df.withColumn("__w", F.window(ts, size))
+def _win(df: DataFrame, ts: str, seconds: int) -> DataFrame:
+    return df.withColumn("__w", F.window(ts, f"{seconds} seconds"))
 
 
 def error_bursts(metrics: DataFrame, cfg: AlarmConfig = DEFAULT) -> DataFrame:
     names = F.create_map(*[x for alarm, comp in cfg.error_components
                            for x in (F.lit(comp), F.lit(alarm))])
     comps = [c for _, c in cfg.error_components]
-    w = _win(metrics.filter(F.col("component").isin(comps)), "ts", cfg.error_window)
+    w = _win(metrics.filter(F.col("component").isin(comps)), "ts", cfg.error_seconds)
     agg = w.groupBy("component", "__w").agg(F.sum("failed").cast("double").alias("value"))
     return agg.filter(F.col("value") >= cfg.error_threshold).select(
         names[F.col("component")].alias("alarm"), F.col("__w.start").alias("window_start"),
@@ -87,7 +86,7 @@ def window_percentile(metrics: DataFrame, cfg: AlarmConfig = DEFAULT) -> DataFra
     least that share of values at or below it)."""
     rows = metrics.filter((F.col("component") == cfg.duration_component)
                           & F.col("duration_ms").isNotNull())
-    w = _win(rows, "ts", cfg.duration_window).select(
+    w = _win(rows, "ts", cfg.duration_seconds).select(
         F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"),
         "duration_ms")
     return exact_percentile(w, ["window_start", "window_end"], "duration_ms",
@@ -97,14 +96,14 @@ def window_percentile(metrics: DataFrame, cfg: AlarmConfig = DEFAULT) -> DataFra
 def slow_calls(per_window: DataFrame, cfg: AlarmConfig = DEFAULT) -> DataFrame:
     hot = per_window.filter(F.col("p") >= cfg.duration_threshold_ms)
     prev = hot.select((F.col("window_start") + F.make_dt_interval(
-        secs=F.lit(cfg.duration_window_seconds))).alias("window_start"))
+        secs=F.lit(cfg.duration_seconds))).alias("window_start"))
     return hot.join(prev, "window_start", "left_semi").select(
         F.lit("fingerprinter_duration").alias("alarm"), "window_start", "window_end",
         F.col("p").cast("double").alias("value"))
 
 
 def dead_letters(metrics: DataFrame, cfg: AlarmConfig = DEFAULT) -> DataFrame:
-    w = _win(metrics.filter(F.col("component") == cfg.dlq_component), "ts", cfg.dlq_window)
+    w = _win(metrics.filter(F.col("component") == cfg.dlq_component), "ts", cfg.dlq_seconds)
     return w.groupBy("__w").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("dlq_depth").alias("alarm"), F.col("__w.start").alias("window_start"),
         F.col("__w.end").alias("window_end"), "value")

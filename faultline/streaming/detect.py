@@ -7,8 +7,8 @@ answer, and its outputs (masked events, registry changes, alerts, pending
 patterns) overwrite N's own folders.  There is deliberately no watermark on
 novelty: an evicted key would alert again.
 
-Repeated deliveries of one event id are dropped by a streaming
-de-duplication.  By default its state is kept for ever, which is exact under
+Repeated deliveries of one accepted event id are dropped by a streaming
+de-duplication; lines that detection ignores leave no state.  By default its state is kept for ever, which is exact under
 any arrival order; with ``dedup_lateness`` the state is bounded by a watermark
 on arrival time, which is exact as long as first deliveries arrive in order.
 """
@@ -27,7 +27,7 @@ from faultline.operators.filters import accepted_events_filter
 from faultline.schemas import LOG_LINES
 from faultline.sources.tables import read_table
 from faultline.storage import run_dir
-from faultline.streaming.common import read_batches, run_until_drained, table_stream, write_batch
+from faultline.streaming.common import earlier_rows, read_batches, run_until_drained, table_stream, write_batch
 
 ALERT_COLUMNS = ("fingerprint", "alert_type", "release_id", "sanitized_pattern", "sample_message",
                  "rules_applied", "log_group", "event_id", "subject")
@@ -39,14 +39,12 @@ CHANGES_SCHEMA = ("fingerprint STRING, first_seen TIMESTAMP, last_seen TIMESTAMP
                   "release_id STRING")
 
 
-def current_registry(spark: SparkSession, start: DataFrame, out_dir: str,
-                     before: int | None = None) -> DataFrame:
+def current_registry(spark: SparkSession, start: DataFrame, out_dir: str) -> DataFrame:
     """The starting registry merged with the changes of the written micro-batches.
 
     First-seen fields come from the earliest batch holding a fingerprint.
     """
-    schema = spark.createDataFrame([], CHANGES_SCHEMA).schema
-    ch = read_batches(spark, out_dir, "changes", schema, before)
+    ch = read_batches(spark, out_dir, "changes", CHANGES_SCHEMA)
     first = F.min_by(F.struct("first_seen", "sample_message", "sanitized_message", "release_id"),
                      F.struct("batch_id", "first_seen"))
     combined = ch.groupBy("fingerprint").agg(
@@ -60,16 +58,15 @@ def current_registry(spark: SparkSession, start: DataFrame, out_dir: str,
 def start_detection(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
                     registry_loader, profiles_loader, dedup_lateness: str | None = None,
                     trigger: dict | None = None):
+    accepted = lines.filter(accepted_events_filter(F.col("message")))
     if dedup_lateness:
-        deduped = lines.withWatermark("ingested_at", dedup_lateness) \
+        deduped = accepted.withWatermark("ingested_at", dedup_lateness) \
             .dropDuplicatesWithinWatermark(["event_id"])
     else:
-        deduped = lines.dropDuplicates(["event_id"])
-    alert_schema = spark.createDataFrame([], ALERT_SCHEMA).schema
+        deduped = accepted.dropDuplicates(["event_id"])
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        ev = (df.filter(accepted_events_filter(F.col("message")))
-              .withColumn("event_time", F.coalesce("ts", "ingested_at"))
+        ev = (df.withColumn("event_time", F.coalesce("ts", "ingested_at"))
               .withColumn("group", group_key(F.col("log_group")))
               .withColumn("release", release_key(F.col("release_id"))))
         loaded = prof.load_stream_profiles(profiles_loader())
@@ -80,8 +77,7 @@ def start_detection(spark: SparkSession, lines: DataFrame, out_dir: str, checkpo
         # registry or was new there and alerted, so the alerts of earlier
         # batches (far fewer rows than their registry changes) complete the set.
         known = registry_loader().select("fingerprint").unionByName(
-            read_batches(spark, out_dir, "alerts", alert_schema, before=batch_id)
-            .select("fingerprint"))
+            earlier_rows(spark, out_dir, "alerts", "fingerprint STRING", batch_id, DataFrame.distinct))
         first = reg.first_sightings(masked, ("rules_applied",)).persist()
         new_first = reg.detect_new_patterns(first, known)
         changes = first.select(
@@ -120,5 +116,4 @@ def stream_detect_new_errors(spark: SparkSession, data_dir: str, out_dir: str |
 
     run_until_drained(start_detection(spark, src, out, os.path.join(out, "_checkpoint"),
                                       registry, profiles, dedup_lateness))
-    schema = spark.createDataFrame([], ALERT_SCHEMA).schema
-    return read_batches(spark, out, "alerts", schema).select(*ALERT_COLUMNS)
+    return read_batches(spark, out, "alerts", ALERT_SCHEMA).select(*ALERT_COLUMNS)

@@ -1,16 +1,22 @@
 """Streaming jobs equal their batch counterparts under any micro-batch split,
 and a restart or a replayed micro-batch neither loses nor repeats anything."""
 
+import datetime as dt
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from faultline.plans import alarms, ingest, profiles
 from faultline.streaming import alarms as s_alarms
 from faultline.streaming import detect as s_detect
 from faultline.streaming import ingest as s_ingest
+from faultline.streaming.common import earlier_rows, write_batch
 from faultline.streaming.detect import current_registry
 from faultline.sources.tables import read_table
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 
 def split_table(src_dir, name, dest, parts):
@@ -87,8 +93,34 @@ def test_stream_alarms_with_short_lateness_emit_closed_windows_once(spark, sf001
     got = s_alarms.stream_windowed_alarms(spark, sf001, out_dir=os.path.join(scratch_dir, "out"),
                                           source_dir=src, lateness="10 minutes").collect()
     want = alarms.windowed_alarms(spark, sf001).collect()
-    assert sorted(map(_full_key, got)) == sorted(map(_full_key, want))
-    assert len(set(map(_full_key, got))) == len(got)
+    assert want and sorted(map(_full_key, got)) == sorted(map(_full_key, want))
+
+
+def _metrics(rows, path):
+    """Made-up handler calls: (minute, component, failed, duration)."""
+    start = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    pq.write_table(pa.table({
+        "invocation_id": [str(i) for i in range(len(rows))],
+        "ts": pa.array([start + dt.timedelta(minutes=r[0]) for r in rows], pa.timestamp("us", "UTC")),
+        "component": [r[1] for r in rows], "failed": pa.array([r[2] for r in rows], pa.int32()),
+        "duration_ms": pa.array([r[3] for r in rows], pa.float64())}), path)
+
+
+def test_alarm_stream_stops_and_goes_on_without_loss_or_repeats(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    # The watermark after the first file is minute 10: exactly the start of the slow window there.
+    _metrics([(0, "ingestor", 5, 1.0), (5, "fingerprinter", 0, 20_000.0), (10, "fingerprinter", 0, 20_000.0),
+              (20, "ingestor", 1, 1.0)], os.path.join(src, "part-0.parquet"))
+    first = s_alarms.stream_windowed_alarms(spark, "", out, src, "10 minutes", input_ends=False)
+    minute = lambda r: (r.alarm, r.window_start.minute, r.value)
+    assert sorted(map(minute, first.collect())) == [("fingerprinter_duration", 10, 20_000.0), ("ingestor_errors", 0, 5.0)]
+    _metrics([(15, "fingerprinter", 0, 30_000.0), (21, "ingestor", 4, 1.0), (40, "fingerprinter_dlq", 1, None)],
+             os.path.join(src, "part-1.parquet"))
+    want = [("dlq_depth", 40, 1.0), ("fingerprinter_duration", 10, 20_000.0), ("fingerprinter_duration", 15, 30_000.0),
+            ("ingestor_errors", 0, 5.0), ("ingestor_errors", 20, 5.0)]
+    for _ in range(2):
+        assert sorted(map(minute, s_alarms.stream_windowed_alarms(spark, "", out, src, "10 minutes").collect())) == want
 
 
 def test_stream_ingest_with_conflicting_redeliveries(spark, odd, scratch_dir):
@@ -96,7 +128,25 @@ def test_stream_ingest_with_conflicting_redeliveries(spark, odd, scratch_dir):
     split_table(odd, "log_envelopes", src, 3)
     got = sorted(s_ingest.stream_ingest_envelopes(spark, odd, out_dir=os.path.join(scratch_dir, "a")).collect())
     assert got == sorted(ingest.ingest_envelopes(spark, odd).collect())
-    split = s_ingest.stream_ingest_envelopes(spark, odd, out_dir=os.path.join(scratch_dir, "b"),
-                                             source_dir=src).collect()
-    keys = [(r.envelope_id, r.position) for r in split]
-    assert len(keys) == len(set(keys))
+    split = s_ingest.stream_ingest_envelopes(spark, odd, out_dir=os.path.join(scratch_dir, "b"), source_dir=src)
+    assert sorted(split.collect()) == got
+    back = os.path.join(scratch_dir, "back")
+    os.makedirs(back)
+    for i in range(3):
+        # Sources take the oldest file first, so this feeds the parts in reverse.
+        shutil.copy(os.path.join(src, f"part-{2 - i:03d}.parquet"), os.path.join(back, f"part-{i:03d}.parquet"))
+        os.utime(os.path.join(back, f"part-{i:03d}.parquet"), (1_000_000 + i * 100,) * 2)
+    whole = s_ingest.stream_fingerprints(spark, odd, os.path.join(scratch_dir, "c"))
+    parts = s_ingest.stream_fingerprints(spark, odd, os.path.join(scratch_dir, "d"), source_dir=back)
+    assert sorted(parts.collect()) == sorted(whole.collect())
+    errors = {(r.envelope_id, r.position) for r in got if "ERROR" in r.message}
+    assert {(r.envelope_id, r.position) for r in parts.collect()} == errors
+
+
+def test_earlier_rows_come_from_snapshots_and_missing_ones_are_an_error(spark, scratch_dir):
+    for n in range(7):
+        assert sorted(r.id for r in earlier_rows(spark, scratch_dir, "seen", "id BIGINT", n, DataFrame.distinct,
+                                                 every=3).collect()) == list(range(n))
+        write_batch(spark.range(n + 1), scratch_dir, "seen", n)
+    with pytest.raises(AnalysisException):
+        earlier_rows(spark, scratch_dir, "seen", "id BIGINT", 9, DataFrame.distinct, every=10).collect()
