@@ -10,8 +10,8 @@ needs them and kept.
 No piece joins a non-space to a following space, so a count can restart there.
 A chunk of a text is therefore a small map from the state before it to the state
 after it: an open head, the tokens between its first and last restart, and an open
-tail.  Such maps compose associatively, which lets the chunks of very long texts be
-counted apart and then joined by a scan in chunk order.
+tail.  Such maps compose associatively, so a very long text is counted chunk by chunk
+and its maps are joined in chunk order.
 """
 
 from __future__ import annotations
@@ -175,44 +175,33 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text", key: str
     """``key``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row's whole text.
 
     Counts equal those of the sentencepiece library without begin and end tokens.
-    A null text counts as empty and has no tokens.  Keys must be unique; other
-    columns play no part.
+    A null text counts as empty and has no tokens.  Every row is counted by itself,
+    so keys may repeat or be null; other columns play no part.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     parts = docs.select(F.col(key).alias("key"), F.octet_length(whole).cast("long").alias("n_bytes"),
                         whole.alias("whole"), F.length(whole).alias("chars"))
-    parts = parts.select("key", "n_bytes", F.posexplode(F.when(
+    parts = parts.select("key", "n_bytes", "chars", F.posexplode(F.when(
         F.col("chars") <= chunk_chars, F.array("whole")).otherwise(F.transform(
             F.sequence(F.lit(0), F.expr(f"(chars - 1) div {chunk_chars}").cast("int")),
             lambda i: F.substring("whole", i * chunk_chars + 1, F.lit(chunk_chars))))).alias("chunk", "part"))
+    parts = parts.select("key", "n_bytes", "part", ((F.col("chunk") + 1).cast("long") * chunk_chars >= F.col("chars")).alias("last"))
 
-    def to_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(model_file)
-        for batch in batches:
-            maps = [chunk_map(counter, part) for part in batch.column("part").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("n_bytes"), batch.column("chunk"),
-                 pa.array([m.head for m in maps], pa.string()), pa.array([m.inner for m in maps], pa.int64()),
-                 pa.array([m.tail for m in maps], pa.string())],
-                names=["key", "n_bytes", "chunk", "head", "inner", "tail"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(model_file)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A row's chunks follow each other in one task, though they may span batches.
+        counter, so_far = _counter(model_file), None
         for batch in batches:
             totals = []
-            for maps, n_bytes in zip(batch.column("maps").to_pylist(), batch.column("n_bytes").to_pylist()):
-                if not n_bytes:
-                    totals.append(0)
-                    continue
-                m = functools.reduce(functools.partial(compose, counter),
-                                     (ChunkMap(x["head"], x["inner"], x["tail"]) for x in maps))
-                totals.append(counter.count(" " + m.head) + m.inner + counter.count(m.tail or ""))
+            for part, last in zip(batch.column("part").to_pylist(), batch.column("last").to_pylist()):
+                m = chunk_map(counter, part)
+                so_far = m if so_far is None else compose(counter, so_far, m)
+                if last:
+                    head, inner, tail = so_far
+                    totals.append(counter.count(" " + head) + inner + counter.count(tail or "") if head else 0)
+                    so_far = None
+            done = batch.filter(batch.column("last"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("n_bytes"), pa.array(totals, pa.int64())],
-                names=[key, "n_bytes", "n_tokens"])
+                [done.column("key"), done.column("n_bytes"), pa.array(totals, pa.int64())], names=[key, "n_bytes", "n_tokens"])
 
     kind = docs.schema[key].dataType.simpleString()
-    maps = parts.mapInArrow(to_maps, f"key {kind}, n_bytes long, chunk int, head string, inner long, tail string")
-    ordered = maps.groupBy("key", "n_bytes").agg(
-        F.array_sort(F.collect_list(F.struct("chunk", "head", "inner", "tail"))).alias("maps"))
-    return ordered.mapInArrow(scan, f"`{key}` {kind}, n_bytes long, n_tokens long")
+    return parts.mapInArrow(counted, f"`{key}` {kind}, n_bytes long, n_tokens long")

@@ -44,6 +44,19 @@ def test_token_counts_equal_the_library(docs):
         assert {r.doc_id: r.n_tokens for r in got} == want
 
 
+def test_token_counts_of_repeated_rows_and_null_keys(spark):
+    import sentencepiece
+
+    model = tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    rows = [(1, "one two three"), (1, "one two three"), (None, "red green"), (None, "old house"), (None, None), (1, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    want = sorted((str(key), len((text or "").encode()), len(library.encode(text or ""))) for key, text in rows)
+    for chunk in (4, 65_536):
+        got = token_counts.count_tokens(table, model, chunk_chars=chunk).collect()
+        assert sorted((str(r.doc_id), r.n_bytes, r.n_tokens) for r in got) == want
+
+
 def test_byte_bpe_equals_the_library_and_decodes(docs):
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     with open(ranks, "rb") as file:
