@@ -40,12 +40,16 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, then list their captures as the archives' merged index has them."""
+    """Archive all pages, then list their captures as the archives' merged index has them.
+
+    Pages without an id keep none.
+    """
     path = warc.write_archives(read(spark, data_dir, "pages"), run_dir(spark, "archives"))
-    number = lambda name: F.replace(name, F.lit(warc.RECORD_ID), F.lit("")).cast("long")
+    number = lambda name: F.when(~F.startswith(name, F.lit(warc.RECORD_ID + warc.KEYLESS)),
+                                 F.replace(name, F.lit(warc.RECORD_ID), F.lit("")).cast("long"))
     return warc.capture_index(spark, path).select(
-        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        number("refers_to").alias("refers_to"), "url", "url_key", "captured_at")
+        number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number(F.col("refers_to")).alias("refers_to"), "url", "url_key", "captured_at")
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 RECORDS_PER_FILE = 20_000
 RECORD_ID = "urn:x-capture:"
+#: Follows RECORD_ID in the records of rows without a key.
+KEYLESS = "keyless:"
 
 CAPTURE = ("url_key string, captured_at string, record_id string, url string, record_type string, "
            "payload_bytes long, payload_digest string, refers_to string")
@@ -43,8 +45,9 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     Of rows with equal payloads of at least ``revisit_from_bytes`` bytes the one with the
     largest key is the response, and the others revisit it.  A null payload is empty, a
     null URL leaves its header out, and line breaks in a URL are percent-encoded.  Keys
-    must be unique and not null.  ``captured_at`` names a timestamp column; without one,
-    captures bear the time of writing.
+    must be unique; a row with a null key is named by a digest of its payload, URL and
+    time instead, marked ``KEYLESS``.  ``captured_at`` names a timestamp column; without
+    one, captures bear the time of writing.
     """
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     when = F.date_format(F.to_utc_timestamp(captured_at, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'") \
@@ -53,10 +56,16 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     rows = pages.select(F.col(key).alias("key"), F.regexp_replace(F.regexp_replace(url, "\r", "%0D"), "\n", "%0A").alias("url"),
                         F.coalesce(when, F.lit(now)).alias("at"), body.alias("body"),
                         F.octet_length(body).alias("bytes"), base32_sha1(body.cast("binary")).alias("digest"))
+    rows = rows.withColumn("own", F.when(F.col("key").isNull(), F.xxhash64("url", "at")))
+
+    def name(key: str, own: str) -> Column:
+        return F.coalesce(F.col(key).cast("string"), F.concat(F.lit(KEYLESS), "digest", F.lit(":"), F.hex(own)))
+
     latest = (rows.filter(F.col("bytes") >= revisit_from_bytes).groupBy("digest")
-              .agg(F.max("key").alias("latest"), F.count(F.lit(1)).alias("copies")).filter("copies > 1").drop("copies"))
-    rows = rows.join(latest, "digest", "left")
-    revisits = (F.col("latest") != F.col("key")) & (F.col("bytes") >= revisit_from_bytes)
+              .agg(F.max("key").alias("latest_key"), F.max("own").alias("latest_own"), F.count(F.lit(1)).alias("copies"))
+              .filter("copies > 1").select("digest", name("latest_key", "latest_own").alias("latest")))
+    rows = rows.withColumn("name", name("key", "own")).join(latest, "digest", "left")
+    revisits = (F.col("latest") != F.col("name")) & (F.col("bytes") >= revisit_from_bytes)
     rows = rows.withColumn("revisits", F.coalesce(revisits, F.lit(False)))
 
     def header(name: str, *value: Column | str) -> Column:
@@ -67,12 +76,12 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
                     F.when(F.col("revisits"), "").otherwise(F.col("body")))
     record = F.concat(
         F.lit("WARC/1.1\r\n"), header("WARC-Type", F.when(F.col("revisits"), "revisit").otherwise("response")),
-        header("WARC-Record-ID", f"<{RECORD_ID}", F.col("key").cast("string"), ">"), header("WARC-Date", F.col("at")),
+        header("WARC-Record-ID", f"<{RECORD_ID}", F.col("name"), ">"), header("WARC-Date", F.col("at")),
         F.coalesce(header("WARC-Target-URI", F.col("url")), F.lit("")),
         header("WARC-Payload-Digest", "sha1:", F.col("digest")),
         F.when(F.col("revisits"), F.concat(
             header("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-            header("WARC-Refers-To", f"<{RECORD_ID}", F.col("latest").cast("string"), ">"))).otherwise(""),
+            header("WARC-Refers-To", f"<{RECORD_ID}", F.col("latest"), ">"))).otherwise(""),
         header("Content-Type", "application/http;msgtype=response"),
         header("Content-Length", F.octet_length("http").cast("string")), F.lit("\r\n"), F.col("http"))
     (rows.withColumn("http", http).select(record.alias("value")).write

@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.llm import (byte_bpe, fingerprints, language_id, membership, neighbours, ngram_join, packing, secret_scan,
-                           sharding, token_counts, warc)
+from faultline.llm import (byte_bpe, fingerprints, language_id, membership, neighbours, ngram_join, packing, queries,
+                           secret_scan, sharding, token_counts, warc)
 from faultline.llm.byte_units import encoding_of_ranks, parse_ranks
 from faultline.llm.tables import tokenizer_file
 
@@ -208,3 +208,15 @@ def test_archives_round_trip(spark, scratch_dir):
     for i, _, html in pages:
         assert rows[i].payload_bytes == len((html or "").encode())
         assert rows[i].payload_digest == base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+
+
+def test_pages_without_id_are_archived(spark, scratch_dir):
+    pages = [(7, "http://a.example/", "<p>x</p>"), (None, "http://b.example/", "<p>x</p>"), (None, "http://c.example/", "<p>y</p>"),
+             (None, "http://d.example/", "<p>y</p>"), (None, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(os.path.join(scratch_dir, "pages.parquet"))
+    rows = queries.archived_pages(spark, scratch_dir).collect()
+    assert sorted((str(r.page_id), str(r.url), r.payload_bytes) for r in rows) == sorted(
+        (str(i), str(url), len(html or "")) for i, url, html in pages)
+    kinds = {r.url: (r.record_type, r.refers_to) for r in rows}
+    assert kinds["http://a.example/"] == ("response", None) and kinds["http://b.example/"] == ("revisit", 7)
+    assert sorted(kinds[f"http://{host}.example/"][0] for host in "cd") == ["response", "revisit"]
