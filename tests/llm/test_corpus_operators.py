@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from faultline.llm import (byte_bpe, fingerprints, language_id, membership, neighbours, ngram_join, packing, queries,
                            secret_scan, sharding, token_counts, warc)
 from faultline.llm.byte_units import encoding_of_ranks, parse_ranks
@@ -220,3 +221,10 @@ def test_pages_without_id_are_archived(spark, scratch_dir):
     kinds = {r.url: (r.record_type, r.refers_to) for r in rows}
     assert kinds["http://a.example/"] == ("response", None) and kinds["http://b.example/"] == ("revisit", 7)
     assert sorted(kinds[f"http://{host}.example/"][0] for host in "cd") == ["response", "revisit"]
+
+def test_one_copy_stays_without_unique_ids(spark):
+    text, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(50))
+    rows = [(1, text), (1, text), (None, text), (None, other), (None, other), (2, "a text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted([text, other, "a text of its own"])
