@@ -6,7 +6,8 @@ base 32 or base 64) is inferred, and three statistics test it for randomness: ch
 uniformity of the alphabet, the number of runs above and below its middle, and the
 correlation of neighbouring characters.  Uniformity is judged against ordinary writing of
 the same length: short strings need a wider margin than long ones.  Benjamini-Hochberg
-control over a document's candidates bounds the share of false finds.
+control over a document's candidates bounds the share of false finds.  Long words, rulers
+and bare numbers are no candidates, so ordinary text around a key doesn't hide it.
 """
 
 from __future__ import annotations
@@ -76,8 +77,13 @@ def _normal_tail(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(1.5976) * z + F.lit(0.07056) * z * z * z))
 
 
+def may_be_key(value: Column) -> Column:
+    """Does ``value`` hold a digit, a letter and 16 characters without its padding?"""
+    return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (F.length(F.rtrim(value, F.lit("="))) >= 16)
+
+
 def ordinary_chance(value: Column) -> Column:
-    """The chance that ordinary writing looks as random as ``value``; 1 if ``value`` fails a test."""
+    """The chance that ordinary writing looks as random as ``value``, which may be a key; 1 if it fails a test."""
     def test(value: Column, alphabet: str) -> Column:
         a, n = len(alphabet), F.length(value).cast("double")
         count = lambda symbol: (n - F.length(F.replace(value, symbol, F.lit("")))).cast("double")
@@ -96,16 +102,16 @@ def ordinary_chance(value: Column) -> Column:
 
     # Padding and the URL-safe digits of base 64 stand for the usual ones.
     plain = F.translate(F.rtrim(value, F.lit("=")), "-_=", "+/")
-    return (F.when(~value.rlike("[0-9]") | ~value.rlike("[A-Za-z]") | (F.length(plain) < 16), 1.0)
-            .when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), test(F.lower(value), _HEX))
+    return (F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), test(F.lower(value), _HEX))
             .when(value.rlike("^[A-Z2-7]+=*$"), test(plain, _BASE32)).otherwise(test(plain, _BASE64)))
 
 
 def random_spans(text: Column, known: Column) -> Column:
     """Spans of random-looking strings that touch no known span."""
     def judged(spans: Column) -> Column:
-        chances = F.array_sort(F.transform(spans, lambda s: F.struct(ordinary_chance(
-            F.substring(text, s["start"] + 1, s["end"] - s["start"])).alias("chance"), s.alias("span"))))
+        tested = F.filter(F.transform(spans, lambda s: F.struct(
+            F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value"), s.alias("span"))), lambda x: may_be_key(x["value"]))
+        chances = F.array_sort(F.transform(tested, lambda x: F.struct(ordinary_chance(x["value"]).alias("chance"), x["span"].alias("span"))))
         return let(chances, lambda c: let(
             # The largest k whose k-th smallest chance is at most k / n of the allowed share.
             F.coalesce(F.array_max(F.transform(c, lambda x, at: F.when(

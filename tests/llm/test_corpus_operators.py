@@ -186,6 +186,21 @@ def test_secret_spans(spark):
     assert found[1].s["all"] == [] and found[1].masked is None and found[2].masked == ""
 
 
+def found_share(spark, texts, keys):
+    """The share of the keys that are found whole in their texts."""
+    rows = spark.createDataFrame([*zip(texts, keys)], "text string, key string").repartition(8).select(
+        "text", "key", secret_scan.secret_spans(F.col("text"))["all"].alias("spans")).collect()
+    return sum(any(r.text[s["start"]:s["end"]] == r.key for s in r.spans) for r in rows) / len(rows)
+
+
+def test_long_words_do_not_hide_keys(spark):
+    # These keys are made up for the test.
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(secret_scan._BASE64, k=24)) for _ in range(300)]
+    words = " ".join(["incomprehensibilities", "-" * 30, "usr/share/dictionaries/words"] * 17)
+    assert found_share(spark, [f"{words} {key} {words}" for key in keys], keys) > 0.88
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and with from this that house water", "de": "der und mit von dieser dass haus wasser",
              "fr": "le et avec depuis cette que maison eau"}
@@ -222,6 +237,7 @@ def test_pages_without_id_are_archived(spark, scratch_dir):
     assert kinds["http://a.example/"] == ("response", None) and kinds["http://b.example/"] == ("revisit", 7)
     assert sorted(kinds[f"http://{host}.example/"][0] for host in "cd") == ["response", "revisit"]
 
+
 def test_one_copy_stays_without_unique_ids(spark):
     text, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(50))
     rows = [(1, text), (1, text), (None, text), (None, other), (None, other), (2, "a text of its own")]
