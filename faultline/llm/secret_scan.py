@@ -5,14 +5,19 @@ Beyond them, every long run of key-like characters is a candidate.  Its alphabet
 base 32 or base 64) is inferred, and three statistics test it for randomness: chi-squared
 uniformity of the alphabet, the number of runs above and below its middle, and the
 correlation of neighbouring characters.  Uniformity is judged against ordinary writing of
-the same length: short strings need a wider margin than long ones.  Benjamini-Hochberg
+the same length: short strings need a wider margin than long ones.  What is ordinary
+depends on the alphabet.  In hex it is text of the letters a to f, a number with a few stray
+letters, or a repeated block.  In base 32, where short texts are nearly uniform too, rare
+letters count as a second sign of randomness.  Benjamini-Hochberg
 control over a document's candidates bounds the share of false finds.  Long words, rulers
 and bare numbers are no candidates, so ordinary text around a key doesn't hide it.
 """
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +29,8 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = "AKIA[A-Z0-9]{16,}+"
 HEX = "[0-9a-f]{24,}+"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}+"
+#: A block that follows itself at once.
+REPEATED = r"(.{4,16})\1"
 
 FALSE_SHARE = 0.01
 #: Bound of the runs and serial-correlation statistics, in standard deviations.
@@ -31,6 +38,16 @@ MAX_DEVIATION = 3.0
 #: Sums of squares and cubes of letter frequencies in ordinary writing.
 SQUARES, CUBES = 0.066, 0.0055
 
+#: Uses of each letter, a to z, in 1,000 letters of ordinary writing.
+LETTERS = dict(zip(string.ascii_lowercase, (82, 15, 28, 43, 127, 22, 20, 61, 70, 1.5, 7.7, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28,
+                                            10, 24, 1.5, 20, 0.7)))
+#: The same sums for writing in the letters a to f alone.
+HEX_SQUARES, HEX_CUBES = (sum((LETTERS[c] / sum(LETTERS[x] for x in "abcdef")) ** power for c in "abcdef") for power in (2, 3))
+#: Share of letters in a number that has some by chance.
+STRAY_LETTERS = 0.05
+#: Letters rarer than this share count as rare as this, since languages differ in them.
+RAREST = 0.01
+
 _HEX = "0123456789abcdef"
 _BASE32 = string.ascii_uppercase + "234567"
 _BASE64 = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
@@ -82,15 +99,35 @@ def may_be_key(value: Column) -> Column:
     return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (F.length(F.rtrim(value, F.lit("="))) >= 16)
 
 
+def _number_chance(value: Column) -> Column:
+    """The chance that a number has as many stray letters as the hex string ``value``."""
+    n = F.length(value).cast("double")
+    letters = F.length(F.translate(value, string.digits, "")).cast("double")
+    return _normal_tail((letters - 0.5 - n * STRAY_LETTERS) / F.sqrt(n * STRAY_LETTERS * (1 - STRAY_LETTERS)))
+
+
+def _letters_chance(value: Column) -> Column:
+    """The chance that ordinary writing has letters as rare as the upper-case ones of ``value``."""
+    shares = {c.upper(): uses / sum(LETTERS.values()) for c, uses in LETTERS.items()}
+    rarity = {c: -math.log(max(share, RAREST)) for c, share in shares.items()}
+    mean = sum(shares[c] * rarity[c] for c in shares)
+    variance = sum(shares[c] * (rarity[c] - mean) ** 2 for c in shares)
+    symbols = F.array(*[F.struct(F.lit(c).alias("letter"), F.lit(x - mean).alias("excess")) for c, x in rarity.items()])
+    excess = F.aggregate(symbols, F.lit(0.0), lambda total, s: total + s["excess"] * (
+        F.length(value) - F.length(F.replace(value, s["letter"], F.lit("")))))
+    return _normal_tail(excess / F.sqrt(F.length(F.translate(value, string.digits, "")) * F.lit(variance)))
+
+
 def ordinary_chance(value: Column) -> Column:
     """The chance that ordinary writing looks as random as ``value``, which may be a key; 1 if it fails a test."""
-    def test(value: Column, alphabet: str) -> Column:
+    def test(value: Column, alphabet: str, squares: float = SQUARES, cubes: float = CUBES,
+             combined: Callable[[Column], Column] = lambda chance: chance) -> Column:
         a, n = len(alphabet), F.length(value).cast("double")
         count = lambda symbol: (n - F.length(F.replace(value, symbol, F.lit("")))).cast("double")
         pairs = F.aggregate(F.array(*map(F.lit, alphabet)), F.lit(0.0), lambda total, symbol: total + count(symbol) * count(symbol))
         chi = pairs * a / n - n
-        usual = a * (1 + (n - 1) * SQUARES) - n
-        spread = F.sqrt(4 * n * a * a * (CUBES - SQUARES ** 2) + 2 * (a * SQUARES) ** 2)
+        usual = a * (1 + (n - 1) * squares) - n
+        spread = F.sqrt(4 * n * a * a * (cubes - squares ** 2) + 2 * (a * squares) ** 2)
         halves = F.translate(value, alphabet, "0" * (a // 2) + "1" * (a - a // 2))
         changes = sum((n - F.length(F.replace(halves, F.lit(pair), F.lit("")))) / 2 for pair in ("01", "10"))
         runs = F.abs(changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
@@ -98,12 +135,16 @@ def ordinary_chance(value: Column) -> Column:
         serial = let(places, lambda p: F.aggregate(F.zip_with(p, F.slice(p, 2, F.size(p)), lambda x, y: F.coalesce(
             x * y, F.lit(0.0))), F.lit(0.0), lambda total, product: total + product)) / ((a * a - 1) / 12) / F.sqrt(n - 1)
         random = (runs <= MAX_DEVIATION) & (F.abs(serial) <= MAX_DEVIATION)
-        return F.when(random, _normal_tail((usual - chi) / spread)).otherwise(1.0)
+        return F.when(random, combined(_normal_tail((usual - chi) / spread))).otherwise(1.0)
 
     # Padding and the URL-safe digits of base 64 stand for the usual ones.
     plain = F.translate(F.rtrim(value, F.lit("=")), "-_=", "+/")
-    return (F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), test(F.lower(value), _HEX))
-            .when(value.rlike("^[A-Z2-7]+=*$"), test(plain, _BASE32)).otherwise(test(plain, _BASE64)))
+    return (F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), F.when(value.rlike(REPEATED), 1.0).otherwise(test(
+                F.lower(value), _HEX, HEX_SQUARES, HEX_CUBES, lambda chance: F.greatest(chance, _number_chance(value)))))
+            # Either sign is enough, so the smaller chance counts twice.
+            .when(value.rlike("^[A-Z2-7]+=*$"), test(plain, _BASE32, combined=lambda chance: F.least(
+                F.lit(1.0), 2 * F.least(chance, _letters_chance(plain)))))
+            .otherwise(test(plain, _BASE64)))
 
 
 def random_spans(text: Column, known: Column) -> Column:

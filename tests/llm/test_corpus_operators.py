@@ -193,6 +193,26 @@ def found_share(spark, texts, keys):
     return sum(any(r.text[s["start"]:s["end"]] == r.key for s in r.spans) for r in rows) / len(rows)
 
 
+@pytest.mark.parametrize(("symbols", "sizes"), [
+    ("0123456789ABCDEF", (20, 24, 32, 40, 64)), ("0123456789abcdef", (20, 23)),
+    (secret_scan._BASE32, (20, 24, 32, 40, 64)), (secret_scan._BASE64, (20, 24, 32, 40, 64))])
+def test_random_keys_are_found_in_every_encoding(spark, symbols, sizes):
+    # These keys are made up for the test.
+    rng = random.Random(8)
+    for size in sizes:
+        keys = ["".join(rng.choices(symbols, k=size)) for _ in range(400)]
+        assert found_share(spark, [f"a key {key} here" for key in keys], keys) > 0.84
+
+
+def test_numbers_repeats_and_words_are_no_keys(spark):
+    rng = random.Random(8)
+    numbers = ["".join(rng.choices("0123456789", k=22)) + "A" for _ in range(200)]
+    repeats = [("".join(rng.choices("0123456789ABCDEF", k=7)) + "1A") * 4 for _ in range(200)]
+    words = ["".join(rng.choices("THE WATER HOUSE CHAPTER REPORT ANNUAL MEETING STATION".split(), k=5)) + "2" for _ in range(200)]
+    for texts in (numbers, repeats, words):
+        assert found_share(spark, texts, texts) < 0.02
+
+
 def test_long_words_do_not_hide_keys(spark):
     # These keys are made up for the test.
     rng = random.Random(6)
