@@ -25,6 +25,9 @@ TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 60
 RIDGE = 1e-2
 UNKNOWN = "und"
+#: Share of labelled texts that may score below the least score of a known language, and how many are rated for it.
+LOST_SHARE = 0.005
+RATED_TEXTS = 5000
 
 _LETTER = re.compile(r"[^\W\d_]")
 _PIECE_CHARS = 1 << 20
@@ -140,3 +143,15 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(scored, f"{fields}, lang_pred string, score double")
+
+
+def least_score(docs: DataFrame, model: Model, text: str = "text", label: str = "lang") -> float:
+    """The score that all labelled texts but ``LOST_SHARE`` reach, from a sample of them.
+
+    Texts in other languages and noise score lower than nearly all texts in a known one.
+    """
+    labelled = docs.filter(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(text)
+    share = min(1.0, RATED_TEXTS / max(1, docs.filter(F.col(label).isNotNull()).count()))
+    found = predict(labelled.sample(share, seed=1), model, text).agg(
+        F.expr(f"percentile_disc({LOST_SHARE}) within group (order by score)")).first()[0]
+    return found or 0.0

@@ -234,6 +234,16 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred for r in language_id.predict(odd, model).collect()] == ["und"] * 3
 
 
+def test_only_known_languages_stay(spark):
+    words = {"en": "the and with from this that house water", "de": "der und mit von dieser dass haus wasser"}
+    rng = random.Random(4)
+    known = [(i, " ".join(rng.choices(words[lang].split(), k=12)), lang) for i, lang in enumerate(list(words) * 200)]
+    others = ["Это обычный русский текст о погоде и о доме у реки", "今天天气很好，我们去公园散步。", "=== 17 | x | 2024 ###", "12 !"]
+    docs = spark.createDataFrame([*known, *((1000 + i, text, None) for i, text in enumerate(others))], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert max(kept) < 1000 and len(kept) >= 0.99 * len(known)
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = [(1, "http://b.example/x", "<p>é</p>"), (2, "http://a.example/", "<p>é</p>"), (3, None, None), (4, "not a url", ""),
              (5, "http://a.example/\r\nX: y", "WARC/1.1\r\n\r\n"), (6, "http://b.example/x", "<p>é</p>")]
