@@ -17,6 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.masking import fingerprint_expr, sanitize_expr
+from faultline.operators.partitioning import spread_by
+
 # Stored text is cut to this many characters; alerts to ALERT_CHARS.
 STORED_CHARS = 1024
 ALERT_CHARS = 512
@@ -82,6 +85,46 @@ def merge_registry(old: DataFrame, changes: DataFrame) -> DataFrame:
         keep("sample_message"), keep("sanitized_message"), keep("release_id"))
 
 
+def fold_changes(changes: DataFrame) -> DataFrame:
+    """One registry row per fingerprint from the changes that successive batches saw.
+
+    ``changes`` holds registry columns and ``batch_id``.  A batch that was
+    replayed repeats its rows, which count once.  The first-seen fields come
+    together from the earliest batch, even if a later one saw an earlier event.
+    """
+    once = changes.dropDuplicates(["batch_id", "fingerprint"])
+    first = F.min_by(F.struct("first_seen", "sample_message", "sanitized_message", "release_id"), F.col("batch_id"))
+    return (once.groupBy("fingerprint")
+            .agg(first.alias("f"), F.max("last_seen").alias("last_seen"),
+                 F.sum("occurrence_count").cast("bigint").alias("occurrence_count"))
+            .select("fingerprint", "f.first_seen", "last_seen", "occurrence_count", "f.sample_message",
+                    "f.sanitized_message", "f.release_id"))
+
+
+def rebase_registry(registry: DataFrame) -> DataFrame:
+    """The registry under today's base rules, so that known errors stay known.
+
+    Every row gets the fingerprint and masked text of its sample.  A sample of
+    ``STORED_CHARS`` characters may be cut, and a missing one says nothing, so
+    those rows keep what they have.  Rows that now share a fingerprint become
+    one, with the samples and release of the first seen.
+    """
+    whole = F.coalesce(F.length("sample_message") < STORED_CHARS, F.lit(False))
+    masked = spread_by(registry.select(*REGISTRY_COLUMNS), "fingerprint").withColumn(
+        "masked", F.when(whole, sanitize_expr(F.col("sample_message"))))
+    rekeyed = masked.select(
+        F.coalesce(fingerprint_expr("masked"), F.col("fingerprint")).alias("fingerprint"),
+        F.struct("first_seen", F.col("fingerprint").alias("old")).alias("order"), "last_seen", "occurrence_count",
+        F.struct("sample_message",
+                 F.coalesce(F.substring("masked", 1, STORED_CHARS), F.col("sanitized_message")).alias("sanitized_message"),
+                 "release_id").alias("shown"))
+    return (rekeyed.groupBy("fingerprint")
+            .agg(F.min("order.first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                 F.sum("occurrence_count").cast("bigint").alias("occurrence_count"),
+                 F.min_by("shown", "order").alias("shown"))
+            .select("fingerprint", "first_seen", "last_seen", "occurrence_count", "shown.*"))
+
+
 def alert_rows(first: DataFrame) -> DataFrame:
     """Alert columns from first sightings carrying ``rules_applied``."""
     return first.select(

@@ -14,6 +14,7 @@ PATTERN_QUEUE = ("stream_id STRING, pattern_id STRING, message STRING, sanitized
                  "ts TIMESTAMP, status STRING, embedding ARRAY<FLOAT>, cluster_id STRING")
 RULE_REPLIES = ("stream_id STRING, cluster_id STRING, attempt INT, reply STRING, "
                 "replied_at TIMESTAMP")
+CLUSTER_REPLIES = RULE_REPLIES
 HANDLER_METRICS = ("invocation_id STRING, ts TIMESTAMP, component STRING, failed INT, "
                    "duration_ms DOUBLE")
 STREAM_PROFILES = (f"stream_id STRING, custom_rules ARRAY<{RULE}>, base_rules_enabled BOOLEAN, "
@@ -21,6 +22,7 @@ STREAM_PROFILES = (f"stream_id STRING, custom_rules ARRAY<{RULE}>, base_rules_en
 REGISTRY = ("fingerprint STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, "
             "occurrence_count BIGINT, sample_message STRING, sanitized_message STRING, "
             "release_id STRING")
+REGISTRY_CHANGES = f"batch_id BIGINT, {REGISTRY}"
 GOLDEN_SAMPLES = ("category STRING, message STRING, expected_fingerprint STRING, "
                   "sanitized STRING, rules_applied ARRAY<STRING>")
 ALERT_ENRICHMENT = "STRUCT<summary: STRING, severity: STRING, category: STRING>"
@@ -31,6 +33,8 @@ TABLES = {
     "log_export_rows": LOG_EXPORT_ROWS,
     "pattern_queue": PATTERN_QUEUE,
     "rule_replies": RULE_REPLIES,
+    "cluster_replies": CLUSTER_REPLIES,
+    "registry_changes": REGISTRY_CHANGES,
     "handler_metrics": HANDLER_METRICS,
     "stream_profiles": STREAM_PROFILES,
     "fingerprint_registry": REGISTRY,

@@ -1,7 +1,7 @@
 """Continuous detection of new error patterns over a stream of log lines.
 
 Novelty state is the registry: the starting registry plus the registry
-changes written by every earlier micro-batch.  Micro-batch N compares its
+changes written by every earlier micro-batch, folded into snapshots as it goes.  Micro-batch N compares its
 fingerprints only with batches before N, so replaying N gives the same
 answer, and its outputs (masked events, registry changes, alerts, pending
 patterns) overwrite N's own folders.  There is deliberately no watermark on
@@ -24,10 +24,14 @@ from faultline.operators import profiles as prof
 from faultline.operators import registry as reg
 from faultline.operators.events import group_key, release_key
 from faultline.operators.filters import accepted_events_filter
+from faultline.plans.registry import compact_registry, latest_snapshot
 from faultline.schemas import LOG_LINES
 from faultline.sources.tables import read_table
 from faultline.storage import run_dir
-from faultline.streaming.common import earlier_rows, read_batches, run_until_drained, table_stream, write_batch
+from faultline.streaming.common import SNAPSHOT_EVERY, read_batches, run_until_drained, table_stream, write_batch
+
+#: The folder of a detector's registry snapshots, beside its tables.
+SNAPSHOTS = "registry_snapshots"
 
 ALERT_COLUMNS = ("fingerprint", "alert_type", "release_id", "sanitized_pattern", "sample_message",
                  "rules_applied", "log_group", "event_id", "subject")
@@ -42,17 +46,32 @@ CHANGES_SCHEMA = ("fingerprint STRING, first_seen TIMESTAMP, last_seen TIMESTAMP
 def current_registry(spark: SparkSession, start: DataFrame, out_dir: str) -> DataFrame:
     """The starting registry merged with the changes of the written micro-batches.
 
-    First-seen fields come from the earliest batch holding a fingerprint.
+    First-seen fields come from the earliest batch holding a fingerprint.  Only
+    batches that the newest snapshot lacks are folded.
+    """
+    snapshot, done = latest_snapshot(start, os.path.join(out_dir, SNAPSHOTS))
+    changes = read_batches(spark, out_dir, "changes", CHANGES_SCHEMA)
+    return reg.merge_registry(snapshot, reg.fold_changes(changes if done is None
+                                                         else changes.filter(F.col("batch_id") > done)))
+
+
+def known_fingerprints(spark: SparkSession, start: DataFrame, out_dir: str, batch_id: int,
+                       every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Fingerprints that the starting registry or a micro-batch before ``batch_id`` saw.
+
+    Every ``every`` micro-batches the registry changes are folded into a new snapshot,
+    so a lookup reads one table and the alerts of the few batches since.  Those
+    complete the set: whatever else these batches saw was known before them.
     """
-    ch = read_batches(spark, out_dir, "changes", CHANGES_SCHEMA)
-    first = F.min_by(F.struct("first_seen", "sample_message", "sanitized_message", "release_id"),
-                     F.struct("batch_id", "first_seen"))
-    combined = ch.groupBy("fingerprint").agg(
-        first.alias("f"), F.max("last_seen").alias("last_seen"),
-        F.sum("occurrence_count").cast("bigint").alias("occurrence_count")
-    ).select("fingerprint", "f.first_seen", "last_seen", "occurrence_count", "f.sample_message",
-             "f.sanitized_message", "f.release_id")
-    return reg.merge_registry(start, combined)
+    root = os.path.join(out_dir, SNAPSHOTS)
+    if batch_id and batch_id % every == 0:
+        done = latest_snapshot(start, root)[1]
+        new = range(0 if done is None else done + 1, batch_id)
+        compact_registry(start, read_batches(spark, out_dir, "changes", CHANGES_SCHEMA, new), root)
+    snapshot, done = latest_snapshot(start, root, before=batch_id)
+    since = range(0 if done is None else done + 1, batch_id)
+    return snapshot.select("fingerprint").unionByName(
+        read_batches(spark, out_dir, "alerts", "fingerprint STRING", since).select("fingerprint"))
 
 
 def start_detection(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
@@ -73,11 +92,7 @@ def start_detection(spark: SparkSession, lines: DataFrame, out_dir: str, checkpo
         masked = prof.with_stream_masking(ev, loaded, group_col="group").persist()
         write_batch(masked.select("event_id", "event_time", "group", "release", "fingerprint",
                                   "rules_applied", "rule_version"), out_dir, "events", batch_id)
-        # Every fingerprint an earlier micro-batch saw is either in the starting
-        # registry or was new there and alerted, so the alerts of earlier
-        # batches (far fewer rows than their registry changes) complete the set.
-        known = registry_loader().select("fingerprint").unionByName(
-            earlier_rows(spark, out_dir, "alerts", "fingerprint STRING", batch_id, DataFrame.distinct))
+        known = known_fingerprints(spark, registry_loader(), out_dir, batch_id)
         first = reg.first_sightings(masked, ("rules_applied",)).persist()
         new_first = reg.detect_new_patterns(first, known)
         changes = first.select(
