@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.timeutil import MICROS_PER_HOUR, utc_floor
+from faultline.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_floor
+from faultline.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -128,3 +129,34 @@ def approx_duration_percentiles(metrics: DataFrame, accuracy: int = 10_000) -> D
         F.percentile_approx("duration_ms", [0.5, 0.99], accuracy).alias("__p"),
     ).select("component", "hour", "calls", "failures",
              F.col("__p")[0].alias("p50"), F.col("__p")[1].alias("p99"))
+
+
+def alarm_error_context(alarms: DataFrame, arrivals: DataFrame, prior: DataFrame, minutes: int = 30) -> DataFrame:
+    """Per alarm: the error patterns that arrived in the ``minutes`` before its window's end.
+
+    ``arrivals`` are accepted events with ``ingested_at``, ``fingerprint`` and
+    ``sanitized``.  A pattern is new when ``prior`` lacks it and none of its events
+    arrived before that time.  Alarm windows end on whole minutes, so events are
+    first counted by minute.  Alarms and minutes then meet in buckets as long as the
+    context, at most two for each alarm, so no task compares every alarm with every event.
+    """
+    by_minute = materialize(
+        arrivals.groupBy(utc_floor("ingested_at", MICROS_PER_MINUTE).alias("minute"), "fingerprint", "sanitized")
+        .agg(F.count(F.lit(1)).alias("n")), "errors_by_minute")
+    patterns = by_minute.groupBy("fingerprint", "sanitized").agg(F.min("minute").alias("first_minute")).join(
+        prior.select("fingerprint", F.lit(True).alias("known")), "fingerprint", "left")
+    length = F.lit(minutes * MICROS_PER_MINUTE)
+
+    def bucket(time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / length)
+
+    start = F.timestamp_micros(F.unix_micros("window_end") - length)
+    spans = (alarms.select("alarm", "window_start", "window_end", start.alias("start"))
+             .withColumn("bucket", F.explode(F.array_distinct(F.array(
+                 bucket(F.col("start")), F.floor((F.unix_micros("window_end") - 1) / length))))))
+    context = (spans.join(by_minute.withColumn("bucket", bucket(F.col("minute"))), "bucket")
+               .filter((F.col("minute") >= F.col("start")) & (F.col("minute") < F.col("window_end")))
+               .groupBy("alarm", "window_start", "window_end", "start", "fingerprint").agg(F.sum("n").alias("events")))
+    return context.join(patterns, "fingerprint").select(
+        "alarm", "window_start", "window_end", "fingerprint", "events",
+        (F.col("known").isNull() & (F.col("first_minute") >= F.col("start"))).alias("is_new"), "sanitized")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import alarms as al
+from faultline.operators.events import accepted_events, with_fingerprint
 from faultline.sources.tables import read_table
 
 
@@ -18,6 +19,13 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return al.approx_duration_percentiles(read_table(spark, data_dir, "handler_metrics"))
 
 
+def alarm_error_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every alarm, the error patterns of the half hour up to it, and which were new."""
+    events = with_fingerprint(accepted_events(read_table(spark, data_dir, "log_lines")))
+    return al.alarm_error_context(windowed_alarms(spark, data_dir), events,
+                                  read_table(spark, data_dir, "fingerprint_registry"))
+
+
 # Check SQL (DuckDB dialect, tables as views under their names), used by
 # the tests as an independent statement of the result.
 WINDOWED_ALARMS_SQL = """

@@ -11,6 +11,7 @@ from faultline.operators import learning as ln
 from faultline.operators import profiles as prof
 from faultline.operators import queue as qu
 from faultline.operators import registry as reg
+from faultline.operators import trials
 from faultline.operators import vectors as vec
 from faultline.operators.events import accepted_events
 from faultline.operators.golden import category_expr
@@ -23,10 +24,9 @@ from faultline.storage import run_dir, shared_dir, write_parquet
 HASHED_EPS = 0.3
 
 
-def _validated(spark, data_dir) -> DataFrame:
-    replies = read_table(spark, data_dir, "rule_replies")
+def _validated(spark, data_dir, replies="rule_replies") -> DataFrame:
     members = ln.cluster_members(read_table(spark, data_dir, "pattern_queue"))
-    return ln.validate_rules(ln.parse_rule_replies(replies), members)
+    return ln.validate_rules(ln.parse_rule_replies(read_table(spark, data_dir, replies)), members)
 
 
 def parse_rule_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,39 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validated(spark, data_dir).drop("replied_at")
 
 
-def merged_profiles(spark, data_dir) -> DataFrame:
-    new = ln.accepted_rules(_validated(spark, data_dir))
+def merged_profiles(spark, data_dir, replies="rule_replies") -> DataFrame:
+    new = ln.accepted_rules(_validated(spark, data_dir, replies))
     return ln.merge_stream_rules(read_table(spark, data_dir, "stream_profiles"), new)
 
 
-def merge_stream_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles with newly accepted rules appended and versions raised."""
-    return merged_profiles(spark, data_dir).drop("rules_added")
+def write_learned(spark: SparkSession, data_dir: str, replies: str, out: str) -> DataFrame:
+    """Merge the rules of recorded replies into the profiles, then mark their clusters' patterns.
+
+    Writes ``stream_profiles`` for later masking runs and only then ``pattern_queue``
+    with the patterns of every answered cluster PROCESSED, so a run that fails
+    in between leaves them to be learned from again.  Returns the profiles.
+    """
+    profiles = write_parquet(merged_profiles(spark, data_dir, replies), os.path.join(out, "stream_profiles"))
+    queue = read_table(spark, data_dir, "pattern_queue")
+    answered = read_table(spark, data_dir, replies).select("stream_id", "cluster_id").distinct()
+    done = queue.join(answered, ["stream_id", "cluster_id"]).select(*qu.KEY, F.lit("PROCESSED").alias("status"), "cluster_id")
+    write_parquet(qu.advance_pattern_status(queue, done), os.path.join(out, "pattern_queue"))
+    return profiles
+
+
+def merge_stream_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profiles with newly accepted rules appended and versions raised, written before the queue."""
+    return write_learned(spark, data_dir, "rule_replies", out_dir or run_dir(spark, "merged_rules")).drop("rules_added")
+
+
+def closed_loop_gain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per group: what one learning cycle over the recorded cluster replies gains in distinct fingerprints."""
+    merged = write_learned(spark, data_dir, "cluster_replies", out_dir or run_dir(spark, "closed_loop"))
+    gain = trials.added_rules_gain(accepted_events(read_table(spark, data_dir, "log_lines")),
+                                   prof.load_stream_profiles(read_table(spark, data_dir, "stream_profiles")),
+                                   prof.load_stream_profiles(merged))
+    added = merged.select(F.col("stream_id").alias("log_group"), "rules_added")
+    return gain.join(added, "log_group", "left").withColumn("rules_added", F.coalesce("rules_added", F.lit(0)))
 
 
 def candidate_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from faultline.functions.masking import mask_expr
 from faultline.operators import profiles as prof
 from faultline.operators import registry as reg
 from faultline.operators.events import accepted_events, distinct_events, with_fingerprint
+from faultline.operators import trials
 from faultline.sources.tables import read_table
 from faultline.storage import run_dir, write_parquet
 
@@ -93,6 +94,12 @@ def rule_change_impact(spark: SparkSession, data_dir: str,
                     (ratio_after < unhealthy_below).alias("unhealthy"))
 
 
+def custom_rule_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per custom rule: the events it touches, and its group's distinct fingerprints with and without it."""
+    return trials.custom_rule_value(accepted_events(read_table(spark, data_dir, "log_lines")),
+                                    loaded_profiles(spark, data_dir))
+
+
 def detection_outputs(events: DataFrame, prior: DataFrame) -> dict[str, DataFrame]:
     """Alerts, merged registry, pending patterns and per-event flags from masked events.
 
