@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 ENTRY = "entry BIGINT, first BIGINT, last BIGINT, folder STRING"
 
@@ -58,6 +58,18 @@ def runs(spark: SparkSession, root: str, before: int | None = None) -> list[Run]
     return kept
 
 
+def rows(spark: SparkSession, kept: list[Run], name: str, schema: str, step: Column) -> DataFrame:
+    """The rows of a table that grows by steps; ``step`` gives a row's step."""
+    table = spark.createDataFrame([], schema)
+    whole = [os.path.join(run.folder, name) for run in kept if not run.cut]
+    if whole:
+        table = spark.read.schema(schema).parquet(*whole)
+    for run in kept:
+        if run.cut:
+            table = table.unionByName(run.table(spark, name, schema).filter(step <= run.last))
+    return table
+
+
 def add(spark: SparkSession, root: str, first: int, last: int, folder: str) -> None:
     """Make a finished run part of the state."""
     entry = [(len(_entries(spark, root)), first, last, folder)]

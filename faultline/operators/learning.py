@@ -109,17 +109,39 @@ def validate_rules(candidates: DataFrame, samples: DataFrame) -> DataFrame:
                     *[c_ for c_ in ("replied_at",) if c_ in candidates.columns])
 
 
-def accepted_rules(validated: DataFrame) -> DataFrame:
+def accepted_rules(validated: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Accepted rules: the lowest accepted attempt per cluster, then the first of a
-    name per group by (replied_at, cluster_id)."""
-    acc = validated.filter(F.col("accepted")).dropDuplicates(["stream_id", "cluster_id", "attempt"])
-    w1 = Window.partitionBy("stream_id", "cluster_id").orderBy("attempt")
+    name per group by (replied_at, cluster_id).  ``by`` names columns, such as a day,
+    whose values are chosen from apart."""
+    acc = validated.filter(F.col("accepted")).dropDuplicates([*by, "stream_id", "cluster_id", "attempt"])
+    w1 = Window.partitionBy(*by, "stream_id", "cluster_id").orderBy("attempt")
     acc = acc.withColumn("__a", F.row_number().over(w1)).filter(F.col("__a") == 1)
-    w2 = Window.partitionBy("stream_id", "name").orderBy("replied_at", "cluster_id")
+    w2 = Window.partitionBy(*by, "stream_id", "name").orderBy("replied_at", "cluster_id")
     return acc.withColumn("__n", F.row_number().over(w2)).filter(F.col("__n") == 1) \
         .drop("__a", "__n")
 
 
+def profile_history(profiles: DataFrame, daily_rules: DataFrame) -> DataFrame:
+    """Each group's profile after every day that added rules to it, as daily merges would leave it.
+
+    ``daily_rules`` are accepted rules with the ``run_day`` of their merge.  A name
+    enters a profile on its first day, and ordinals follow the order of replies,
+    so all days merge at once and each keeps the rules that had come by then.
+    """
+    w = Window.partitionBy("stream_id", "name").orderBy("run_day", "replied_at", "cluster_id")
+    first = daily_rules.withColumn("__n", F.row_number().over(w)).filter("__n = 1").drop("__n")
+    merged = merge_stream_rules(profiles, first).filter("rules_added > 0")
+    known = profiles.select("stream_id", F.explode("custom_rules").alias("rule")).select("stream_id", F.col("rule.name").alias("name"))
+    came = (first.join(known, ["stream_id", "name"], "left_anti").groupBy("stream_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("name", "run_day"))).alias("came"))
+            .withColumn("days", F.array_sort(F.array_distinct(F.map_values("came")))))
+    days = merged.join(came, "stream_id").select("*", F.posexplode("days").alias("place", "run_day"))
+    return days.select(
+        "run_day", "stream_id",
+        F.filter("custom_rules", lambda r: F.coalesce(F.try_element_at("came", r["name"]) <= F.col("run_day"), F.lit(True)))
+        .alias("custom_rules"), "base_rules_enabled", (F.col("rule_version") + F.col("place")).alias("rule_version"))
+
+
 def merge_stream_rules(profiles: DataFrame, new_rules: DataFrame) -> DataFrame:
     """Append rules with names a group's profile lacks; one version step per merge that adds.
 
