@@ -9,13 +9,12 @@ and regressions fold into one weight matrix, and a batch of texts is scored by o
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAMS = (1, 2, 3, 4)
@@ -29,9 +28,8 @@ UNKNOWN = "und"
 LOST_SHARE = 0.005
 RATED_TEXTS = 5000
 
-_LETTER = re.compile(r"[^\W\d_]")
-_PIECE_CHARS = 1 << 20
-_BATCH = 128
+_PIECE_CHARS = 1 << 17
+_BATCH = 64
 
 
 def mark_grams(text: str, held: np.ndarray) -> None:
@@ -95,8 +93,12 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "
     Rows without a label or a letter are left out.
     """
     labelled = docs.filter(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    # Each label has a regression of its own, so there are few; rows with high hashes need not be compared.
+    counts = dict(labelled.groupBy(label).agg(F.count(F.lit(1))).collect())
+    least = F.element_at(F.create_map(*[F.lit(x) for name, n in counts.items() for x in (
+        name, int(2 ** 64 * min(1.0, (2 * per_language + 100) / n)) - 2 ** 63 - 1)]), F.col(label)) if counts else F.lit(0)
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = (labelled.select(key, label).withColumn("__n", F.row_number().over(order))
+    chosen = (labelled.select(key, label).filter(F.xxhash64(key) <= least).withColumn("__n", F.row_number().over(order))
               .filter(F.col("__n") <= per_language).select(key).distinct())
 
     def held_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,29 +122,29 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "
     return fit_kernel([np.array(row["slots"]) for row in sample], labels, sorted(picked))
 
 
-def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) from every row's whole text.
+def language(text: Column, model: Model) -> Column:
+    """``lang_pred`` and ``score`` (0 to 1) of every row's whole text.
 
     A null text or one without a letter is ``und`` with score 0.
     """
-    names = [*docs.columns, "lang_pred", "score"]
-    at = docs.columns.index(text)
+    def scored(texts: pa.Array) -> pa.Array:
+        languages, scores = [], []
+        for start in range(0, len(texts), _BATCH):
+            part = [x or "" for x in texts.slice(start, _BATCH).to_pylist()]
+            result = model.score(part)
+            for content, column, row in zip(part, result.argmax(1), result):
+                known = any(map(str.isalpha, content))
+                languages.append(model.languages[column] if known else UNKNOWN)
+                scores.append(float(min(1.0, max(0.0, row[column]))) if known else 0.0)
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages, scores = [], []
-            for start in range(0, len(batch), _BATCH):
-                texts = [x or "" for x in batch.column(at).slice(start, _BATCH).to_pylist()]
-                result = model.score(texts)
-                best = result.argmax(1)
-                for content, column, row in zip(texts, best, result):
-                    known = bool(_LETTER.search(content))
-                    languages.append(model.languages[column] if known else UNKNOWN)
-                    scores.append(float(min(1.0, max(0.0, row[column]))) if known else 0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names=names)
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(scored, f"{fields}, lang_pred string, score double")
+    return F.arrow_udf(scored, "lang_pred string, score double")(text)
+
+
+def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """``docs`` with the ``lang_pred`` and ``score`` of their texts, in place of columns of these names."""
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    return docs.withColumn("__language", language(F.col(text), model)).select(*kept, "__language.*")
 
 
 def least_score(docs: DataFrame, model: Model, text: str = "text", label: str = "lang") -> float:

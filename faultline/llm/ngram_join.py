@@ -33,7 +33,7 @@ PERCENT = 85
 COUNTED = 1.7
 GROUP_SETS = 256
 
-_PIECE_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 18
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BASE = 0x9E3779B97F4A7C15
 _ABSENT = np.uint64(0xD6E8FEB86659FD93)
