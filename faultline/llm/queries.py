@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import byte_bpe, language_id, neighbours, ngram_join, packing, secret_scan, sharding, token_counts, warc
+from faultline.llm import byte_bpe, collocations, language_id, neighbours, ngram_join, packing, secret_scan, sharding, token_counts, warc
 from faultline.llm.tables import read, tokenizer_file
 from faultline.storage import run_dir
 
@@ -77,3 +77,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies: 4-word shingle sets at least 85% alike, linked through others."""
     return ngram_join.similar_texts(read(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two and three words in each language."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
