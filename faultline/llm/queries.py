@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import byte_bpe, collocations, language_id, neighbours, ngram_join, packing, secret_scan, sharding, token_counts, warc
+from faultline.llm import (byte_bpe, collocations, hard_negatives, language_id, neighbours, ngram_join, packing, secret_scan,
+                           sharding, token_counts, url_filter, warc)
 from faultline.llm.tables import read, tokenizer_file
 from faultline.storage import run_dir
 
 CONTEXT_TOKENS = 4096
+URL_RULES = (url_filter.Rule("block", "net"), url_filter.Rule("allow", "example.net", "/en/"),
+             url_filter.Rule("block", "example.com", "/de/"), url_filter.Rule("allow", "org", "/fr/"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +85,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of two and three words in each language."""
     return collocations.collocations(read(spark, data_dir, "documents"))
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector's label is moved on by one of ten."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read(spark, data_dir, "embeddings").withColumn("label", label), "vec_id % 100 = 0")
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the URL rule that fits it, and whether to keep it."""
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
