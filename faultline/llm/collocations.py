@@ -41,6 +41,8 @@ _ID_BITS = 21
 _LEVELS = (2 * _ID_BITS + 6, 2 * _ID_BITS, _ID_BITS)
 _CHUNK_BYTES = 1 << 21
 _OUT_ROWS = 50_000
+#: Parts of a language's phrases that are ranked apart before their best ones meet.
+_HEATS = 256
 #: Bits for each frequent phrase in the bitmap of frequent parts, and its greatest size (128 MB).
 _FILTER_SHARE, _FILTER_BITS = 16, 1 << 30
 _MAP_BITS = 32_768
@@ -281,6 +283,10 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", le
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     free = scored.join(longer, ["lang", "phrase"], "left").filter(
         F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a")))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (free.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).join(totals, "lang")
+
+    def best(rows: DataFrame, *by: Column | str) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+
+    return (best(best(free, "lang", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS))), "lang").join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
