@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.strict_json import json_object
+
 # The marker a line must carry to count as an error, and the phrases whose
 # lines are dropped before fingerprinting (deployed defaults).
 ERROR_MARKER = "ERROR"
@@ -50,13 +52,10 @@ def drop_empty_messages(df: DataFrame, col: str = "message") -> DataFrame:
 
 
 def json_message_field(message: Column) -> Column:
-    """The string field ``message`` of a JSON-object message, else null."""
-    parsed = F.try_parse_json(message)
-    field = F.try_variant_get(parsed, "$.message", "variant")
-    is_obj = F.schema_of_variant(parsed).startswith("OBJECT")
-    is_str = F.schema_of_variant(field) == F.lit("STRING")
-    looks_json = F.ltrim(message).startswith("{")
-    return F.when(looks_json & is_obj & is_str, F.variant_get(parsed, "$.message", "string"))
+    """The string field ``message`` of a message that is one JSON object, else null."""
+    field = F.try_variant_get(F.try_parse_json(json_object(F.when(message.rlike(r"^[ \t\r\n]*\{"), message))),
+                              "$.message", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
 def select_error_logs(df: DataFrame, col: str = "message",

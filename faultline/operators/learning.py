@@ -12,8 +12,9 @@ are offline and deterministic:
   and turns the rest into ``\\S+`` gaps, in the manner of the Drain log parser
   (He et al., 2017).
 
-Recorded replies of an external proposer (``rule_replies``) are parsed and
-validated exactly like the default proposer's output.
+Replies of a proposer, recorded (``rule_replies``) or asked for in batches
+(:func:`proposed_rules`), are parsed and validated exactly like the default
+proposer's output.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import zlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,8 +34,9 @@ from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, Str
 from faultline.functions.regex import compiles, flagged_pattern, has_empty_match, matches_empty, \
     replacement_ok
 from faultline.functions.rules import WS
-from faultline.functions.strict_json import is_json_object
+from faultline.functions.strict_json import json_object
 from faultline.operators.profiles import RULE_TYPE
+from faultline.storage import materialize
 
 EMBED_CHARS = 8000
 SAMPLE_CHARS = 200
@@ -58,9 +61,8 @@ def unfence(reply: Column) -> Column:
 
 def parse_rule_replies(replies: DataFrame) -> DataFrame:
     """Candidate rule fields from each raw reply, or ``parsed`` false."""
-    replies = replies.withColumn("__text", unfence(F.col("reply")))
-    replies = replies.withColumn("__object", is_json_object(F.col("__text")))
-    body, is_obj = F.try_parse_json("__text"), F.col("__object")
+    replies = replies.withColumn("__object", json_object(unfence(F.col("reply"))))
+    body, is_obj = F.try_parse_json("__object"), F.col("__object").isNotNull()
 
     def field(path, typ):
         return F.when(is_obj, F.try_variant_get(body, path, typ))
@@ -304,6 +306,53 @@ def template_proposals(members: DataFrame) -> DataFrame:
         F.lit(0).alias("flags"), F.lit(True).alias("parsed"))
 
 
+ProposeFn = Callable[[list[list[str]]], list[str]]
+
+
+def ask_proposer(samples: DataFrame, proposer: ProposeFn, attempt: int) -> DataFrame:
+    """One reply for each cluster from a user function that takes the sample texts of many clusters.
+
+    A batch that raises is asked again cluster by cluster, and a cluster that fails
+    alone has a null reply.
+    """
+    @pandas_udf(StringType())
+    def ask(texts: pd.Series) -> pd.Series:
+        batch = [list(t) for t in texts]
+        try:
+            return pd.Series(list(proposer(batch)), dtype=object)
+        except Exception:
+            replies = []
+            for one in batch:
+                try:
+                    replies.append(list(proposer([one]))[0])
+                except Exception:
+                    replies.append(None)
+            return pd.Series(replies, dtype=object)
+
+    shown = samples.groupBy("stream_id", "cluster_id").agg(
+        F.array_sort(F.collect_list(F.struct("pattern_id", "message")))["message"].alias("texts"))
+    return shown.select("stream_id", "cluster_id", F.lit(attempt).alias("attempt"), ask("texts").alias("reply"),
+                        F.current_timestamp().alias("replied_at"))
+
+
+def proposed_rules(members: DataFrame, proposer: ProposeFn) -> DataFrame:
+    """Valid rules from a proposer: clusters without one after the first replies are asked once more.
+
+    Replies are written before they are judged, so no cluster is asked twice for one attempt.
+    """
+    samples, accepted = proposal_samples(members), []
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        replies = materialize(ask_proposer(samples, proposer, attempt), "proposer_replies")
+        accepted.append(materialize(validate_rules(parse_rule_replies(replies), members).filter("accepted"), "proposed_rules"))
+        samples = samples.join(accepted[-1].select("stream_id", "cluster_id"), ["stream_id", "cluster_id"], "left_anti")
+    return reduce(DataFrame.unionByName, accepted)
+
+
+def vector_length(embedder: EmbedFn) -> int:
+    """How many values the embedder's vectors have."""
+    return len(list(embedder(pd.Series(["ERROR"])))[0])
+
+
 def cluster_members(queue: DataFrame) -> DataFrame:
     return queue.filter(F.col("cluster_id").isNotNull()).select("stream_id", "cluster_id",
                                                                  "pattern_id", "message")

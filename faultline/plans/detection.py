@@ -21,8 +21,9 @@ from faultline.operators.events import (accepted_events, distinct_events,
                                         with_fingerprint)
 from faultline.operators.filters import (DEFAULT_EXCLUDED, drop_empty_messages,
                                          exclude_patterns, select_error_logs)
+from faultline.operators.queue import KEY, QUEUE_COLUMNS
 from faultline.sources.tables import read_table
-from faultline.storage import append_to, materialize, run_dir, write_parquet
+from faultline.storage import append_new, materialize, run_dir, write_parquet
 
 UTC = dt.timezone.utc
 
@@ -106,22 +107,22 @@ def detect_new_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_pattern_alerts(spark: SparkSession, data_dir: str,
                        alerts_table: str | None = None) -> DataFrame:
     """One alert per never-seen fingerprint, written for this run and, when
-    ``alerts_table`` names one, appended to that standing alert table."""
+    ``alerts_table`` names one, added to that standing alert table unless it has them."""
     prior = read_table(spark, data_dir, "fingerprint_registry")
     alerts = reg.new_pattern_alerts(_accepted_fp(spark, data_dir, trace=True), prior)
     written = write_parquet(alerts, run_dir(spark, "alerts"))
-    append_to(written, alerts_table)
+    append_new(written, alerts_table, "fingerprint")
     return written
 
 
 def capture_unknown_patterns(spark: SparkSession, data_dir: str,
                              queue_table: str | None = None) -> DataFrame:
     """Pending pattern-queue rows for new fingerprints, written for this run and,
-    when ``queue_table`` names one, appended to that standing queue table."""
+    when ``queue_table`` names one, added to that standing queue table unless it has them."""
     prior = read_table(spark, data_dir, "fingerprint_registry")
     first = reg.detect_new_patterns(reg.first_sightings(_accepted_fp(spark, data_dir)), prior)
     written = write_parquet(reg.capture_unknown_patterns(first), run_dir(spark, "pattern_queue"))
-    append_to(written, queue_table)
+    append_new(written.select(*QUEUE_COLUMNS), queue_table, *KEY)
     return written
 
 
@@ -325,8 +326,7 @@ SELECT * FROM log_lines WHERE length(message) > 0
 
 SELECT_ERROR_LOGS_SQL = """
 SELECT event_id, ts, ingested_at, log_group, log_stream, message, release_id FROM (
-  SELECT *, CASE WHEN ltrim(message) LIKE '{%' AND json_valid(message)
-                      AND json_type(message) = 'OBJECT'
+  SELECT *, CASE WHEN json_valid(message) AND json_type(message) = 'OBJECT'
                       AND json_type(message, '$.message') = 'VARCHAR'
                  THEN json_extract_string(message, '$.message') ELSE message END AS subject
   FROM log_lines WHERE message IS NOT NULL) t

@@ -92,18 +92,15 @@ def candidate_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("rules_added", F.lit(0)).cast("int").alias("rules_added")))
 
 
-def proposals(queue: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per cluster: the lowest accepted attempt among recorded replies (two at most),
-    or the offline template proposal for clusters without any reply."""
+def proposals(queue: DataFrame, replies: DataFrame, proposer: ln.ProposeFn | None = None) -> DataFrame:
+    """Per cluster: the lowest accepted attempt of ``proposer``, asked twice at most.
+
+    Without a proposer, recorded replies take its place, and clusters that have
+    none get the offline template proposal.
+    """
     members = ln.cluster_members(queue)
     samples = ln.proposal_samples(members)
-    recorded = ln.parse_rule_replies(replies.filter(F.col("attempt") <= ln.MAX_ATTEMPTS))
-    answered = recorded.select("stream_id", "cluster_id").distinct()
-    offline = (ln.template_proposals(samples)
-               .join(answered, ["stream_id", "cluster_id"], "left_anti")
-               .withColumn("replied_at", F.lit(None).cast("timestamp")))
-    cands = recorded.unionByName(offline.select(*recorded.columns))
-    ok = ln.validate_rules(cands, members).filter("accepted")
+    ok = ln.proposed_rules(members, proposer) if proposer else _recorded_rules(members, samples, replies)
     first = ok.groupBy("stream_id", "cluster_id").agg(F.min("attempt").alias("attempt"))
     chosen = ok.join(first, ["stream_id", "cluster_id", "attempt"]).dropDuplicates(
         ["stream_id", "cluster_id"])
@@ -114,10 +111,20 @@ def proposals(queue: DataFrame, replies: DataFrame) -> DataFrame:
         "replied_at", F.transform("s", lambda e: e["message"]).alias("samples"))
 
 
-def propose_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def _recorded_rules(members: DataFrame, samples: DataFrame, replies: DataFrame) -> DataFrame:
+    recorded = ln.parse_rule_replies(replies.filter(F.col("attempt") <= ln.MAX_ATTEMPTS))
+    answered = recorded.select("stream_id", "cluster_id").distinct()
+    offline = (ln.template_proposals(samples)
+               .join(answered, ["stream_id", "cluster_id"], "left_anti")
+               .withColumn("replied_at", F.lit(None).cast("timestamp")))
+    cands = recorded.unionByName(offline.select(*recorded.columns))
+    return ln.validate_rules(cands, members).filter("accepted")
+
+
+def propose_rules(spark: SparkSession, data_dir: str, proposer: ln.ProposeFn | None = None) -> DataFrame:
     """One validated rule per cluster from its ten 200-character samples, if any attempt passes."""
     return proposals(read_table(spark, data_dir, "pattern_queue"),
-                     read_table(spark, data_dir, "rule_replies")).drop("replied_at")
+                     read_table(spark, data_dir, "rule_replies"), proposer).drop("replied_at")
 
 
 def embed_patterns(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame:
@@ -153,15 +160,16 @@ def enrich_patterns(spark: SparkSession, data_dir: str, hook=None) -> DataFrame:
 
 def learning_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    embedder=None, eps: float | None = None, min_samples: int = 2,
-                   dim: int = qu.DIM) -> dict:
+                   proposer: ln.ProposeFn | None = None) -> dict:
     """One learning run for all groups at once; returns its written outputs.
 
     Steps: embed what is pending (and re-embed unusable vectors), cluster the
     embedded rows per group, propose and validate one rule per cluster, write
     the merged profiles, and only then write the queue with clustered rows
-    (noise included) marked PROCESSED.  ``dim`` is the length of the embedder's
-    vectors; stored vectors of another length are embedded again.
+    (noise included) marked PROCESSED.  Stored vectors of another length than
+    the embedder's are embedded again.
     """
+    dim = ln.vector_length(embedder) if embedder else qu.DIM
     shared_dir(spark)
     out = out_dir or run_dir(spark, "learning")
     eps = eps if eps is not None else (HASHED_EPS if embedder is None else 0.15)
@@ -182,7 +190,7 @@ def learning_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     clustered = (q2.join(labels.select(*qu.KEY, F.col("cluster_id").alias("new_cluster")),
                          list(qu.KEY), "left")
                  .withColumn("cluster_id", F.coalesce("new_cluster", "cluster_id")))
-    props = proposals(clustered, read_table(spark, data_dir, "rule_replies"))
+    props = proposals(clustered, read_table(spark, data_dir, "rule_replies"), proposer)
     new_rules = ln.accepted_rules(props.withColumn("accepted", F.lit(True)))
     profiles = write_parquet(ln.merge_stream_rules(read_table(spark, data_dir, "stream_profiles"),
                                                    new_rules), os.path.join(out, "stream_profiles"))

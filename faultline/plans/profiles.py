@@ -12,8 +12,9 @@ from faultline.operators import profiles as prof
 from faultline.operators import registry as reg
 from faultline.operators.events import accepted_events, distinct_events, with_fingerprint
 from faultline.operators import trials
+from faultline.operators.queue import KEY, QUEUE_COLUMNS
 from faultline.sources.tables import read_table
-from faultline.storage import run_dir, write_parquet
+from faultline.storage import append_new, run_dir, write_parquet
 
 
 def loaded_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +126,14 @@ def detection_outputs(events: DataFrame, prior: DataFrame) -> dict[str, DataFram
             "event_status": status}
 
 
-def detect_new_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def detect_new_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      queue_table: str | None = None) -> DataFrame:
     """Batch detection: mask per group, update the registry, alert once per new fingerprint.
 
     Writes, under ``out_dir`` (a new folder under the shared folder by
     default): the masked events, the merged registry, the pending patterns to
-    learn from, per-event status and the alerts.  Returns the alerts.
+    learn from, per-event status and the alerts.  ``queue_table`` names a standing
+    pattern queue to which the patterns are added unless it has them.  Returns the alerts.
     """
     out = out_dir or run_dir(spark, "detect_new_errors")
     ev = accepted_events(read_table(spark, data_dir, "log_lines"))
@@ -139,5 +142,7 @@ def detect_new_errors(spark: SparkSession, data_dir: str, out_dir: str | None =
     prior = read_table(spark, data_dir, "fingerprint_registry")
     outs = detection_outputs(masked, prior)
     for name in ("registry", "pattern_queue", "event_status"):
-        write_parquet(outs[name], os.path.join(out, name))
+        written = write_parquet(outs[name], os.path.join(out, name))
+        if name == "pattern_queue":
+            append_new(written.select(*QUEUE_COLUMNS), queue_table, *KEY)
     return write_parquet(outs["alerts"], os.path.join(out, "alerts"))

@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,7 +48,14 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return write_parquet(df, run_dir(df.sparkSession, job))
 
 
-def append_to(df: DataFrame, table_path: str | None) -> None:
-    """Append the (already written) rows of one run to a standing table, if named."""
-    if table_path:
-        df.write.mode("append").parquet(table_path)
+def append_new(df: DataFrame, table_path: str | None, *key: str) -> None:
+    """Append rows to a standing table, if named, but for those whose key it holds; a rerun adds none."""
+    if not table_path:
+        return
+    try:
+        held = df.sparkSession.read.parquet(table_path).select(*key)
+        df = df.join(held, list(key), "left_anti").select(df.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    df.write.mode("append").parquet(table_path)

@@ -41,3 +41,14 @@ def test_normalize_is_idempotent_on_the_table(spark, odd):
     lines = read_table(spark, odd, "log_lines").select(normalize_whitespace_expr("message").alias("m"))
     twice = lines.select(normalize_whitespace_expr("m").alias("m2"), "m")
     assert twice.filter(~F.col("m").eqNullSafe(F.col("m2"))).count() == 0
+
+
+def test_message_field_counts_only_in_whole_json_objects(spark):
+    # Made-up lines; the marker stands inside the field, outside it, or in one of two repeated keys.
+    lines = {'{"message": "fine"} ERROR after it': True, '\r\n {"message": "fine", "level": "ERROR"}': False,
+             '\n{"message": "ERROR x"}\t': True, '{"message": "fine", "message": "ERROR"}': True,
+             '{"message": "ERROR", "message": "fine"}': False, '{"message": 5, "level": "ERROR"}': True,
+             '{"message": null, "level": "ERROR"}': True, '{"message": "fine"} {"level": "ERROR"}': True, '["ERROR"]': True,
+             '{"message": "\\u0045RROR"}': True, '{"message": "ERROR", "note": "friendly_reason:"}': True, "{ERROR": True}
+    df = spark.createDataFrame(list(enumerate(lines)), "event_id INT, message STRING")
+    assert sorted(r.event_id for r in select_error_logs(df).collect()) == [i for i, kept in enumerate(lines.values()) if kept]

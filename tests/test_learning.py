@@ -93,3 +93,55 @@ def test_embedder_failures_stay_pending(spark):
     assert out.embedding is None and out.error == "RuntimeError"
     ok = ln.embed_pending(df).first()
     assert len(ok.embedding) == 64
+
+
+def test_replies_with_repeated_keys_keep_the_last(spark):
+    # A reply made up for the test.
+    reply = '{"name": "A", "name": "JOB", "pattern": "job-[a-z0-9]{4}", "replacement": "<JOB>", "flags": 2, "flags": 0}'
+    rows = spark.createDataFrame([("s", "c1", 1, reply, T0)], RULE_REPLIES)
+    got = ln.validate_rules(ln.parse_rule_replies(rows), _members(spark)).first()
+    assert (got.name, got.flags, got.accepted) == ("JOB", 0, True)
+
+
+def test_proposer_is_asked_again_only_where_its_first_reply_failed(spark, scratch_dir):
+    good = '{"name": "JOB", "pattern": "job-[a-z0-9]{4}", "replacement": "<JOB>", "flags": 0}'
+
+    def proposer(clusters):
+        """A made-up proposer: it can't read batches, and fails on a cluster's first call if that mentions a disk."""
+        import os
+        if len(clusters) > 1:
+            raise ValueError("one cluster at a time")
+        name = "".join(c for c in clusters[0][0] if c.isalpha())
+        calls = len([f for f in os.listdir(scratch_dir) if f.startswith(name + "-")])
+        open(os.path.join(scratch_dir, f"{name}-{calls}"), "w").close()
+        if "never" in clusters[0][0] or ("disk" in clusters[0][0] and calls == 0):
+            return ["no idea"]
+        return [good]
+
+    members = spark.createDataFrame(
+        [("s", c, f"p{i}", f"ERROR job-ab1{i} {text}") for c, text in (("c1", "net"), ("c2", "disk"), ("c3", "never")) for i in range(2)],
+        "stream_id STRING, cluster_id STRING, pattern_id STRING, message STRING").coalesce(1)
+    rules = ln.proposed_rules(members, proposer).collect()
+    assert sorted((r.cluster_id, r.attempt, r.name) for r in rules) == [("c1", 1, "JOB"), ("c2", 2, "JOB")]
+    import os
+    calls = os.listdir(scratch_dir)
+    assert sorted(sum(part in name for name in calls) for part in ("net", "disk", "never")) == [1, 2, 2]
+
+
+def test_learning_cycle_takes_vector_length_and_rules_from_its_models(spark, odd):
+    from faultline.operators.queue import norm_status
+    from faultline.plans.learning import learning_cycle
+
+    def embedder(texts):
+        """Made-up vectors of 3 values: texts with the same first word are alike."""
+        return [[1.0, float(len(t.split()[0]) if t.split() else 0), 1.0] for t in texts]
+
+    def proposer(clusters):
+        return ['{"name": "LEARNED", "pattern": "ERROR", "replacement": "<E>", "flags": 0}'] * len(clusters)
+
+    out = learning_cycle(spark, odd, embedder=embedder, proposer=proposer)
+    summary = out["summary"].collect()
+    assert sum(r.embedded for r in summary) > 0 and sum(r.processed for r in summary) >= sum(r.embedded for r in summary)
+    assert sum(r.rules_generated for r in summary) > 0
+    assert {len(r.embedding) for r in out["pattern_queue"].filter(norm_status(F.col("status")) == "PROCESSED")
+            .join(out["labels"].select("stream_id", "pattern_id"), ["stream_id", "pattern_id"], "left_semi").collect()} == {3}

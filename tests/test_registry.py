@@ -169,12 +169,15 @@ def test_long_messages_hash_whole_text_but_store_prefixes(spark):
     assert {r.release_id for r in got} == {"1.0", "unknown"}
 
 
-def test_alerts_and_pending_rows_append_to_standing_tables(spark, sf001, scratch_dir):
+def test_standing_tables_hold_each_alert_and_pattern_once(spark, odd, scratch_dir):
     import os
     alerts_table = os.path.join(scratch_dir, "alerts")
     queue_table = os.path.join(scratch_dir, "queue")
-    first = detection.new_pattern_alerts(spark, sf001, alerts_table=alerts_table).count()
-    detection.new_pattern_alerts(spark, sf001, alerts_table=alerts_table)
-    assert spark.read.parquet(alerts_table).count() == 2 * first
-    rows = detection.capture_unknown_patterns(spark, sf001, queue_table=queue_table).count()
-    assert spark.read.parquet(queue_table).count() == rows == first
+    read_table(spark, odd, "pattern_queue").write.parquet(queue_table)
+    before = spark.read.parquet(queue_table).count()
+    for _ in range(2):
+        alerts = detection.new_pattern_alerts(spark, odd, alerts_table=alerts_table).count()
+        patterns = detection.capture_unknown_patterns(spark, odd, queue_table=queue_table).count()
+    assert spark.read.parquet(alerts_table).count() == alerts
+    assert spark.read.parquet(queue_table).count() == before + patterns
+    assert spark.read.parquet(queue_table).columns == read_table(spark, odd, "pattern_queue").columns
