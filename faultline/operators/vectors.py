@@ -1,8 +1,8 @@
 """Pattern vectors: cosine pairs, similarity search and density clustering.
 
-Pairwise work is exact and quadratic, so it is cut into bounded tasks: rows are
-hashed into blocks of at most ``block_rows`` and each task scores one block
-pair.  A stream holding a third of all vectors is thus spread over many tasks
+Pairwise work is exact and quadratic, so it is cut into bounded groups: rows are
+hashed into blocks of about ``block_rows``, and each pair of blocks is scored by
+matrix products.  A stream holding a third of all vectors is thus spread over many tasks
 instead of landing in one.  Approximate search uses random-hyperplane
 locality-sensitive hashing (Charikar, 2002) to propose candidates, then scores
 them exactly.
@@ -18,6 +18,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -29,6 +31,9 @@ from faultline.storage import materialize
 
 NORM_FLOOR = 1e-10
 BLOCK_ROWS = 2048
+#: Rows of a block that one matrix product scores, and what rounding can change in a score.
+SCORED_ROWS = 512
+ROUNDING = 1e-9
 
 
 def dot_expr(a: Column, b: Column) -> Column:
@@ -51,12 +56,11 @@ def distance_expr(cos: Column) -> Column:
     return F.least(F.greatest(F.lit(1.0) - cos, F.lit(0.0)), F.lit(2.0))
 
 
-def _blocked(points: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``__nb`` (blocks in the row's stream) and ``__blk`` (the row's block)."""
-    sizes = points.groupBy("stream_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("__nb"))
-    p = points.join(sizes, "stream_id")
-    return p.withColumn("__blk", F.pmod(F.xxhash64("pattern_id"), F.col("__nb")).cast("int"))
+def _matrix(rows: pa.Table, column: str = "embedding") -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one length as matrix rows, nulls as NaN, and their floored norms."""
+    lists = rows.column(column).combine_chunks()
+    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+    return values, np.maximum(np.linalg.norm(values, axis=1), NORM_FLOOR)
 
 
 # Random-hyperplane hashing: ``tables`` independent keys of ``bits`` sign bits
@@ -90,22 +94,42 @@ def lsh_keys_udf(planes: np.ndarray, tables: int, bits: int):
 def cosine_pairs(points: DataFrame, eps: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Unordered pairs in the same stream with cosine distance <= eps.
 
-    ``points`` holds stream_id, pattern_id and embedding.  Each row of one side
-    is sent to every block of its stream; the other side stays in its own
-    block; the equi-join on (stream, block) gives one task per block pair.
+    ``points`` holds stream_id, pattern_id and embedding.  A stream's rows are
+    hashed into blocks, and each pair of blocks, taken once, is one group that a
+    matrix product scores, so no task holds more than two blocks however large
+    the stream.  Vectors of different lengths make no pair.
     """
-    p = points.withColumn("norm", norm_expr(F.col("embedding")))
-    p = _blocked(p, block_rows)
-    a = p.select("stream_id", F.explode(F.sequence(F.lit(0), F.col("__nb") - 1)).alias("__blk"),
-                 F.col("pattern_id").alias("pattern_id_a"), F.col("embedding").alias("ea"),
-                 F.col("norm").alias("na"))
-    b = p.select("stream_id", "__blk", F.col("pattern_id").alias("pattern_id_b"),
-                 F.col("embedding").alias("eb"), F.col("norm").alias("nb"))
-    j = a.join(b, ["stream_id", "__blk"]).filter(F.col("pattern_id_a") < F.col("pattern_id_b"))
-    cos = cosine_expr(F.col("ea"), F.col("eb"), F.col("na"), F.col("nb"))
-    return (j.select("stream_id", "pattern_id_a", "pattern_id_b", cos.alias("similarity"))
-            .withColumn("distance", distance_expr(F.col("similarity")))
-            .filter(F.col("distance") <= eps))
+    points = points.withColumn("length", F.size("embedding"))
+    sizes = points.groupBy("stream_id", "length").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (points.join(sizes, ["stream_id", "length"])
+             .withColumn("own", F.pmod(F.xxhash64("pattern_id"), F.col("blocks")).cast("int")).withColumn("other", other)
+             .select("stream_id", "length", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     "own", "pattern_id", "embedding"))
+
+    def scored(rows: pa.Table) -> pa.Table:
+        low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
+        a, b = (rows.filter(pc.equal(rows.column("own"), block)) for block in (low, high))
+        (x, nx), (y, ny) = _matrix(a), _matrix(b)
+        ids, others = a.column("pattern_id").combine_chunks(), b.column("pattern_id").combine_chunks()
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for start in range(0, len(a), SCORED_ROWS):
+            cosine = x[start:start + SCORED_ROWS] @ y.T / np.outer(nx[start:start + SCORED_ROWS], ny)
+            i, j = np.nonzero(np.clip(1 - cosine, 0, 2) <= eps)
+            found.append((i + start, j, cosine[i, j]))
+        i, j, cosine = map(np.concatenate, zip(*found))
+        first, second = ids.take(pa.array(i)), others.take(pa.array(j))
+        # Inside one block every pair comes twice, and each row meets itself.
+        kept = pc.less(first, second) if low == high else pc.not_equal(first, second)
+        ordered = pc.less(first, second)
+        pairs = pa.table([rows.column("stream_id").combine_chunks().take(pa.array(np.zeros(len(i), int))),
+                          pc.if_else(ordered, first, second), pc.if_else(ordered, second, first),
+                          pa.array(cosine), pa.array(np.clip(1 - cosine, 0, 2))],
+                         names=["stream_id", "pattern_id_a", "pattern_id_b", "similarity", "distance"])
+        return pairs.filter(kept)
+
+    return dealt.groupBy("stream_id", "length", "low", "high").applyInArrow(
+        scored, "stream_id string, pattern_id_a string, pattern_id_b string, similarity double, distance double")
 
 
 def lsh_cosine_pairs(points: DataFrame, eps: float, dim: int = 64, tables: int = LSH_TABLES,
@@ -151,50 +175,92 @@ def search_similar(queries: DataFrame, stored: DataFrame, k: int = 10, min_score
                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact top-k stored vectors per query with score >= min_score, across all streams.
 
-    Stored rows are hashed into blocks of at most about ``block_rows``; each
-    query visits every block, so one task scores a slice of queries against one
-    bounded block, and the group limit keeps ``k`` rows per query and task.
+    Queries and stored rows are hashed into blocks, and every pair of blocks is
+    one group, which a matrix product narrows down to ``k`` rows per query.
+    Vectors of different lengths have no score.
     """
-    n = stored.count()
-    nb = max(1, math.ceil(n / block_rows))
-    s = stored.select("stream_id", "pattern_id", "cluster_id", F.col("embedding").alias("se"),
-                      norm_expr(F.col("embedding")).alias("sn"),
-                      F.pmod(F.xxhash64("pattern_id"), F.lit(nb)).cast("int").alias("__blk"))
-    q = _query_side(queries).withColumn("__blk", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
-    j = q.join(s, "__blk")
-    score = cosine_expr(F.col("qe"), F.col("se"), F.col("qn"), F.col("sn"))
-    scored = (j.select("query_stream_id", "query_id", "stream_id", "pattern_id", "cluster_id",
-                       score.alias("score"))
-              .filter(F.col("score") >= min_score))
+    parts = [max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, stored)]
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        names = ("query_block", "stored_block")
+        return (rows.withColumn("length", F.size("embedding"))
+                .withColumn(names[side], F.pmod(F.xxhash64("stream_id", "pattern_id"), F.lit(parts[side])).cast("int"))
+                .withColumn(names[1 - side], F.explode(F.sequence(F.lit(0), F.lit(parts[1 - side] - 1))))
+                .groupBy("length", *names))
+
+    def best(asked: pa.Table, held: pa.Table) -> pa.Table:
+        picked = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        if len(asked) and len(held):
+            (q, nq), (s, ns) = _matrix(asked), _matrix(held)
+            ids = np.array(held.column("pattern_id").to_pylist(), dtype=object)
+            for start in range(0, len(q), SCORED_ROWS):
+                rough = q[start:start + SCORED_ROWS] @ s.T / np.outer(nq[start:start + SCORED_ROWS], ns)
+                for row, scores in enumerate(rough, start):
+                    near = np.flatnonzero(scores >= min_score - ROUNDING)
+                    if len(near) > k:
+                        near = near[scores[near] >= np.partition(scores[near], -k)[-k] - ROUNDING]
+                    # Summed row by row, equal vectors get equal scores, which the order of ties needs.
+                    exact = (s[near] * q[row]).sum(axis=1) / (nq[row] * ns[near])
+                    near, exact = near[exact >= min_score], exact[exact >= min_score]
+                    order = sorted(range(len(near)), key=lambda n: (-exact[n], ids[near[n]]))[:k]
+                    picked.append((np.full(len(order), row), near[order], exact[order]))
+        i, j, score = (np.concatenate(x) for x in zip(*picked))
+        left, right = asked.select(["query_stream_id", "query_id"]).take(pa.array(i)), held.take(pa.array(j))
+        return pa.table([*left.columns, right.column("stream_id"), right.column("pattern_id"), pa.array(score), right.column("cluster_id")],
+                        names=["query_stream_id", "query_id", "stream_id", "pattern_id", "score", "cluster_id"])
+
+    # New columns, as both sides may come from one table.
+    asked = dealt(queries.select(*[F.col(c).alias(c) for c in ("stream_id", "pattern_id", "embedding")],
+                                 F.col("stream_id").alias("query_stream_id"), F.col("pattern_id").alias("query_id")), 0)
+    held = dealt(stored.select("stream_id", "pattern_id", "embedding", "cluster_id"), 1)
+    scored = asked.cogroup(held).applyInArrow(
+        best, "query_stream_id string, query_id string, stream_id string, pattern_id string, score double, cluster_id string")
     return _top_k(scored, k).select("query_stream_id", "query_id", "stream_id", "pattern_id",
                                     "score", "rank", "cluster_id")
 
 
+def search_keys(n: int, min_score: float, recall: float = 0.97) -> tuple[int, int]:
+    """Hash tables and bits for a search among ``n`` vectors.
+
+    Bits grow with the rows, so most buckets hold one vector or none.  A pair at
+    ``min_score`` agrees in a bit with chance 1 - angle / pi and meets in a table
+    if at most one bit differs; there are enough tables that ``recall`` of such pairs meet.
+    """
+    bits = max(8, math.ceil(math.log2(max(n, 2))) + 2)
+    agree = 1 - math.acos(min(max(min_score, 0.0), 0.999)) / math.pi
+    meets = agree ** bits + bits * agree ** (bits - 1) * (1 - agree)
+    return max(12, math.ceil(math.log(1 - recall) / math.log(1 - meets))), bits
+
+
 def approx_similar(queries: DataFrame, stored: DataFrame, k: int = 10, min_score: float = 0.85,
-                   dim: int = 64, tables: int = LSH_TABLES, bits: int = LSH_BITS,
-                   seed: int = 7) -> DataFrame:
-    """Top-k search over LSH candidates; every returned score is exact.
+                   dim: int = 64, seed: int = 7) -> DataFrame:
+    """Top-k search over hashed candidates; every returned score is exact.
 
-    Vectors are hashed in Arrow batches (one matrix product per batch); pairs
-    sharing a key in any table become candidates, are de-duplicated, scored
-    exactly and filtered, so recall is traded for speed but precision is not.
+    A query looks into its own bucket of every table and those that differ in one
+    bit.  Candidates are told apart by their ids alone and only then scored, and
+    their number per query hardly depends on how many vectors are stored.
     """
-    keys = lsh_keys_udf(hyperplanes(dim, tables, bits, seed), tables, bits)
-    q = (_query_side(queries)
-         .select("*", F.posexplode(keys(F.col("qe"))).alias("__t", "__key")))
-    s = (stored.select("stream_id", "pattern_id", F.col("embedding").alias("se"),
-                       norm_expr(F.col("embedding")).alias("sn"))
-         .select("*", F.posexplode(keys(F.col("se"))).alias("__t", "__key")))
-    cand = (q.join(s, ["__t", "__key"])
-            .select("query_stream_id", "query_id", "qe", "qn", "stream_id", "pattern_id", "se", "sn")
-            .dropDuplicates(["query_stream_id", "query_id", "stream_id", "pattern_id"]))
+    cand = search_candidates(queries, stored, min_score, dim, seed)
+    held = stored.select("stream_id", "pattern_id", F.col("embedding").alias("se"), norm_expr(F.col("embedding")).alias("sn"))
     score = cosine_expr(F.col("qe"), F.col("se"), F.col("qn"), F.col("sn"))
-    scored = (cand.select("query_stream_id", "query_id", "stream_id", "pattern_id",
-                          score.alias("score")).filter(F.col("score") >= min_score))
+    scored = (cand.join(held, ["stream_id", "pattern_id"]).join(_query_side(queries), ["query_stream_id", "query_id"])
+              .select("query_stream_id", "query_id", "stream_id", "pattern_id", score.alias("score")).filter(F.col("score") >= min_score))
     return _top_k(scored, k).select("query_stream_id", "query_id", "stream_id", "pattern_id",
                                     "score", "rank")
 
 
+def search_candidates(queries: DataFrame, stored: DataFrame, min_score: float = 0.85, dim: int = 64, seed: int = 7) -> DataFrame:
+    """The distinct pairs of a query and a stored vector that :func:`approx_similar` scores."""
+    tables, bits = search_keys(stored.count(), min_score)
+    keys = lsh_keys_udf(hyperplanes(dim, tables, bits, seed), tables, bits)
+    held = stored.select("stream_id", "pattern_id", F.posexplode(keys(F.col("embedding"))).alias("table", "key"))
+    asked = queries.select(F.col("stream_id").alias("query_stream_id"), F.col("pattern_id").alias("query_id"),
+                           F.posexplode(keys(F.col("embedding"))).alias("table", "bucket"))
+    near = F.array(F.col("bucket"), *[F.col("bucket").bitwiseXOR(F.lit(1 << bit)) for bit in range(bits)])
+    return (asked.withColumn("key", F.explode(near)).join(held, ["table", "key"])
+            .select("query_stream_id", "query_id", "stream_id", "pattern_id").distinct())
+
+
 def _node(stream: Column, pid: Column) -> Column:
     return F.concat_ws("\u0001", stream, pid)
 
@@ -218,7 +284,7 @@ def dbscan(points: DataFrame, eps: float = 0.15, min_samples: int = 2,
         pairs = cosine_pairs(pts, eps, block_rows)
     else:
         raise ValueError(f"unknown neighbour method: {method}")
-    pairs = pairs.select("stream_id", "pattern_id_a", "pattern_id_b")
+    pairs = materialize(pairs.select("stream_id", "pattern_id_a", "pattern_id_b"), "neighbour_pairs")
     both = pairs.select("stream_id", F.col("pattern_id_a").alias("p"), F.col("pattern_id_b").alias("q")) \
         .unionByName(pairs.select("stream_id", F.col("pattern_id_b").alias("p"),
                                   F.col("pattern_id_a").alias("q")))

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from faultline.operators import vectors as vec
@@ -128,3 +129,31 @@ def test_lsh_pairs_are_true_pairs_with_high_recall(spark):
     assert len(got) >= 0.9 * len(exact)
     labels = {r.pattern_id: r.label for r in vec.dbscan(pts, 0.15, 2, method="lsh").collect()}
     assert len(labels) == 120
+
+
+def test_hashed_search_keeps_recall_and_candidates_as_the_store_grows(spark):
+    def vectors(n, seed):
+        """Made-up unit vectors around one centre for every 20 of them."""
+        rng = np.random.default_rng(seed)
+        centres = np.random.default_rng(1).standard_normal((10_000, 64)).astype(np.float32)
+        points = centres[np.arange(n) % (n // 20)] + 0.3 * rng.standard_normal((n, 64)).astype(np.float32)
+        return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+    def table(points, kind):
+        return spark.createDataFrame(pa.table({
+            "stream_id": ["s"] * len(points), "pattern_id": [f"{kind}{i}" for i in range(len(points))],
+            "embedding": pa.array(list(points.astype(np.float32)), pa.list_(pa.float32())),
+            "cluster_id": pa.nulls(len(points), pa.string())})).repartition(8)
+
+    per_query = []
+    for n in (2_000, 100_000):
+        held = vectors(n, 2)
+        asked = held[:40] + 0.02 * np.random.default_rng(3).standard_normal((40, 64)).astype(np.float32)
+        stored, queries = table(held, "s").cache(), table(asked, "q").cache()
+        exact = {(r.query_id, r.pattern_id) for r in vec.search_similar(queries, stored).collect()}
+        cosine = asked @ held.T / np.linalg.norm(asked, axis=1, keepdims=True)
+        assert exact == {(f"q{i}", f"s{j}") for i, row in enumerate(cosine) for j in np.argsort(-row)[:10] if row[j] >= 0.85}
+        found = {(r.query_id, r.pattern_id) for r in vec.approx_similar(queries, stored).collect()}
+        assert len(exact & found) >= 0.9 * len(exact) > 300
+        per_query.append(vec.search_candidates(queries, stored).count() / 40)
+    assert per_query[1] < 3 * per_query[0]
