@@ -289,4 +289,4 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", le
         return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
 
     return (best(best(free, "lang", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS))), "lang").join(totals, "lang")
-            .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
+            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
