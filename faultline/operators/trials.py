@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.masking import NEVER_MATCHES, fingerprint_expr, with_masking, with_rule_slots
 from faultline.operators.profiles import rules_for_masking
+from faultline.operators.registry import STORED_CHARS
 from faultline.storage import materialize
 
 _RULES = "array<struct<name:string,regex:string,replacement:string>>"
@@ -80,6 +81,16 @@ def custom_rule_value(events: DataFrame, loaded: DataFrame, group_col: str = "lo
                     count("distinct_with", "with"), count("distinct_without", "distinct_without")))
 
 
+def _longer_packs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each group's shared rules ``rules``, the ones added at the end ``more``, and its base switch."""
+    old = before.select("stream_id", F.col("rules").alias("old"))
+    n_old = F.coalesce(F.size("old"), F.lit(0))
+    return materialize(after.join(old, "stream_id", "left").select(
+        "stream_id", rules_for_masking(F.slice("rules", F.lit(1), n_old)).alias("rules"),
+        rules_for_masking(F.slice("rules", n_old + 1, F.size("rules"))).alias("more"),
+        F.col("base_rules_enabled").alias("base")), "rule_packs")
+
+
 def added_rules_gain(events: DataFrame, before: DataFrame, after: DataFrame, group_col: str = "group") -> DataFrame:
     """Per group: distinct fingerprints under its profile, and with rules added at the end of it.
 
@@ -87,12 +98,7 @@ def added_rules_gain(events: DataFrame, before: DataFrame, after: DataFrame, gro
     ends of its lists.  The shared rules run once, and only groups that gained
     rules are masked a second time from there.
     """
-    old = before.select("stream_id", F.col("rules").alias("old"), F.col("base_rules_enabled").alias("old_base"))
-    n_old = F.coalesce(F.size("old"), F.lit(0))
-    packs = materialize(after.join(old, "stream_id", "left").select(
-        "stream_id", rules_for_masking(F.slice("rules", F.lit(1), n_old)).alias("rules"),
-        rules_for_masking(F.slice("rules", n_old + 1, F.size("rules"))).alias("more"),
-        F.col("base_rules_enabled").alias("base")), "rule_packs")
+    packs = _longer_packs(before, after)
     joined = events.join(packs, events[group_col] == packs["stream_id"], "left")
     steps = with_rule_slots(joined, "message", F.col("rules"), _longest(packs, "rules"), masked_col="text", hits_col=None)
     now = F.struct(F.lit(False).alias("added"), F.array().cast(_RULES).alias("rest"))
@@ -106,3 +112,35 @@ def added_rules_gain(events: DataFrame, before: DataFrame, after: DataFrame, gro
     return forms.groupBy("log_group").agg(
         F.sum(F.when(~F.col("added"), F.col("events"))).alias("events"), current.alias("distinct_before"),
         F.when(F.bool_or("added"), F.count_if("added")).otherwise(current).alias("distinct_after"))
+
+
+def successors(events: DataFrame, before: DataFrame, after: DataFrame, registry: DataFrame,
+               group_col: str = "group") -> DataFrame:
+    """Registry rows for the fingerprints that known errors only get once rules are added.
+
+    The profile tables are as in :func:`added_rules_gain`.  A row sums up the events that
+    will have its fingerprint, and ``replaced`` counts the fingerprints that they have now.
+    Fingerprints that some event has now, or that ``registry`` holds, need no row.
+    """
+    packs = _longer_packs(before, after)
+    gains, base = F.coalesce(F.size("more") > 0, F.lit(False)), F.coalesce("base", F.lit(True))
+    rows = events.join(packs, events[group_col] == packs["stream_id"], "left")
+    rows = with_rule_slots(rows, "message", F.col("rules"), _longest(packs, "rules"), masked_col="__shared", hits_col=None)
+    rows = with_masking(rows, "__shared", masked_col="__now", hits_col=None, enabled=base)
+    rows = with_rule_slots(rows, "__shared", F.col("more"), _longest(packs, "more"), masked_col="__longer", hits_col=None)
+    rows = with_masking(rows, "__longer", masked_col="__then", hits_col=None, enabled=base & gains)
+    order = F.struct("event_time", "event_id")
+    shown = F.struct(F.substring("message", 1, STORED_CHARS).alias("sample_message"),
+                     F.substring("__then", 1, STORED_CHARS).alias("sanitized_message"), F.col("release").alias("release_id"))
+    # One row for each way from a fingerprint of today to its successor.
+    moves = materialize(rows.groupBy(fingerprint_expr("__now").alias("now"),
+                                     F.when(gains, fingerprint_expr("__then")).alias("fingerprint"))
+                        .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
+                             F.count(F.lit(1)).alias("n"), F.min(order).alias("order"), F.min_by(shown, order).alias("shown")),
+                        "fingerprint_moves")
+    held = moves.select(F.col("now").alias("fingerprint")).unionByName(registry.select("fingerprint"))
+    return (moves.filter(F.col("fingerprint").isNotNull()).join(held, "fingerprint", "left_anti").groupBy("fingerprint")
+            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                 F.sum("n").alias("occurrence_count"), F.min_by("shown", "order").alias("shown"),
+                 F.count(F.lit(1)).alias("replaced"))
+            .select("fingerprint", "first_seen", "last_seen", "occurrence_count", "shown.*", "replaced"))

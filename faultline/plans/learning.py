@@ -17,7 +17,7 @@ from faultline.operators.events import accepted_events
 from faultline.operators.golden import category_expr
 from faultline.plans.detection import events_for_alerts
 from faultline.sources.tables import read_table
-from faultline.storage import run_dir, shared_dir, write_parquet
+from faultline.storage import append_new, materialize, run_dir, shared_dir, write_parquet
 
 # The offline embedder spreads a message family less tightly than a trained
 # model would, so the learning cycle clusters it with a wider radius.
@@ -74,6 +74,26 @@ def closed_loop_gain(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return gain.join(added, "log_group", "left").withColumn("rules_added", F.coalesce("rules_added", F.lit(0)))
 
 
+def rule_rollout_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Registry rows for the fingerprints that known errors get under newly learned rules.
+
+    ``out_dir`` holds one rollout: the registry with these rows, and only then the merged
+    profiles, so no masking run uses a rule before the registry knows its fingerprints.
+    A rerun adds just what an interrupted one left out.
+    """
+    out = out_dir or run_dir(spark, "rule_rollout")
+    registry = read_table(spark, data_dir, "fingerprint_registry")
+    merged = materialize(merged_profiles(spark, data_dir, "cluster_replies").drop("rules_added"), "merged_profiles")
+    rows = materialize(trials.successors(
+        accepted_events(read_table(spark, data_dir, "log_lines")),
+        prof.load_stream_profiles(read_table(spark, data_dir, "stream_profiles")), prof.load_stream_profiles(merged), registry),
+        "successors")
+    known = registry.select(*reg.REGISTRY_COLUMNS).unionByName(rows.select(*reg.REGISTRY_COLUMNS))
+    append_new(known, os.path.join(out, "fingerprint_registry"), "fingerprint")
+    append_new(merged, os.path.join(out, "stream_profiles"), "stream_id")
+    return rows
+
+
 def candidate_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group: distinct fingerprints under current profiles and with accepted rules merged."""
     current = prof.load_stream_profiles(read_table(spark, data_dir, "stream_profiles"))

@@ -76,6 +76,33 @@ def test_loop_gain_equals_masking_under_both_profiles(spark, folder, request, sc
     assert {r.status for r in queue.join(answered, "cluster_id").select("status").distinct().collect()} == {"PROCESSED"}
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_rollout_registers_what_new_rules_make_of_known_errors(spark, folder, request, scratch_dir):
+    d = request.getfixturevalue(folder)
+    got = {r.fingerprint: r for r in learning.rule_rollout_registry(spark, d, scratch_dir).collect()}
+    profiles_after = spark.read.parquet(f"{scratch_dir}/stream_profiles")
+    events = accepted_events(read_table(spark, d, "log_lines"))
+    events = prof.with_stream_masking(events, profiles.loaded_profiles(spark, d), group_col="group", trace=False, prefix="old_")
+    events = prof.with_stream_masking(events, prof.load_stream_profiles(profiles_after), group_col="group", trace=False)
+    rows = events.collect()
+    known = {r.fingerprint for r in read_table(spark, d, "fingerprint_registry").collect()} | {r.old_fingerprint for r in rows}
+    behind = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.event_time, r.event_id)):
+        if r.fingerprint not in known:
+            behind[r.fingerprint].append(r)
+    assert got.keys() == behind.keys() and (got or folder == "odd")
+    for fingerprint, group in behind.items():
+        first = group[0]
+        assert tuple(got[fingerprint]) == (
+            fingerprint, first.event_time, max(r.event_time for r in group), len(group), first.message[:1024],
+            first.sanitized[:1024], first.release, len({r.old_fingerprint for r in group}))
+    # Repeating the rollout changes neither table.
+    size = lambda: [spark.read.parquet(f"{scratch_dir}/{t}").count() for t in ("fingerprint_registry", "stream_profiles")]
+    before = size()
+    learning.rule_rollout_registry(spark, d, scratch_dir)
+    assert size() == before
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_alarm_context_equals_comparing_every_pair(spark, folder, request):
     d = request.getfixturevalue(folder)
