@@ -37,8 +37,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 40 shards, and its shard if there were one more."""
-    rows = sharding.shard_documents(read(spark, data_dir, "documents"), sharding.even_tree(40), sharding.even_tree(41))
+    """Every document's place in 40 shards of a layout for 64, and its shard if there were one more."""
+    rows = sharding.shard_documents(read(spark, data_dir, "documents"), sharding.even_tree(40), sharding.even_tree(41),
+                                    sharding.even_tree(64))
     return rows.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 

@@ -92,13 +92,32 @@ def test_packing_keeps_every_id_once(docs):
 
 def test_shards_change_only_into_the_new_one(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
-    rows = sharding.shard_documents(docs, sharding.even_tree(10), sharding.even_tree(11)).collect()
+    rows = sharding.shard_documents(docs, sharding.even_tree(10), sharding.even_tree(11),
+                                    sharding.even_tree(32)).collect()
     assert all(r.grown_shard in (r.shard, 10) for r in rows)
     for shard in range(10):
         slots = sorted(r.slot for r in rows if r.shard == shard)
         assert slots == list(range(len(slots))) and 1700 < len(slots) < 2300
 
 
+def test_shards_take_keys_by_weight_and_only_changed_ones_move_them(spark):
+    layout = [sharding.Shard(n // 8, n // 3, n, 1.0 + n % 3) for n in range(24)]
+    small = [s._replace(weight=s.weight / 2) for s in layout if s.shard % 4]
+    grown = [s._replace(weight=s.weight * 1.8) if s.shard == 5 else s for s in small]
+    keys = spark.range(40_000).select(F.when(F.col("id") > 0, F.col("id")).alias("key"))
+    placed = keys.select(*[sharding.place("key", tree, layout).alias(name) for name, tree in (
+        ("small", small), ("grown", grown), ("lone", small[:1]), ("two", small[:2]))]).collect()
+    total = sum(s.weight for s in small)
+    for s in small:
+        share = sum(r.small == s.shard for r in placed) / len(placed)
+        assert abs(share - s.weight / total) < 0.006
+    assert all(r.grown in (r.small, 5) for r in placed) and any(r.grown != r.small for r in placed)
+    # Two shards of 24 leave many keys without used room in every descent; they keep the same law.
+    assert {r.lone for r in placed} == {1} and {r.two for r in placed} == {1, 2}
+    with pytest.raises(ValueError):
+        sharding.place("key", grown, small)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(300)]
