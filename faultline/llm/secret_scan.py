@@ -11,6 +11,9 @@ letters, or a repeated block.  In base 32, where short texts are nearly uniform
 letters count as a second sign of randomness.  Benjamini-Hochberg
 control over a document's candidates bounds the share of false finds.  Long words, rulers
 and bare numbers are no candidates, so ordinary text around a key doesn't hide it.
+
+Long texts are searched in pieces, cut where no secret can reach across, so the work is in
+proportion to the length of the text.
 """
 
 from __future__ import annotations
@@ -22,13 +25,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from faultline.llm.columns import let
+from faultline.llm.columns import let, scan
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = "AKIA[A-Z0-9]{16,}+"
 HEX = "[0-9a-f]{24,}+"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}+"
+#: Pieces of a text, cut after a character that no secret holds, or at a space between words.
+PIECE_CHARS = 2048
+PIECE = (r"(?s).{%d}.*?(?:(?<=[^A-Za-z0-9+/_.=\-\"':\x20])|(?<=[A-Za-z0-9]\x20)(?=[A-Za-z0-9])|\z)|.++" % PIECE_CHARS)
 #: A block that follows itself at once.
 REPEATED = r"(.{4,16})\1"
 
@@ -147,27 +153,44 @@ def ordinary_chance(value: Column) -> Column:
             .otherwise(test(plain, _BASE64)))
 
 
-def random_spans(text: Column, known: Column) -> Column:
-    """Spans of random-looking strings that touch no known span."""
-    def judged(spans: Column) -> Column:
-        tested = F.filter(F.transform(spans, lambda s: F.struct(
-            F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value"), s.alias("span"))), lambda x: may_be_key(x["value"]))
-        chances = F.array_sort(F.transform(tested, lambda x: F.struct(ordinary_chance(x["value"]).alias("chance"), x["span"].alias("span"))))
-        return let(chances, lambda c: let(
-            # The largest k whose k-th smallest chance is at most k / n of the allowed share.
-            F.coalesce(F.array_max(F.transform(c, lambda x, at: F.when(
-                x["chance"] <= (at + 1) * FALSE_SHARE / F.size(c), at + 1))), F.lit(0)),
-            lambda kept: F.transform(F.slice(c, F.lit(1), kept), lambda x: x["span"])))
-
+def _candidates(text: Column, known: Column) -> Column:
+    """Strings of a text that may be keys and touch no known span, each with its span and chance."""
     free = F.filter(_spans(text, CANDIDATE, 3), lambda s: ~F.exists(
         known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return let(free, lambda spans: F.when(F.size(spans) > 0, judged(spans)).otherwise(spans))
+    tested = F.filter(F.transform(free, lambda s: F.struct(
+        F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value"), s.alias("span"))), lambda x: may_be_key(x["value"]))
+    return F.transform(tested, lambda x: F.struct(ordinary_chance(x["value"]).alias("chance"), x["span"].alias("span")))
+
+
+def _random(candidates: Column) -> Column:
+    """Spans of the candidates that are random, with false finds controlled over all of them."""
+    return let(F.array_sort(candidates), lambda c: let(
+        # The largest k whose k-th smallest chance is at most k / n of the allowed share.
+        F.coalesce(F.array_max(F.transform(c, lambda x, at: F.when(
+            x["chance"] <= (at + 1) * FALSE_SHARE / F.size(c), at + 1))), F.lit(0)),
+        lambda kept: F.transform(F.slice(c, F.lit(1), kept), lambda x: x["span"])))
+
+
+def _moved(span: Column, by: Column) -> Column:
+    return F.struct((span["start"] + by).alias("start"), span["rank"].alias("rank"), (span["end"] + by).alias("end"))
 
 
 def secret_spans(text: Column) -> Column:
     """Known and random-looking secrets of a text, known ones first; null counts as empty."""
-    return let(F.coalesce(text, F.lit("")), lambda t: let(known_spans(t), lambda known: F.struct(
-        known.alias("known"), F.array_sort(F.concat(known, random_spans(t, known))).alias("all"))))
+    def search(piece: Column) -> Column:
+        return let(known_spans(piece), lambda known: F.struct(
+            F.length(piece).alias("size"), known.alias("known"), _candidates(piece, known).alias("tested")))
+
+    def place(at: Column, found: Column) -> Column:
+        return F.struct((at + found["size"]).alias("state"), F.struct(
+            F.transform(found["known"], lambda s: _moved(s, at)).alias("known"),
+            F.transform(found["tested"], lambda x: F.struct(x["chance"].alias("chance"), _moved(x["span"], at).alias("span")))
+            .alias("tested")).alias("out"))
+
+    placed = let(F.transform(_matches(F.coalesce(text, F.lit("")), PIECE), search), lambda pieces: scan(
+        pieces, F.lit(0), place, f"struct<known:{_SPAN},tested:array<struct<chance:double,span:struct<start:int,rank:int,end:int>>>>"))
+    return let(placed, lambda p: let(F.flatten(F.transform(p, lambda x: x["known"])), lambda known: F.struct(
+        known.alias("known"), F.array_sort(F.concat(known, _random(F.flatten(F.transform(p, lambda x: x["tested"]))))).alias("all"))))
 
 
 def span_list(spans: Column) -> Column:
@@ -178,12 +201,17 @@ def span_list(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with ``mark`` in place of each span; overlapping spans share one mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    def cut(pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / PIECE_CHARS).cast("int")
+            held = F.slice(pieces, first + 1, F.floor(end / PIECE_CHARS).cast("int") - first + 1)
+            return F.substring(F.array_join(held, ""), start - first * PIECE_CHARS + 1, end - start)
+
+        def step(at: Column, s: Column) -> Column:
+            return F.struct(F.greatest(at, s["end"]).alias("state"), F.when(
+                s["start"] >= at, F.concat(between(at, s["start"]), F.lit(mark))).alias("out"))
 
-    def step(state: Column, s: Column) -> Column:
-        piece = F.when(s["start"] >= state["at"], F.concat(
-            F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["done"], piece).alias("done"))
+        return F.concat(F.array_join(scan(spans, F.lit(0), step, "string"), ""),
+                        between(F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text)))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, lambda state: F.concat(
-        state["done"], F.substring(text, state["at"] + 1, F.length(text)))))
+    return F.when(F.size(spans) == 0, text).otherwise(let(_matches(text, "(?s).{1,%d}" % PIECE_CHARS), cut))

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -205,6 +206,48 @@ def test_secret_spans(spark):
     assert found[1].s["all"] == [] and found[1].masked is None and found[2].masked == ""
 
 
+def known_secrets(text):
+    """Spans of the known forms by Python's own regex engine."""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(secret_scan.ASSIGN.replace("(?i:password|passwd|secret|token|api_?key)",
+             "(?:" + "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in w) for w in (
+                 "password", "passwd", "secret", "token", "api_?key")) + ")"), text) if len(m[1]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    return sorted(found + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24])
+
+
+def test_secrets_in_texts_of_any_length(spark):
+    # These credentials are made up for the test.  Long texts put every kind across every cut.
+    rng = random.Random(4)
+    parts = ["password", "Token", " ", "  ", "=", ": ", '"', "'", "\n", ".", "é", "🙂", "plain words", "AKIA" + "Q7" * 8, "short",
+             "hunter22", "0123456789abcdef" * 2, "api_key = ", "secret:", "kJ8vQ2xLp0ZrT5wYn3Bd7HsGf1Mc9RaE6uXi", "x" * 40, "/", ","]
+    texts = ["".join(rng.choices(parts, k=k)) for k in (1, 5, 50, 500, 2000, 4000) for _ in range(12)] + ["=" * 5000, "a " * 5000, "\n" * 4096]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(8).select(
+        "text", secret_scan.secret_spans(F.col("text")).alias("s")).withColumn(
+        "masked", secret_scan.redact(F.col("text"), F.col("s.all"))).collect()
+    for r in rows:
+        assert [tuple(s) for s in r.s["known"]] == known_secrets(r.text)
+        expected, at = [], 0
+        for start, _, end in map(tuple, r.s["all"]):
+            if start >= at:
+                expected += [r.text[at:start], "[secret]"]
+            at = max(at, end)
+        assert r.masked == "".join(expected) + r.text[at:]
+
+
+def test_time_of_secret_scan_follows_text_length(spark):
+    def seconds(words):
+        rows = spark.createDataFrame([(words,)], "n int").select(F.array_join(F.transform(
+            F.sequence(F.lit(1), "n"), lambda i: F.md5(i.cast("string").cast("binary"))), " ").alias("text"))
+        start = time.monotonic()
+        found = rows.select("text", secret_scan.secret_spans(F.col("text"))["all"].alias("s")).select(
+            F.size("s"), F.length(secret_scan.redact(F.col("text"), F.col("s")))).first()
+        assert tuple(found) == (words, 9 * words - 1)
+        return time.monotonic() - start
+
+    seconds(1_000)
+    assert seconds(160_000) < 60
+
+
 def found_share(spark, texts, keys):
     """The share of the keys that are found whole in their texts."""
     rows = spark.createDataFrame([*zip(texts, keys)], "text string, key string").repartition(8).select(
