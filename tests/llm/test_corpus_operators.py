@@ -125,7 +125,7 @@ def test_nearest_vectors_equal_brute_force(spark):
     rows += [(300 + i, rows[0][1]) for i in range(30)]
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [1.0] * 7 + [None])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in neighbours.nearest(table, "vec_id % 50 = 0", block_rows=40).collect()}
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in neighbours.nearest(table, "vec_id % 50 = 0", block_rows=40, recall=1.0).collect()}
     vectors = np.array([v for _, v in rows])
     for q in range(0, 330, 50):
         distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(1))
@@ -133,6 +133,21 @@ def test_nearest_vectors_equal_brute_force(spark):
         for rank, i in enumerate(np.lexsort((np.arange(330), distance))[:10], 1):
             assert got[q, rank] == (i, pytest.approx(distance[i]))
     assert neighbours.nearest(table.limit(0), "true").count() == 0
+    assert neighbours.nearest(table.filter("vec_id in (3, 900)"), "true").count() == 0
+
+
+@pytest.mark.parametrize("directions", [4, 16])
+def test_nearest_vectors_are_found_on_curves_of_many_blocks(spark, directions):
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(6000, directions)) @ rng.normal(size=(directions, 32)) + 0.01 * rng.normal(size=(6000, 32))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, "vec_id % 40 = 0", block_rows=60).toPandas()
+    pairs, hits = set(zip(found["query_id"], found["vec_id"])), 0
+    for q in range(0, 6000, 40):
+        distance = ((vectors - vectors[q]) ** 2).sum(1)
+        distance[q] = np.inf
+        hits += sum((q, int(i)) in pairs for i in np.argsort(distance)[:10])
+    assert len(pairs) == len(found) == 1500 and hits >= 0.9 * 1500
 
 
 def word_set(text, n):
