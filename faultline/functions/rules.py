@@ -46,10 +46,13 @@ FLAG_MODIFIERS = ((2, "i"), (8, "m"), (16, "s"), (64, "x"))
 
 @dataclass(frozen=True)
 class Rule:
+    """``needs`` is a literal without which the pattern can't match; a search for it is far cheaper."""
+
     name: str
     pattern: str
     replacement: str
     flags: int = 0
+    needs: str = ""
 
     @property
     def regex(self) -> str:
@@ -68,78 +71,78 @@ def with_flags(pattern: str, flags: int | None) -> str:
 BASE_RULES: tuple[Rule, ...] = (
     Rule("VPC_FLOW_RAWMSG",
          f'"rawmsg"{WS}*:{WS}*"[^"]+"',
-         '"rawmsg":"<VPC-FLOW-RECORD>"'),
+         '"rawmsg":"<VPC-FLOW-RECORD>"', needs='"rawmsg"'),
     Rule("ISO8601_TIMESTAMP",
          f"{D}{{4}}-{D}{{2}}-{D}{{2}}[T ]{D}{{2}}:{D}{{2}}:{D}{{2}}[.,]{D}{{3,6}}(?:[-+]{D}{{2}}:{D}{{2}}|Z)?",
          "<TIMESTAMP>"),
     Rule("UUID",
          "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-         "<UUID>"),
+         "<UUID>", needs="-"),
     Rule("IPv4",
          f"{B_START}(?:[0-9]{{1,3}}\\.){{3}}[0-9]{{1,3}}{B_END}",
-         KEEP + "<IPv4>"),
+         KEEP + "<IPv4>", needs="."),
     Rule("ENI_ID",
          f"{B_START}eni-[0-9a-f]{{8,17}}{B_END}",
-         KEEP + "<ENI-ID>"),
+         KEEP + "<ENI-ID>", needs="eni-"),
     Rule("EPOCH_TIMESTAMP",
          f"{B_START}1[6-9]{D}{{8,11}}{B_END}",
-         KEEP + "<EPOCH>"),
+         KEEP + "<EPOCH>", needs="1"),
     Rule("AWS_ACCOUNT_ID",
          f"{B_START}[0-9]{{12}}{B_END}",
          KEEP + "<AWS-ACCOUNT>"),
     Rule("SID",
          r"S-1-[0-9\-]{15,}",
-         "<SID>"),
+         "<SID>", needs="S-1-"),
     Rule("HEX_CODE",
          f"{B_START}0x[0-9a-fA-F]{{4,}}{B_END}",
-         KEEP + "<HEX>"),
+         KEEP + "<HEX>", needs="0x"),
     Rule("PORT_NUMBER",
          f"((?:src|dst)?port)(['\"{WS_CHARS}:=]*)({D}{{4,5}}){B_END}",
-         "$1$2<PORT>"),
+         "$1$2<PORT>", needs="port"),
     Rule("THREAD_ID",
          f"(ThreadId|threadid)(['\"{WS_CHARS}:=]+)([0-9A-F]{{4}}){B_END}",
-         "$1$2<THREAD>"),
+         "$1$2<THREAD>", needs="hread"),
     Rule("TRACE_ID",
          f"(trace_id|correlation_id)(['\"{WS_CHARS}:=]+)([0-9a-f\\-]{{30,50}})",
-         "$1$2<TRACE-ID>"),
+         "$1$2<TRACE-ID>", needs="_id"),
     Rule("WIN_PATH",
          f'[A-Z]:\\\\[^{WS_CHARS}"]+',
-         "<WIN-PATH>"),
+         "<WIN-PATH>", needs=":\\"),
     Rule("LINUX_PATH",
          f'/(?:var|opt|usr|tmp)/[^{WS_CHARS}"]+',
-         "<LINUX-PATH>"),
+         "<LINUX-PATH>", needs="/"),
     Rule("LARGE_NUMBER",
          f"{B_START}[0-9]{{5,10}}{B_END}",
          KEEP + "<NUM>"),
     Rule("JSON_QUOTED_NUMBER",
          f'(":{WS}*")({D}{{1,4}})(")',
-         "$1<NUM>$3"),
+         "$1<NUM>$3", needs='":'),
     Rule("JSON_UNQUOTED_NUMBER",
          f'(":{WS}*)({D}+)(?=[,}}{WS_CHARS}\\]])',
-         "$1<NUM>"),
+         "$1<NUM>", needs='":'),
     Rule("AADSTS_CODE",
          f"{B_START}AADSTS{D}{{4,}}{B_END}",
-         KEEP + "AADSTS<CODE>"),
+         KEEP + "AADSTS<CODE>", needs="AADSTS"),
     Rule("DNS_QUESTION_NAME",
          f'("QuestionName"{WS}*:{WS}*")[^"]+(")',
-         "$1<HOSTNAME>$2", flags=2),
+         "$1<HOSTNAME>$2", flags=2, needs='"'),
     Rule("HEX_PACKET_ID",
          f'("(?:InternalPacketIdentifier|Xid|FlagsHex|ProviderGuid|Keywords)"{WS}*:{WS}*["{{]?)'
          f'([0-9a-fA-F\\-]{{4,}})(["}}{WS_CHARS},])',
-         "$1<HEX-ID>$3", flags=2),
+         "$1<HEX-ID>$3", flags=2, needs='"'),
     Rule("DNS_INFOMSG",
          f'"infomsg"{WS}*:{WS}*"[^"]+"',
-         '"infomsg":"<DNS-MSG>"', flags=2),
+         '"infomsg":"<DNS-MSG>"', flags=2, needs='"'),
     Rule("FLOAT_VALUE",
          f"{B_START}{D}+\\.{D}{{3,}}{B_END}",
-         KEEP + "<FLOAT>"),
+         KEEP + "<FLOAT>", needs="."),
     Rule("FQDN",
          f"{B_START}(?:[a-z0-9](?:[a-z0-9\\-]{{0,61}}[a-z0-9])?\\.)+"
          f"(?:com|org|net|io|bz|ca|local|gov|edu|uk|gz|co){B_END}",
-         KEEP + "<FQDN>", flags=2),
+         KEEP + "<FQDN>", flags=2, needs="."),
     Rule("AGENT_VERSION",
          f'"(?:NXLogVersion|agentversion|NXLogConfVer)"{WS}*:{WS}*"[^"]+"',
-         '"<agent-key>":"<VERSION>"', flags=2),
+         '"<agent-key>":"<VERSION>"', flags=2, needs='"'),
 )
 
 BASE_RULE_NAMES: tuple[str, ...] = tuple(r.name for r in BASE_RULES)

@@ -2,12 +2,13 @@
 
 import hashlib
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from faultline.functions.masking import normalize_whitespace_expr, with_masking
-from faultline.functions.rules import BASE_RULE_NAMES
+from faultline.functions.rules import BASE_RULE_NAMES, BASE_RULES, Rule
 from faultline.plans import detection
 
 # Made-up lines for the test, one or more per rule and ordering quirk, with the
@@ -125,3 +126,22 @@ def test_every_line_of_a_table_is_masked(spark, folder, request):
         assert positions == sorted(set(positions))
         seen.update(r.rules_applied)
     assert len(seen) > 15
+
+
+def test_needed_literals_never_hide_a_match(spark, sf001, odd):
+    """Rules give the same text and trace when their regex runs on every line."""
+    made_up = spark.createDataFrame([(c,) for c, _ in CASES] + [(None,), ("",), ("threadid:0A2F",)], "message STRING")
+    lines = made_up
+    for folder in (sf001, odd):
+        lines = lines.unionByName(spark.read.parquet(f"{folder}/log_lines.parquet").select("message"))
+    rows = with_masking(lines, "message", masked_col="guarded", hits_col="guarded_hits")
+    rows = with_masking(rows, "message", [replace(r, needs="") for r in BASE_RULES], masked_col="plain", hits_col="plain_hits")
+    rows = with_masking(rows, "message", masked_col="untraced", hits_col=None)
+    same = F.col("guarded").eqNullSafe(F.col("plain")) & F.col("untraced").eqNullSafe(F.col("plain"))
+    assert rows.filter(~same | (F.col("guarded_hits") != F.col("plain_hits"))).count() == 0
+
+
+def test_any_number_of_rules_can_be_traced(spark):
+    rules = [Rule(f"r{i}", f"<{i}>", f"<{i + 1}>") for i in range(70)]
+    row = with_masking(spark.createDataFrame([("a <3> b",)], "message STRING"), "message", rules).first()
+    assert row.sanitized == "a <70> b" and row.rules_applied == [f"r{i}" for i in range(3, 70)]
