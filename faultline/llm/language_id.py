@@ -136,6 +136,8 @@ def language(text: Column, model: Model) -> Column:
                 known = any(map(str.isalpha, content))
                 languages.append(model.languages[column] if known else UNKNOWN)
                 scores.append(float(min(1.0, max(0.0, row[column]))) if known else 0.0)
+        # The worker lives on for later tasks; the freed buffers of earlier batches would stay with it.
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return F.arrow_udf(scored, "lang_pred string, score double")(text)

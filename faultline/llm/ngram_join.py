@@ -127,6 +127,10 @@ def hashed_sets(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
                     columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                                             pa.array(np.concatenate(kept).view(np.int64))))
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "digest", "tokens"][:len(columns)])
+                rows = columns = None
+            # The worker lives on for later tasks; its freed buffers would stay with it.
+            batch = None
+            pa.default_memory_pool().release_unused()
 
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     return docs.select(F.col(key).alias("id"), content.alias("text"), F.octet_length(content).alias("size")).mapInArrow(
