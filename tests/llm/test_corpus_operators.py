@@ -223,9 +223,8 @@ def test_secret_spans(spark):
 
 def known_secrets(text):
     """Spans of the known forms by Python's own regex engine."""
-    found = [(m.start(), 0, m.end()) for m in re.finditer(secret_scan.ASSIGN.replace("(?i:password|passwd|secret|token|api_?key)",
-             "(?:" + "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in w) for w in (
-                 "password", "passwd", "secret", "token", "api_?key")) + ")"), text) if len(m[1]) >= 6]
+    assigned = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""", re.IGNORECASE)
+    found = [(m.start(), 0, m.end()) for m in assigned.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     return sorted(found + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24])
 
@@ -234,7 +233,8 @@ def test_secrets_in_texts_of_any_length(spark):
     # These credentials are made up for the test.  Long texts put every kind across every cut.
     rng = random.Random(4)
     parts = ["password", "Token", " ", "  ", "=", ": ", '"', "'", "\n", ".", "é", "🙂", "plain words", "AKIA" + "Q7" * 8, "short",
-             "hunter22", "0123456789abcdef" * 2, "api_key = ", "secret:", "kJ8vQ2xLp0ZrT5wYn3Bd7HsGf1Mc9RaE6uXi", "x" * 40, "/", ","]
+             "hunter22", "0123456789abcdef" * 2, "api_key = ", "secret:", "kJ8vQ2xLp0ZrT5wYn3Bd7HsGf1Mc9RaE6uXi", "x" * 40, "/", ",",
+             "\u017fecret=", "PA\u017fSWORD: ", "to\u212aen", "AP\u0130_\u212aEY=", "ap\u0131key"]
     texts = ["".join(rng.choices(parts, k=k)) for k in (1, 5, 50, 500, 2000, 4000) for _ in range(12)] + ["=" * 5000, "a " * 5000, "\n" * 4096]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(8).select(
         "text", secret_scan.secret_spans(F.col("text")).alias("s")).withColumn(
