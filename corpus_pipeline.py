@@ -11,6 +11,8 @@ from faultline.llm.tables import read, tokenizer_file
 from faultline.storage import materialize, run_dir, write_parquet
 
 END_ID = 1
+#: Rows that pass between Spark and Python at once.  Each running task holds several such batches of whole texts.
+BATCH_ROWS = "1000"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -18,10 +20,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Texts without a letter go, and those that score lower than nearly all labelled ones.
     """
-    model = language_id.train(docs)
-    found, least = F.col("__language"), language_id.least_score(docs, model)
-    known = (found["lang_pred"] != language_id.UNKNOWN) & (found["score"] >= least)
-    return docs.withColumn("__language", language_id.language(F.col("text"), model)).filter(known).select(docs.columns)
+    model, found = language_id.train(docs), F.col("__language")
+    # Every text is scored once, for the least score and for the choice.
+    rated = materialize(docs.withColumn("__language", language_id.language(F.col("text"), model)), "rated_documents")
+    least = language_id.least_score(rated)
+    return rated.filter((found["lang_pred"] != language_id.UNKNOWN) & (found["score"] >= least)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,6 +66,12 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every stage to the documents of ``data_dir``; each stage's table is written and read again."""
     docs, folder = read(spark, data_dir, "documents"), run_dir(spark, "corpus_pipeline")
-    for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, data_dir), f"{folder}/{name}")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            docs = write_parquet(stage(spark, docs, data_dir), f"{folder}/{name}")
+    finally:
+        spark.conf.set(setting, before)
     return docs

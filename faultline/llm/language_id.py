@@ -9,6 +9,7 @@ and regressions fold into one weight matrix, and a batch of texts is scored by o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +25,10 @@ TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 60
 RIDGE = 1e-2
 UNKNOWN = "und"
-#: Share of labelled texts that may score below the least score of a known language, and how many are rated for it.
+#: Share of labelled texts that may score below the least score of a known language.
 LOST_SHARE = 0.005
-RATED_TEXTS = 5000
+#: Scores are first counted in this many bins, which bounds what is ranked one by one.
+SCORE_BINS = 1 << 16
 
 _PIECE_CHARS = 1 << 17
 _BATCH = 64
@@ -149,13 +151,21 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     return docs.withColumn("__language", language(F.col(text), model)).select(*kept, "__language.*")
 
 
-def least_score(docs: DataFrame, model: Model, text: str = "text", label: str = "lang") -> float:
-    """The score that all labelled texts but ``LOST_SHARE`` reach, from a sample of them.
+def least_score(rated: DataFrame, found: str = "__language", label: str = "lang") -> float:
+    """The score that all labelled texts but ``LOST_SHARE`` reach.
 
+    ``found`` is the column that :func:`language` gave; texts without a letter don't count.
     Texts in other languages and noise score lower than nearly all texts in a known one.
     """
-    labelled = docs.filter(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(text)
-    share = min(1.0, RATED_TEXTS / max(1, docs.filter(F.col(label).isNotNull()).count()))
-    found = predict(labelled.sample(share, seed=1), model, text).agg(
-        F.expr(f"percentile_disc({LOST_SHARE}) within group (order by score)")).first()[0]
-    return found or 0.0
+    scores = rated.filter(F.col(label).isNotNull() & (F.col(found)["lang_pred"] != UNKNOWN)).select(F.col(found)["score"].alias("score"))
+    bin_of = F.floor(F.col("score") * SCORE_BINS).cast("int")
+    counts = sorted(map(tuple, scores.groupBy(bin_of.alias("bin")).count().collect()))
+    left = max(1, math.ceil(LOST_SHARE * sum(n for _, n in counts)))
+    for place, n in counts:
+        if left <= n:
+            for score, same in sorted(map(tuple, scores.filter(bin_of == place).groupBy("score").count().collect())):
+                left -= same
+                if left <= 0:
+                    return score
+        left -= n
+    return 0.0

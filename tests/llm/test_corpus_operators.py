@@ -298,6 +298,15 @@ def test_long_words_do_not_hide_keys(spark):
     assert found_share(spark, [f"{words} {key} {words}" for key in keys], keys) > 0.88
 
 
+def test_least_score_ranks_every_labelled_text(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 4 > 0, "en").alias("lang"), F.struct(
+        F.when(F.col("id") % 4 == 1, language_id.UNKNOWN).otherwise("en").alias("lang_pred"),
+        (F.pmod(F.xxhash64("id"), F.lit(10_007)) / 10_007).alias("score")).alias("__language"))
+    scores = sorted(r.score for r in rows.filter("lang = 'en' and __language.lang_pred = 'en'").select("__language.score").collect())
+    assert language_id.least_score(rows) == scores[len(scores) // 200 - 1]
+    assert language_id.least_score(rows.filter("lang is null")) == 0.0
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and with from this that house water", "de": "der und mit von dieser dass haus wasser",
              "fr": "le et avec depuis cette que maison eau"}
