@@ -15,12 +15,13 @@ with pointer jumping, writing each round to the shared folder.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
@@ -31,6 +32,8 @@ from faultline.storage import materialize
 
 NORM_FLOOR = 1e-10
 BLOCK_ROWS = 2048
+#: Rows of a block where only links and counts come out, which are few.
+LINKED_ROWS = 8192
 #: Rows of a block that one matrix product scores, and what rounding can change in a score.
 SCORED_ROWS = 512
 ROUNDING = 1e-9
@@ -91,6 +94,84 @@ def lsh_keys_udf(planes: np.ndarray, tables: int, bits: int):
     return keys
 
 
+def _block_pairs(points: DataFrame, block_rows: int) -> GroupedData:
+    """Each stream's rows hashed into blocks; every pair of blocks, taken once, is one group."""
+    points = points.withColumn("length", F.size("embedding"))
+    sizes = points.groupBy("stream_id", "length").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (points.join(sizes, ["stream_id", "length"])
+             .withColumn("own", F.pmod(F.xxhash64("pattern_id"), F.col("blocks")).cast("int")).withColumn("other", other)
+             .select("stream_id", "length", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     "own", *[c for c in points.columns if c not in ("stream_id", "length")]))
+    return dealt.groupBy("stream_id", "length", "low", "high")
+
+
+def _near(rows: pa.Table, eps: float) -> tuple[pa.Table, pa.Table, Iterator[tuple[int, np.ndarray]]]:
+    """The two blocks of a group, and which rows of the second lie near each row of the first, some rows at a time."""
+    low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
+    a, b = (rows.filter(pc.equal(rows.column("own"), block)) for block in (low, high))
+
+    def parts() -> Iterator[tuple[int, np.ndarray]]:
+        (x, nx), (y, ny) = _matrix(a), _matrix(b)
+        for start in range(0, len(a), SCORED_ROWS):
+            cosine = x[start:start + SCORED_ROWS] @ y.T / np.outer(nx[start:start + SCORED_ROWS], ny)
+            near = np.clip(1 - cosine, 0, 2) <= eps
+            if low == high:
+                own = np.arange(len(near))
+                near[own, start + own] = False
+            yield start, near
+
+    return a, b, parts()
+
+
+def neighbour_counts(points: DataFrame, eps: float, block_rows: int = LINKED_ROWS) -> DataFrame:
+    """How many other vectors of its stream lie within ``eps`` of each vector: ``deg``, for those that have any."""
+    def counted(rows: pa.Table) -> pa.Table:
+        a, b, parts = _near(rows, eps)
+        left, right = np.zeros(len(a), int), np.zeros(len(b), int)
+        for start, near in parts:
+            left[start:start + len(near)] = near.sum(1)
+            right += near.sum(0)
+        sides = [(a, left)] if rows.column("low")[0] == rows.column("high")[0] else [(a, left), (b, right)]
+        return pa.concat_tables([side.select(["stream_id", "pattern_id"]).append_column("deg", pa.array(n, pa.int64())).filter(
+            pa.array(n > 0)) for side, n in sides])
+
+    return (_block_pairs(points, block_rows).applyInArrow(counted, "stream_id string, pattern_id string, deg long")
+            .groupBy("stream_id", F.col("pattern_id").alias("p")).agg(F.sum("deg").alias("deg")))
+
+
+def cluster_links(points: DataFrame, eps: float, block_rows: int = LINKED_ROWS) -> DataFrame:
+    """Pairs within ``eps`` that connect what all such pairs connect, without listing a dense cluster's pairs.
+
+    ``points`` also holds ``core``.  Among core points each pair of blocks gives a spanning
+    forest, so no more links than rows.  Pairs of a core point and another are all listed;
+    points that aren't core have few neighbours.
+    """
+    def linked(rows: pa.Table) -> pa.Table:
+        a, b, parts = _near(rows, eps)
+        core_a, core_b = (side.column("core").to_numpy() for side in (a, b))
+        tree, found = np.arange(len(b)), [(np.empty(0, int), np.empty(0, int))]
+        for start, near in parts:
+            own = core_a[start:start + len(near)]
+            i, j = np.nonzero(near & (own[:, None] != core_b))
+            found.append((i + start, j))
+            near &= core_b
+            for row in np.flatnonzero(own & near.any(1)):
+                others = np.flatnonzero(near[row])
+                trees = tree[others]
+                if (trees == trees[0]).all():
+                    first = [0]
+                else:
+                    joined, first = np.unique(trees, return_index=True)
+                    tree[np.isin(tree, joined)] = joined[0]
+                found.append((np.full(len(first), row + start), others[first]))
+        i, j = map(np.concatenate, zip(*found))
+        left = a.select(["stream_id", "pattern_id"]).take(pa.array(i))
+        return pa.table([*left.columns, b.column("pattern_id").take(pa.array(j))], names=["stream_id", "pattern_id_a", "pattern_id_b"])
+
+    return _block_pairs(points, block_rows).applyInArrow(linked, "stream_id string, pattern_id_a string, pattern_id_b string")
+
+
 def cosine_pairs(points: DataFrame, eps: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Unordered pairs in the same stream with cosine distance <= eps.
 
@@ -99,14 +180,6 @@ def cosine_pairs(points: DataFrame, eps: float, block_rows: int = BLOCK_ROWS) ->
     matrix product scores, so no task holds more than two blocks however large
     the stream.  Vectors of different lengths make no pair.
     """
-    points = points.withColumn("length", F.size("embedding"))
-    sizes = points.groupBy("stream_id", "length").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (points.join(sizes, ["stream_id", "length"])
-             .withColumn("own", F.pmod(F.xxhash64("pattern_id"), F.col("blocks")).cast("int")).withColumn("other", other)
-             .select("stream_id", "length", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "own", "pattern_id", "embedding"))
-
     def scored(rows: pa.Table) -> pa.Table:
         low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
         a, b = (rows.filter(pc.equal(rows.column("own"), block)) for block in (low, high))
@@ -128,7 +201,7 @@ def cosine_pairs(points: DataFrame, eps: float, block_rows: int = BLOCK_ROWS) ->
                          names=["stream_id", "pattern_id_a", "pattern_id_b", "similarity", "distance"])
         return pairs.filter(kept)
 
-    return dealt.groupBy("stream_id", "length", "low", "high").applyInArrow(
+    return _block_pairs(points, block_rows).applyInArrow(
         scored, "stream_id string, pattern_id_a string, pattern_id_b string, similarity double, distance double")
 
 
@@ -266,29 +339,38 @@ def _node(stream: Column, pid: Column) -> Column:
 
 
 def dbscan(points: DataFrame, eps: float = 0.15, min_samples: int = 2,
-           block_rows: int = BLOCK_ROWS, method: str = "exact") -> DataFrame:
+           block_rows: int = LINKED_ROWS, method: str = "exact") -> DataFrame:
     """DBSCAN per stream on cosine distance: label per point, -1 for noise.
 
     Neighbours lie within ``eps`` and a point counts itself.  Core points have
     at least ``min_samples`` neighbours; clusters are components of core
     points, numbered from 0 per stream by their least core id (a distributed
     rank, so a stream with very many clusters is not ranked in one task).  A border point
-    takes the lowest adjacent cluster number.  ``method="lsh"`` finds the
+    takes the lowest adjacent cluster number.  Dense clusters are linked by spanning
+    forests, so what is written grows with the points, not their pairs.  ``method="lsh"`` finds the
     neighbour pairs by hashing instead of by comparing every pair: faster on
     huge streams, but a pair near the radius can be missed.
     """
     pts = points.select("stream_id", "pattern_id", "embedding")
+    degree = None
     if method == "lsh":
         pairs = lsh_cosine_pairs(pts, eps)
+    elif method == "exact" and min_samples <= 2:
+        # One neighbour makes a core point, and a point with neighbours has a link.
+        pairs = cluster_links(pts.withColumn("core", F.lit(True)), eps, block_rows)
     elif method == "exact":
-        pairs = cosine_pairs(pts, eps, block_rows)
+        degree = materialize(neighbour_counts(pts, eps, block_rows), "neighbour_counts")
+        core = degree.filter(F.col("deg") + 1 >= min_samples).select("stream_id", F.col("p").alias("pattern_id"), F.lit(True).alias("core"))
+        pairs = cluster_links(pts.join(core, ["stream_id", "pattern_id"], "left").withColumn(
+            "core", F.coalesce("core", F.lit(False))), eps, block_rows)
     else:
         raise ValueError(f"unknown neighbour method: {method}")
     pairs = materialize(pairs.select("stream_id", "pattern_id_a", "pattern_id_b"), "neighbour_pairs")
     both = pairs.select("stream_id", F.col("pattern_id_a").alias("p"), F.col("pattern_id_b").alias("q")) \
         .unionByName(pairs.select("stream_id", F.col("pattern_id_b").alias("p"),
                                   F.col("pattern_id_a").alias("q")))
-    degree = both.groupBy("stream_id", "p").agg(F.count(F.lit(1)).alias("deg"))
+    if degree is None:
+        degree = both.groupBy("stream_id", "p").agg(F.count(F.lit(1)).alias("deg"))
     base = (pts.select("stream_id", "pattern_id").dropDuplicates()
             .join(degree.withColumnRenamed("p", "pattern_id"), ["stream_id", "pattern_id"], "left")
             .withColumn("core", (F.coalesce("deg", F.lit(0)) + 1) >= min_samples))

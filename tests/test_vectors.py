@@ -86,6 +86,16 @@ def test_dbscan_matches_brute_force_with_borders(spark):
             assert {p: got[(s, p)] for p in exp} == exp
 
 
+def test_links_of_a_dense_cluster_grow_with_its_points(spark):
+    rng = np.random.default_rng(5)
+    rows = [("s", f"p{k:04d}", [float(x) for x in [k % 2, 1 - k % 2, 0] + 0.01 * rng.standard_normal(3)]) for k in range(1200)]
+    points = _points(spark, rows).withColumn("core", F.lit(True))
+    assert vec.cosine_pairs(points.drop("core"), 0.1).count() == 600 * 599
+    assert vec.cluster_links(points, 0.1).count() < 2 * 1200
+    labels = {(int(r.pattern_id[1:]) % 2, r.label) for r in vec.dbscan(points, 0.1, 2, block_rows=500).collect()}
+    assert labels == {(0, 0), (1, 1)}
+
+
 def test_blocked_pairs_equal_unblocked(spark, sf001):
     q = read_table(spark, sf001, "pattern_queue").filter(F.size("embedding") == 64)
     pts = q.select("stream_id", "pattern_id", "embedding").dropDuplicates(["stream_id", "pattern_id"])
