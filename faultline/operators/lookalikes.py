@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.timeutil import utc_date
 from faultline.operators.components import SALTS, connected_components
+from faultline.operators.partitioning import spread_by
 from faultline.operators.registry import STORED_CHARS
 from faultline.storage import materialize
 
@@ -20,8 +21,8 @@ VARIES = "<*>"
 FAMILY_WORDS = 7
 #: Least similarity of a lookalike, in percent.
 ALIKE_PERCENT = 85
-#: Word frequencies are counted in this many slots, which bounds the table that every task gets.
-FREQUENCY_SLOTS = 65_536
+#: A word is common if more patterns than this have it.
+COMMON_USES = 200
 
 
 def _xor(hashes: Column) -> Column:
@@ -68,43 +69,70 @@ def pattern_families(patterns: DataFrame) -> DataFrame:
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
-    """Each text's distinct words as 64-bit hashes, rare ones first; texts without words are left out."""
+    """Each text's distinct words as 64-bit hashes: ``rare`` and ``common`` ones, ``n`` in all; texts without words are left out."""
     words = F.filter(F.split(F.substring("text", 1, STORED_CHARS), " "), lambda w: w != "")
-    each = texts.select("fingerprint", "since", F.explode(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))).alias("word"))
-    each = each.withColumn("slot", F.pmod("word", F.lit(FREQUENCY_SLOTS)))
-    uses = each.groupBy("slot").agg(F.count(F.lit(1)).alias("uses"))
-    return (each.join(F.broadcast(uses), "slot").groupBy("fingerprint", "since")
-            .agg(F.array_sort(F.collect_list(F.struct("uses", "word"))).alias("words"))
-            .select("fingerprint", "since", F.col("words.word").alias("words"), F.size("words").alias("n")))
-
-
-def _similarity(shared: Column, n: Column, other_n: Column) -> Column:
-    return 2 * shared / (n + other_n)
-
-
-def _one_word_apart(sets: DataFrame) -> DataFrame:
-    """For each new set: the least earlier fingerprint with the same words, and with one word exchanged."""
-    whole = sets.select("fingerprint", "since", "n", F.col("n").alias("shared"), F.struct(
-        "n", _xor(F.col("words")).alias("a"), _xor(F.transform("words", lambda h: F.xxhash64(h))).alias("b")).alias("rest"))
-    less = _without_each(sets.filter(200 * (F.col("n") - 1) >= 2 * ALIKE_PERCENT * F.col("n")).drop("n"), F.col("words"),
-                         "fingerprint", "since").withColumn("shared", F.col("n") - 1)
-    keys = whole.unionByName(less.select(whole.columns)).withColumn(
-        "day", F.coalesce(F.unix_date(utc_date("since.event_time")), F.lit(-2 ** 31)))
-    # A key's days are few rows; the patterns of one day are ordered among themselves.
-    keys = materialize(keys, "word_keys")
-    before = Window.partitionBy("rest", "shared").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = keys.groupBy("rest", "shared", "day").agg(F.min("fingerprint").alias("least")).select(
-        "rest", "shared", "day", F.min("least").over(before).alias("earlier"))
-    same_day = Window.partitionBy("rest", "shared", "day").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
-    new = keys.filter(F.col("since").isNotNull()).withColumn("today", F.min("fingerprint").over(same_day))
-    return (new.join(days, ["rest", "shared", "day"])
-            .select("fingerprint", _similarity(F.col("shared"), F.col("n"), F.col("n")).alias("similarity"),
-                    F.least("earlier", "today").alias("similar_to")).filter(F.col("similar_to").isNotNull()))
-
-
-def _best(found: DataFrame) -> DataFrame:
-    return (found.groupBy("fingerprint").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "similar_to")).alias("best"))
-            .select("fingerprint", "best.similar_to", (-F.col("best.s")).alias("similarity")))
+    texts = materialize(texts.select("fingerprint", "since", F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))).alias("words")),
+                        "pattern_words")
+    frequent = (texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
+                .filter(F.col("uses") > COMMON_USES).select("word", F.lit(True).alias("often")))
+    # Rows stay where their fingerprint put them, so the single words need no shuffle.
+    each = spread_by(texts, "fingerprint").select("fingerprint", "since", F.explode("words").alias("word"))
+    often = F.coalesce("often", F.lit(False))
+    return (each.join(F.broadcast(frequent), "word", "left").groupBy("fingerprint", "since")
+            .agg(F.array_sort(F.collect_list(F.when(~often, F.col("word")))).alias("rare"),
+                 F.array_sort(F.collect_list(F.when(often, F.col("word")))).alias("common"))
+            .withColumn("n", F.size("rare") + F.size("common")))
+
+
+def _telling(words: str) -> Column:
+    """The first of a set's sorted ``words``: sets that are alike and share any of them share one of these."""
+    fewest = F.ceil(F.col("n") * ALIKE_PERCENT / (200 - ALIKE_PERCENT) - 1e-9).cast("int")
+    spare = F.col("n") if words == "rare" else F.size(words)
+    return F.slice(words, F.lit(1), F.greatest(spare - fewest + 1, F.lit(0)))
+
+
+def _alike(shared: Column, n: Column, other_n: Column) -> Column:
+    """Similarity of two sets, or null below ``ALIKE_PERCENT``."""
+    return F.when(200 * shared >= ALIKE_PERCENT * (n + other_n), 2 * shared / (n + other_n))
+
+
+def _by_rare_words(sets: DataFrame) -> DataFrame:
+    """Earlier patterns that share a rare word with a new one."""
+    each = sets.select("fingerprint", "since", "rare", "common", "n", F.explode(_telling("rare")).alias("word"))
+    other = each.select("word", *[F.col(c).alias(f"k_{c}") for c in ("fingerprint", "since", "rare", "common", "n")])
+    shared = F.size(F.array_intersect("rare", "k_rare")) + F.size(F.array_intersect("common", "k_common"))
+    return (each.filter(F.col("since").isNotNull()).join(other, "word")
+            .filter(F.col("k_since").isNull() | (F.col("k_since") < F.col("since")))
+            .select("fingerprint", _alike(shared, F.col("n"), F.col("k_n")).alias("similarity"), F.col("k_fingerprint").alias("similar_to"))
+            .filter(F.col("similarity").isNotNull()))
+
+
+def _new_lows(rows: DataFrame, value: str, *by: str) -> DataFrame:
+    """The rows whose ``value`` is less than all earlier ones of their group."""
+    before = Window.partitionBy(*by).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("low", F.min(value).over(before)).filter(F.col("low").isNull() | (F.col(value) < F.col("low"))).drop("low")
+
+
+def _by_common_words(sets: DataFrame) -> DataFrame:
+    """For each new pattern the best earlier one, counting shared common words only."""
+    kind, new = ["common", "n"], sets.filter(F.col("since").isNotNull())
+    # Of a kind only the patterns matter that had the least fingerprint when they came, a few of each day.
+    lows = _new_lows(new.select(*kind, "since", "fingerprint", utc_date("since.event_time").alias("day")), "fingerprint", *kind, "day")
+    known = sets.filter(F.col("since").isNull()).groupBy(*kind).agg(F.min("fingerprint").alias("fingerprint"))
+    lows = materialize(_new_lows(lows.drop("day").unionByName(known, allowMissingColumns=True), "fingerprint", *kind), "least_patterns")
+
+    kinds = lows.select(*kind).distinct().withColumn("word", F.explode(_telling("common")))
+    other = kinds.select("word", F.col("common").alias("k_common"), F.col("n").alias("k_n"))
+    alike = _alike(F.size(F.array_intersect("common", "k_common")), F.col("n"), F.col("k_n"))
+    pairs = kinds.join(other, "word").withColumn("similarity", alike).filter(F.col("similarity").isNotNull()).drop("word").distinct()
+    found = (pairs.join(lows.select(F.col("common").alias("k_common"), F.col("n").alias("k_n"), "since", "fingerprint"), ["k_common", "k_n"])
+             .select(*kind, "since", F.struct((-F.col("similarity")).alias("s"), F.col("fingerprint").alias("similar_to")).alias("best")))
+    # Written first, so that its size is known and a small one is copied to where the patterns are.
+    bests = materialize(_new_lows(found, "best", *kind).groupBy(*kind).agg(F.collect_list(F.struct("since", "best")).alias("bests")),
+                        "best_patterns")
+    earlier = F.filter("bests", lambda b: b["since"].isNull() | (b["since"] < F.col("since")))
+    return (new.join(bests, kind).select("fingerprint", F.array_min(F.transform(earlier, lambda b: b["best"])).alias("best"))
+            .filter(F.col("best").isNotNull()).select("fingerprint", (-F.col("best.s")).alias("similarity"), "best.similar_to"))
 
 
 def most_similar_known(new: DataFrame, known: DataFrame) -> DataFrame:
@@ -115,40 +143,15 @@ def most_similar_known(new: DataFrame, known: DataFrame) -> DataFrame:
     ``new``, which adds ``since`` (``event_time``, ``event_id``).  Ties go to the least
     fingerprint; without a lookalike both results are null.
 
-    Most lookalikes are one word apart and are found by keys.  What could still be more
-    similar to such a pattern has another number of words, so a large family is never
-    compared with itself.  The rest meet by their rarest words: two sets that share enough
-    words share one of those.
+    Patterns that share a rare word are compared one by one, which are few.  For all others
+    only common words count, and very many patterns have the same ones, so those are compared
+    once for each kind: the common words and the number of all words.  That rates a pattern
+    too low if it shares rare words as well, but then the first way has found it.
     """
     new = materialize(new, "new_patterns")
     sets = materialize(_word_sets(known.withColumn("since", F.lit(None).cast(new.schema["since"].dataType)).unionByName(
         new.select("fingerprint", "text", "since"))), "word_sets")
-    near = materialize(_best(_one_word_apart(sets)), "near_patterns")
-
-    # Sums of word counts stay far below the size at which a rounding error could reach 1e-9.
-    limit = F.greatest(F.coalesce("similarity", F.lit(0.0)), F.lit(ALIKE_PERCENT / 100))
-    n = F.col("n")
-    asking = (sets.filter(F.col("since").isNotNull()).join(near.select("fingerprint", "similarity"), "fingerprint", "left")
-              .filter(F.coalesce("similarity", F.lit(0.0)) < 1)
-              .withColumn("limit", limit)
-              .withColumn("fewest", F.ceil(n * F.col("limit") / (2 - F.col("limit")) - 1e-9).cast("int"))
-              .withColumn("most", F.floor(n * (2 - F.col("limit")) / F.col("limit") + 1e-9).cast("int")))
-    other_sizes = F.array_remove(F.sequence("fewest", "most"), n)
-    exchanged = F.col("similarity").isNotNull() | (100 * (n - 1) < ALIKE_PERCENT * n)
-    asking = (asking.withColumn("size", F.explode(F.when(exchanged, other_sizes).otherwise(F.array(F.lit(0)))))
-              .select("fingerprint", "since", "words", "n", "limit", "size",
-                      F.posexplode(F.slice("words", F.lit(1), n - F.col("fewest") + 1)).alias("place", "word")))
-    least = ALIKE_PERCENT / (200 - ALIKE_PERCENT)
-    index = (sets.select(F.col("fingerprint").alias("similar_to"), F.col("since").alias("k_since"), F.col("words").alias("k_words"),
-                         F.col("n").alias("k_n"), F.posexplode(F.slice("words", F.lit(1), n - F.ceil(n * least - 1e-9).cast("int") + 1))
-                         .alias("k_place", "word"))
-             .withColumn("size", F.explode(F.array("k_n", F.lit(0)))))
-    needed = F.ceil(F.col("limit") * (n + F.col("k_n")) / 2 - 1e-9)
-    shared = F.size(F.array_intersect("words", "k_words"))
-    met = (asking.join(index, ["word", "size"])
-           .filter((F.col("k_since").isNull() | (F.col("k_since") < F.col("since")))
-                   & (F.col("place") <= n - needed) & (F.col("k_place") <= F.col("k_n") - needed))
-           .select("fingerprint", "similar_to", "n", "k_n", shared.alias("shared"))
-           .filter(200 * F.col("shared") >= ALIKE_PERCENT * (n + F.col("k_n")))
-           .select("fingerprint", _similarity(F.col("shared"), n, F.col("k_n")).alias("similarity"), "similar_to"))
-    return new.select("fingerprint").join(_best(near.unionByName(met)), "fingerprint", "left")
+    best = (_by_rare_words(sets).unionByName(_by_common_words(sets)).groupBy("fingerprint")
+            .agg(F.min(F.struct((-F.col("similarity")).alias("s"), "similar_to")).alias("best")))
+    return new.select("fingerprint").join(best, "fingerprint", "left").select(
+        "fingerprint", "best.similar_to", (-F.col("best.s")).alias("similarity"))

@@ -143,3 +143,19 @@ def test_lookalikes_of_short_repeated_and_empty_texts(spark):
                                  "fingerprint STRING, text STRING, since STRUCT<event_time: TIMESTAMP, event_id: BIGINT>")
     got = lookalikes.most_similar_known(rows, spark.createDataFrame(list(prior.items()), "fingerprint STRING, text STRING"))
     assert {r.fingerprint: (r.similar_to, r.similarity) for r in got.collect()} == lookalike(new, prior)
+
+def test_lookalikes_among_common_words_are_found_by_kind(spark, monkeypatch):
+    # Made-up patterns: one family with two free words, which all share their other words.
+    monkeypatch.setattr(lookalikes, "COMMON_USES", 3)
+    start, family = dt.datetime(2026, 10, 1), "a b c d e f g h i j k l m n"
+    texts = [f"{family} x{n % 17} y{n % 5}" + " z" * (n % 3 == 0) for n in range(60)] + ["a b c d e f g h i j k l", "x1 y1", "x2"]
+    new = {f"f{n * 37 % 101:03}": ((start + dt.timedelta(hours=7 * (n % 11)), n), text) for n, text in enumerate(texts)}
+    prior = {"k1": f"{family} o p q", "k0": f"{family} x3 r s t"}
+    rows = spark.createDataFrame([(fp, text, since) for fp, (since, text) in new.items()],
+                                 "fingerprint STRING, text STRING, since STRUCT<event_time: TIMESTAMP, event_id: BIGINT>")
+    known_rows = spark.createDataFrame(list(prior.items()), "fingerprint STRING, text STRING")
+    got = lookalikes.most_similar_known(rows, known_rows)
+    assert {r.fingerprint: (r.similar_to, r.similarity) for r in got.collect()} == lookalike(new, prior)
+    # Patterns of the family meet no other one by one.
+    apart = spark.createDataFrame([(f"{n:03}", f"{family} u{n} v{n}", (start, n)) for n in range(50)], rows.schema)
+    assert lookalikes._by_rare_words(lookalikes._word_sets(apart)).filter("fingerprint != similar_to").isEmpty()
