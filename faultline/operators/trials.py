@@ -92,27 +92,33 @@ def _longer_packs(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("base_rules_enabled").alias("base")), "rule_packs")
 
 
+def _with_more_rules(events: DataFrame, packs: DataFrame, group_col: str) -> DataFrame:
+    """Events with ``shared``, the text after their group's shared rules, and ``longer``, after the added ones too.
+
+    ``changed`` tells whether the added rules made a difference; without one, the base rules give the same text again.
+    """
+    rows = events.join(packs, events[group_col] == packs["stream_id"], "left")
+    rows = with_rule_slots(rows, "message", F.col("rules"), _longest(packs, "rules"), masked_col="shared", hits_col=None)
+    rows = with_rule_slots(rows, "shared", F.col("more"), _longest(packs, "more"), masked_col="longer", hits_col=None)
+    return rows.withColumn("base", F.coalesce("base", F.lit(True))).withColumn("changed", F.col("longer") != F.col("shared"))
+
+
 def added_rules_gain(events: DataFrame, before: DataFrame, after: DataFrame, group_col: str = "group") -> DataFrame:
     """Per group: distinct fingerprints under its profile, and with rules added at the end of it.
 
     Both profile tables are loaded ones, and ``after`` only has more rules at the
-    ends of its lists.  The shared rules run once, and only groups that gained
-    rules are masked a second time from there.
+    ends of its lists.  The shared rules run once, and only events whose text the
+    added rules change are masked a second time from there.
     """
-    packs = _longer_packs(before, after)
-    joined = events.join(packs, events[group_col] == packs["stream_id"], "left")
-    steps = with_rule_slots(joined, "message", F.col("rules"), _longest(packs, "rules"), masked_col="text", hits_col=None)
-    now = F.struct(F.lit(False).alias("added"), F.array().cast(_RULES).alias("rest"))
-    then = F.when(F.size("more") > 0, F.struct(F.lit(True).alias("added"), F.col("more").cast(_RULES).alias("rest")))
-    trials = steps.select(F.col(group_col).alias("log_group"), F.coalesce("base", F.lit(True)).alias("base"), "text",
-                          F.inline(F.array_compact(F.array(now, then))))
-    forms = (_finish(trials, _longest(packs, "more")).groupBy("log_group", "added", "fingerprint")
-             .agg(F.count(F.lit(1)).alias("events")))
-
-    current = F.count_if(~F.col("added"))
-    return forms.groupBy("log_group").agg(
-        F.sum(F.when(~F.col("added"), F.col("events"))).alias("events"), current.alias("distinct_before"),
-        F.when(F.bool_or("added"), F.count_if("added")).otherwise(current).alias("distinct_after"))
+    steps = _with_more_rules(events, _longer_packs(before, after), group_col)
+    now = F.struct(F.lit(True).alias("now"), (~F.col("changed")).alias("then"), F.col("shared").alias("text"))
+    then = F.when(F.col("changed"), F.struct(F.lit(False).alias("now"), F.lit(True).alias("then"), F.col("longer").alias("text")))
+    trials = steps.select(F.col(group_col).alias("log_group"), "base", F.inline(F.array_compact(F.array(now, then))))
+    masked = with_masking(trials, "text", masked_col="clean", hits_col=None, enabled=F.col("base"))
+    forms = masked.groupBy("log_group", fingerprint_expr("clean").alias("fingerprint")).agg(
+        F.count_if("now").alias("events"), F.bool_or("then").alias("then"))
+    return forms.groupBy("log_group").agg(F.sum("events").alias("events"), F.count_if(F.col("events") > 0).alias("distinct_before"),
+                                          F.count_if("then").alias("distinct_after"))
 
 
 def successors(events: DataFrame, before: DataFrame, after: DataFrame, registry: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brute import accepted
 from faultline.operators import profiles as prof
+from faultline.operators import trials
 from faultline.operators.events import accepted_events
 from faultline.plans import alarms, learning, profiles
 from faultline.schemas import STREAM_PROFILES
@@ -124,3 +125,27 @@ def test_alarm_context_equals_comparing_every_pair(spark, folder, request):
     assert expected and len(rows) == len(expected)
     assert {(r.alarm, r.window_start, r.window_end, r.fingerprint, r.is_new, r.sanitized): r.events
             for r in rows} == dict(expected)
+
+
+@pytest.mark.parametrize("report", ["gain"])
+def test_only_events_that_added_rules_change_are_masked_again(spark, monkeypatch, report):
+    # Made-up events, of which the added rule changes one in five.
+    at = dt.datetime(2026, 10, 1)
+    events = spark.createDataFrame([(n, at, "g", f"ERROR {'job-a' if n % 5 == 0 else 'task'}{n} failed", "1.0") for n in range(20)],
+                                   "event_id long, event_time timestamp, group string, message string, release string")
+    profile = "stream_id string, rules array<struct<ordinal:int,name:string,pattern:string,replacement:string,flags:int>>, base_rules_enabled boolean"
+    before = spark.createDataFrame([("g", [], True)], profile)
+    after = spark.createDataFrame([("g", [(0, "JOB", "job-a[0-9]+", "<JOB>", 0)], True)], profile)
+    masked, with_masking = [], trials.with_masking
+
+    def counted(rows, *args, enabled, **options):
+        masked.append(rows.filter(enabled).count())
+        return with_masking(rows, *args, enabled=enabled, **options)
+
+    monkeypatch.setattr(trials, "with_masking", counted)
+    if report == "gain":
+        assert trials.added_rules_gain(events, before, after).collect() == [("g", 20, 20, 17)]
+    else:
+        registry = spark.createDataFrame([], "fingerprint string")
+        assert [(r.occurrence_count, r.replaced) for r in trials.successors(events, before, after, registry).collect()] == [(4, 4)]
+    assert sum(masked) == 24
