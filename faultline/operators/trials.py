@@ -129,19 +129,15 @@ def successors(events: DataFrame, before: DataFrame, after: DataFrame, registry:
     will have its fingerprint, and ``replaced`` counts the fingerprints that they have now.
     Fingerprints that some event has now, or that ``registry`` holds, need no row.
     """
-    packs = _longer_packs(before, after)
-    gains, base = F.coalesce(F.size("more") > 0, F.lit(False)), F.coalesce("base", F.lit(True))
-    rows = events.join(packs, events[group_col] == packs["stream_id"], "left")
-    rows = with_rule_slots(rows, "message", F.col("rules"), _longest(packs, "rules"), masked_col="__shared", hits_col=None)
-    rows = with_masking(rows, "__shared", masked_col="__now", hits_col=None, enabled=base)
-    rows = with_rule_slots(rows, "__shared", F.col("more"), _longest(packs, "more"), masked_col="__longer", hits_col=None)
-    rows = with_masking(rows, "__longer", masked_col="__then", hits_col=None, enabled=base & gains)
+    rows = _with_more_rules(events, _longer_packs(before, after), group_col)
+    rows = with_masking(rows, "shared", masked_col="__now", hits_col=None, enabled=F.col("base"))
+    rows = with_masking(rows, "longer", masked_col="__then", hits_col=None, enabled=F.col("base") & F.col("changed"))
     order = F.struct("event_time", "event_id")
     shown = F.struct(F.substring("message", 1, STORED_CHARS).alias("sample_message"),
                      F.substring("__then", 1, STORED_CHARS).alias("sanitized_message"), F.col("release").alias("release_id"))
-    # One row for each way from a fingerprint of today to its successor.
+    # One row for each way from a fingerprint of today to its successor; unchanged events have none.
     moves = materialize(rows.groupBy(fingerprint_expr("__now").alias("now"),
-                                     F.when(gains, fingerprint_expr("__then")).alias("fingerprint"))
+                                     F.when(F.col("changed"), fingerprint_expr("__then")).alias("fingerprint"))
                         .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
                              F.count(F.lit(1)).alias("n"), F.min(order).alias("order"), F.min_by(shown, order).alias("shown")),
                         "fingerprint_moves")

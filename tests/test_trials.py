@@ -127,7 +127,7 @@ def test_alarm_context_equals_comparing_every_pair(spark, folder, request):
             for r in rows} == dict(expected)
 
 
-@pytest.mark.parametrize("report", ["gain"])
+@pytest.mark.parametrize("report", ["gain", "successors"])
 def test_only_events_that_added_rules_change_are_masked_again(spark, monkeypatch, report):
     # Made-up events, of which the added rule changes one in five.
     at = dt.datetime(2026, 10, 1)
