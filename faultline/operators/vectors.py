@@ -15,7 +15,8 @@ with pointer jumping, writing each round to the shared folder.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ NORM_FLOOR = 1e-10
 BLOCK_ROWS = 2048
 #: Rows of a block where only links and counts come out, which are few.
 LINKED_ROWS = 8192
+#: Unrelated stored vectors in a bucket of the approximate search.
+BUCKET_ROWS = 256
 #: Rows of a block that one matrix product scores, and what rounding can change in a score.
 SCORED_ROWS = 512
 ROUNDING = 1e-9
@@ -237,30 +240,16 @@ def _top_k(scored: DataFrame, k: int) -> DataFrame:
             .withColumn("rank", F.col("rank").cast("int")))
 
 
-def _query_side(queries: DataFrame) -> DataFrame:
-    return queries.select(F.col("stream_id").alias("query_stream_id"),
-                          F.col("pattern_id").alias("query_id"),
-                          F.col("embedding").alias("qe"),
-                          norm_expr(F.col("embedding")).alias("qn"))
+def _asked(queries: DataFrame) -> DataFrame:
+    return queries.select(*[F.col(c).alias(c) for c in ("stream_id", "pattern_id", "embedding")],
+                          F.col("stream_id").alias("query_stream_id"), F.col("pattern_id").alias("query_id"))
 
 
-def search_similar(queries: DataFrame, stored: DataFrame, k: int = 10, min_score: float = 0.85,
-                   block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Exact top-k stored vectors per query with score >= min_score, across all streams.
+SCORED = "query_stream_id string, query_id string, stream_id string, pattern_id string, score double, cluster_id string"
 
-    Queries and stored rows are hashed into blocks, and every pair of blocks is
-    one group, which a matrix product narrows down to ``k`` rows per query.
-    Vectors of different lengths have no score.
-    """
-    parts = [max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, stored)]
-
-    def dealt(rows: DataFrame, side: int) -> DataFrame:
-        names = ("query_block", "stored_block")
-        return (rows.withColumn("length", F.size("embedding"))
-                .withColumn(names[side], F.pmod(F.xxhash64("stream_id", "pattern_id"), F.lit(parts[side])).cast("int"))
-                .withColumn(names[1 - side], F.explode(F.sequence(F.lit(0), F.lit(parts[1 - side] - 1))))
-                .groupBy("length", *names))
 
+def _best_stored(k: int, min_score: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function of some queries and some stored vectors that gives the ``k`` best of these for each query."""
     def best(asked: pa.Table, held: pa.Table) -> pa.Table:
         picked = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         if len(asked) and len(held):
@@ -282,12 +271,30 @@ def search_similar(queries: DataFrame, stored: DataFrame, k: int = 10, min_score
         return pa.table([*left.columns, right.column("stream_id"), right.column("pattern_id"), pa.array(score), right.column("cluster_id")],
                         names=["query_stream_id", "query_id", "stream_id", "pattern_id", "score", "cluster_id"])
 
+    return best
+
+
+def search_similar(queries: DataFrame, stored: DataFrame, k: int = 10, min_score: float = 0.85,
+                   block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Exact top-k stored vectors per query with score >= min_score, across all streams.
+
+    Queries and stored rows are hashed into blocks, and every pair of blocks is
+    one group, which a matrix product narrows down to ``k`` rows per query.
+    Vectors of different lengths have no score.
+    """
+    parts = [max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, stored)]
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        names = ("query_block", "stored_block")
+        return (rows.withColumn("length", F.size("embedding"))
+                .withColumn(names[side], F.pmod(F.xxhash64("stream_id", "pattern_id"), F.lit(parts[side])).cast("int"))
+                .withColumn(names[1 - side], F.explode(F.sequence(F.lit(0), F.lit(parts[1 - side] - 1))))
+                .groupBy("length", *names))
+
     # New columns, as both sides may come from one table.
-    asked = dealt(queries.select(*[F.col(c).alias(c) for c in ("stream_id", "pattern_id", "embedding")],
-                                 F.col("stream_id").alias("query_stream_id"), F.col("pattern_id").alias("query_id")), 0)
+    asked = dealt(_asked(queries), 0)
     held = dealt(stored.select("stream_id", "pattern_id", "embedding", "cluster_id"), 1)
-    scored = asked.cogroup(held).applyInArrow(
-        best, "query_stream_id string, query_id string, stream_id string, pattern_id string, score double, cluster_id string")
+    scored = asked.cogroup(held).applyInArrow(_best_stored(k, min_score), SCORED)
     return _top_k(scored, k).select("query_stream_id", "query_id", "stream_id", "pattern_id",
                                     "score", "rank", "cluster_id")
 
@@ -295,43 +302,55 @@ def search_similar(queries: DataFrame, stored: DataFrame, k: int = 10, min_score
 def search_keys(n: int, min_score: float, recall: float = 0.97) -> tuple[int, int]:
     """Hash tables and bits for a search among ``n`` vectors.
 
-    Bits grow with the rows, so most buckets hold one vector or none.  A pair at
-    ``min_score`` agrees in a bit with chance 1 - angle / pi and meets in a table
-    if at most one bit differs; there are enough tables that ``recall`` of such pairs meet.
+    Bits grow with the rows, so that unrelated vectors fill a bucket with about ``BUCKET_ROWS``.
+    A pair at ``min_score`` agrees in a bit with chance 1 - angle / pi and meets in a table
+    if all bits agree; there are enough tables that ``recall`` of such pairs meet.
     """
-    bits = max(8, math.ceil(math.log2(max(n, 2))) + 2)
+    bits = max(1, math.ceil(math.log2(max(n, 2) / BUCKET_ROWS)))
     agree = 1 - math.acos(min(max(min_score, 0.0), 0.999)) / math.pi
-    meets = agree ** bits + bits * agree ** (bits - 1) * (1 - agree)
-    return max(12, math.ceil(math.log(1 - recall) / math.log(1 - meets))), bits
+    return max(12, math.ceil(math.log(1 - recall) / math.log(1 - agree ** bits))), bits
+
+
+def _buckets(rows: DataFrame, stored: DataFrame, min_score: float, dim: int, seed: int) -> DataFrame:
+    """``rows`` once for each hash table, with the bucket (``table``, ``key``) that holds them."""
+    tables, bits = search_keys(stored.count(), min_score)
+    keys = lsh_keys_udf(hyperplanes(dim, tables, bits, seed), tables, bits)
+    return rows.select("*", F.posexplode(keys(F.col("embedding"))).alias("table", "key"))
 
 
 def approx_similar(queries: DataFrame, stored: DataFrame, k: int = 10, min_score: float = 0.85,
-                   dim: int = 64, seed: int = 7) -> DataFrame:
-    """Top-k search over hashed candidates; every returned score is exact.
+                   dim: int = 64, seed: int = 7, block_rows: int = LINKED_ROWS) -> DataFrame:
+    """Top-k search in hashed buckets; every returned score is exact.
 
-    A query looks into its own bucket of every table and those that differ in one
-    bit.  Candidates are told apart by their ids alone and only then scored, and
-    their number per query hardly depends on how many vectors are stored.
+    A query is scored against the stored vectors of its bucket in every table, and only the
+    best ``k`` leave a bucket, however many alike vectors it holds.  Large buckets are cut into
+    blocks of about ``block_rows``, every pair of which is one group.
     """
-    cand = search_candidates(queries, stored, min_score, dim, seed)
-    held = stored.select("stream_id", "pattern_id", F.col("embedding").alias("se"), norm_expr(F.col("embedding")).alias("sn"))
-    score = cosine_expr(F.col("qe"), F.col("se"), F.col("qn"), F.col("sn"))
-    scored = (cand.join(held, ["stream_id", "pattern_id"]).join(_query_side(queries), ["query_stream_id", "query_id"])
-              .select("query_stream_id", "query_id", "stream_id", "pattern_id", score.alias("score")).filter(F.col("score") >= min_score))
-    return _top_k(scored, k).select("query_stream_id", "query_id", "stream_id", "pattern_id",
-                                    "score", "rank")
+    sides = {"query": _buckets(_asked(queries), stored, min_score, dim, seed),
+             "stored": _buckets(stored.select("stream_id", "pattern_id", "embedding", "cluster_id"), stored, min_score, dim, seed)}
+    sizes = reduce(DataFrame.unionByName, [rows.select("table", "key", *[F.lit(int(side == s)).alias(f"{s}_parts") for s in sides])
+                                           for side, rows in sides.items()])
+    crowded = (sizes.groupBy("table", "key").agg(*[F.ceil(F.sum(f"{s}_parts") / block_rows).alias(f"{s}_parts") for s in sides])
+               .filter((F.col("query_parts") > 1) | (F.col("stored_parts") > 1)))
+    crowded = materialize(crowded, "crowded_buckets")
+
+    def dealt(side: str, other: str) -> GroupedData:
+        parts = lambda s: F.greatest(F.coalesce(f"{s}_parts", F.lit(1)), F.lit(1))
+        return (sides[side].join(F.broadcast(crowded), ["table", "key"], "left")
+                .withColumn(f"{side}_block", F.pmod(F.xxhash64("stream_id", "pattern_id"), parts(side)))
+                .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), parts(other) - 1)))
+                .drop("query_parts", "stored_parts").groupBy("table", "key", "query_block", "stored_block"))
+
+    found = dealt("query", "stored").cogroup(dealt("stored", "query")).applyInArrow(_best_stored(k, min_score), SCORED)
+    pair = ["query_stream_id", "query_id", "stream_id", "pattern_id"]
+    return _top_k(found.groupBy(*pair).agg(F.max("score").alias("score")), k).select(*pair, "score", "rank")
 
 
 def search_candidates(queries: DataFrame, stored: DataFrame, min_score: float = 0.85, dim: int = 64, seed: int = 7) -> DataFrame:
     """The distinct pairs of a query and a stored vector that :func:`approx_similar` scores."""
-    tables, bits = search_keys(stored.count(), min_score)
-    keys = lsh_keys_udf(hyperplanes(dim, tables, bits, seed), tables, bits)
-    held = stored.select("stream_id", "pattern_id", F.posexplode(keys(F.col("embedding"))).alias("table", "key"))
-    asked = queries.select(F.col("stream_id").alias("query_stream_id"), F.col("pattern_id").alias("query_id"),
-                           F.posexplode(keys(F.col("embedding"))).alias("table", "bucket"))
-    near = F.array(F.col("bucket"), *[F.col("bucket").bitwiseXOR(F.lit(1 << bit)) for bit in range(bits)])
-    return (asked.withColumn("key", F.explode(near)).join(held, ["table", "key"])
-            .select("query_stream_id", "query_id", "stream_id", "pattern_id").distinct())
+    asked = _buckets(_asked(queries), stored, min_score, dim, seed).select("query_stream_id", "query_id", "table", "key")
+    held = _buckets(stored.select("stream_id", "pattern_id", "embedding"), stored, min_score, dim, seed).drop("embedding")
+    return asked.join(held, ["table", "key"]).select("query_stream_id", "query_id", "stream_id", "pattern_id").distinct()
 
 
 def _node(stream: Column, pid: Column) -> Column:

@@ -167,3 +167,17 @@ def test_hashed_search_keeps_recall_and_candidates_as_the_store_grows(spark):
         assert len(exact & found) >= 0.9 * len(exact) > 300
         per_query.append(vec.search_candidates(queries, stored).count() / 40)
     assert per_query[1] < 3 * per_query[0]
+
+
+def test_hashed_search_passes_on_few_rows_of_a_dense_family(spark):
+    # Made-up vectors that are all near each other, in buckets cut into several blocks.
+    points = np.random.default_rng(5).standard_normal(64) + 0.1 * np.random.default_rng(6).standard_normal((900, 64))
+    rows = [("s", f"p{i:03}", [float(x) for x in p], None) for i, p in enumerate(points)]
+    table = spark.createDataFrame(rows, "stream_id string, pattern_id string, embedding array<float>, cluster_id string")
+    queries, stored = table.filter("pattern_id < 'p300'"), table.filter("pattern_id >= 'p300'")
+    exact = vec.search_similar(queries, stored, k=3).drop("cluster_id").collect()
+    found = vec.approx_similar(queries, stored, k=3, block_rows=100)
+    got = {(r.query_id, r.pattern_id, r["rank"]) for r in found.collect()}
+    assert len(got & {(r.query_id, r.pattern_id, r["rank"]) for r in exact}) >= 0.9 * len(exact) == 810
+    # No join lists the pairs of near vectors, of which there are 180,000.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString().replace("Join LeftOuter", "")
