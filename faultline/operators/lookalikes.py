@@ -7,11 +7,15 @@ leaving a word out takes its hashes away again: a text of n words gives n keys i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.timeutil import utc_date
-from faultline.operators.components import SALTS, connected_components
+from faultline.operators.components import connected_components
 from faultline.operators.partitioning import spread_by
 from faultline.operators.registry import STORED_CHARS
 from faultline.storage import materialize
@@ -30,11 +34,57 @@ def _xor(hashes: Column) -> Column:
 
 
 def _without_each(rows: DataFrame, hashes: Column, *keep: str) -> DataFrame:
-    """One row for each element of ``hashes``: its ``place`` and a ``rest`` that stands for all others."""
-    sums = rows.select(*keep, F.size(hashes).alias("n"), _xor(hashes).alias("a"),
-                       _xor(F.transform(hashes, lambda h: F.xxhash64(h))).alias("b"), F.posexplode(hashes).alias("place", "h"))
-    return sums.select(*keep, "n", "place", F.struct("n", F.col("a").bitwiseXOR(F.col("h")).alias("a"),
-                                                     F.col("b").bitwiseXOR(F.xxhash64("h")).alias("b")).alias("rest"))
+    """One row for each element of ``hashes``: its ``place`` and two hashes, ``a`` and ``b``, that stand for all others."""
+    # Summed before the elements are parted, so once for each text.
+    sums = rows.select(*keep, hashes.alias("hashes"), _xor(hashes).alias("a"), _xor(F.transform(hashes, lambda h: F.xxhash64(h))).alias("b"))
+    return sums.select(*keep, "a", "b", F.posexplode("hashes").alias("place", "h")).select(
+        *keep, "place", F.col("a").bitwiseXOR(F.col("h")).alias("a"), F.col("b").bitwiseXOR(F.xxhash64("h")).alias("b"))
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links every row (``a``, ``b``, ``id``, ``place``), sorted so, to the first of its key (``a``, ``b``).
+
+    The first rows of the first and the last key come out with their key, as other tasks may hold more of these.
+    """
+    kinds = {"id": pa.int64(), "least": pa.int64(), "place": pa.int32(), "a": pa.int64(), "b": pa.int64()}
+
+    def rows(*columns: np.ndarray | list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], names=list(kinds))
+
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        a, b, ids, places = (column.to_numpy() for column in batch.columns)
+        starts = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
+        least = ids[np.maximum.accumulate(np.where(starts, np.arange(len(ids)), 0))]
+        if last is None:
+            yield rows(ids[:1], ids[:1], places[:1], a[:1], b[:1])
+        elif last[3:] == (a[0], b[0]):
+            least[:np.argmax(np.append(starts[1:], True)) + 1] = last[0]
+            starts[0] = False
+        more = ~starts
+        yield rows(ids[more], least[more], places[more], *[[None] * more.sum()] * 2)
+        last = least[-1], least[-1], places[-1], a[-1], b[-1]
+    if last is not None:
+        yield rows(*[[value] for value in last])
+
+
+def single_word_links(patterns: DataFrame) -> DataFrame:
+    """Links (``id``, ``least``, ``place``) that connect patterns (``id``, ``sanitized``) differing only in the word at ``place``.
+
+    Patterns that agree in all other words are linked to the one with the least id.  A third of all
+    patterns may agree so; sorting by key and id spreads them over many tasks and moves every key once.
+    """
+    words = F.split("sanitized", " ")
+    # A word's hash holds its place, so texts of other lengths or with other gaps have other keys.
+    keys = _without_each(patterns.filter(F.size(words) >= FAMILY_WORDS), F.transform(words, lambda w, i: F.xxhash64(i, w)), "id")
+    order = ["a", "b", "id"]
+    found = materialize(keys.select(*order, "place").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _linked, "id long, least long, place int, a long, b long"), "pattern_links")
+    ends = found.filter(F.col("a").isNotNull()).select("a", "b", "id", "place")
+    across = ends.join(ends.groupBy("a", "b").agg(F.min("id").alias("least")), ["a", "b"]).filter(F.col("id") != F.col("least"))
+    return found.filter(F.col("a").isNull()).select("id", "least", "place").unionByName(across.select("id", "least", "place").distinct())
 
 
 def pattern_families(patterns: DataFrame) -> DataFrame:
@@ -43,29 +93,24 @@ def pattern_families(patterns: DataFrame) -> DataFrame:
     ``patterns`` holds distinct ``fingerprint``, ``sanitized`` and ``events``.  Patterns of
     equally many words, ``FAMILY_WORDS`` or more, are linked if one word differs, and a
     family is all that links connect.  Every place where members differ shows ``VARIES``.
+    Links are found between short ids, so texts and fingerprints move only for the result.
     """
-    patterns = materialize(patterns, "patterns")
-    words = F.split("sanitized", " ")
-    keys = _without_each(patterns.filter(F.size(words) >= FAMILY_WORDS), F.transform(words, lambda w, i: F.xxhash64(i, w)),
-                         "fingerprint").withColumn("rest", F.struct("rest", "place"))
-    shared = (keys.groupBy("rest").agg(F.min("fingerprint").alias("least"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-              .select("rest", "least", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    # A third of all patterns may share one key, so its members look the least one up in many tasks.
-    links = materialize(keys.withColumn("salt", F.pmod(F.xxhash64("fingerprint"), F.lit(SALTS)).cast("int"))
-                        .join(shared, ["rest", "salt"]).select("fingerprint", "least", "place"), "pattern_links")
-    pairs = links.filter(F.col("fingerprint") != F.col("least"))
-    edges = pairs.select(F.col("fingerprint").alias("src"), F.col("least").alias("dst"))
-    labels = connected_components(edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))),
-                                  links.select(F.col("fingerprint").alias("node")).distinct())
-    labels = labels.select(F.col("node").alias("fingerprint"), F.col("label").alias("family"))
-    places = links.join(labels, "fingerprint").groupBy("family").agg(F.collect_set("place").alias("places"))
-    sizes = (patterns.select("fingerprint", "events").join(labels, "fingerprint", "left")
-             .groupBy(F.coalesce("family", "fingerprint").alias("family"))
-             .agg(F.count(F.lit(1)).alias("patterns"), F.sum("events").alias("events")))
-    template = F.array_join(F.transform(words, lambda w, i: F.when(F.array_contains("places", i), VARIES).otherwise(w)), " ")
-    return (patterns.select(F.col("fingerprint").alias("family"), "sanitized").join(sizes, "family")
-            .join(places, "family", "left")
-            .select(F.col("family").alias("fingerprint"), template.alias("template"), "patterns", "events"))
+    patterns = materialize(patterns.withColumn("id", F.monotonically_increasing_id()), "patterns")
+    links = single_word_links(patterns)
+    edges = links.select(F.col("id").alias("src"), F.col("least").alias("dst")).distinct()
+    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    labels = connected_components(edges, edges.select(F.col("src").alias("node")).distinct()).select(
+        F.col("node").alias("id"), F.col("label").alias("family"))
+    places = (links.select("id", "place").distinct().join(labels, "id").select("family", "place").distinct()
+              .groupBy("family").agg(F.collect_list("place").alias("places")))
+    families = (patterns.select("id", "fingerprint", "events").join(labels, "id", "left")
+                .groupBy(F.coalesce("family", "id").alias("family"))
+                .agg(F.min("fingerprint").alias("fingerprint"), F.count(F.lit(1)).alias("patterns"), F.sum("events").alias("events"))
+                .join(places, "family", "left"))
+    template = F.array_join(F.transform(F.split("sanitized", " "), lambda w, i: F.when(
+        F.array_contains("places", i), VARIES).otherwise(w)), " ")
+    return (patterns.select("fingerprint", "sanitized").join(families, "fingerprint")
+            .select("fingerprint", template.alias("template"), "patterns", "events"))
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:

@@ -106,6 +106,25 @@ def test_families_equal_comparing_all_pairs(spark, folder, request):
     assert folder == "odd" or max(r.patterns for r in got) > 10
 
 
+def test_a_family_spread_over_many_tasks_has_one_link_for_each_pattern(spark):
+    # Made-up patterns: one large family with a free last word, and a text that is like none.
+    adaptive, batch = (spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.execution.arrow.maxRecordsPerBatch"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        texts = [f"a b c d e f g{n}" for n in range(3000)] + ["h i j k l m n o"]
+        rows = spark.createDataFrame([(f"{n:04}", text, 1, n) for n, text in enumerate(texts)],
+                                     "fingerprint STRING, sanitized STRING, events LONG, id LONG")
+        links = lookalikes.single_word_links(rows).collect()
+        assert {r.place for r in links} == {6} and len({r.id for r in links}) == len(links) == 2999
+        assert len({r.least for r in links}) > 1  # several tasks held the family
+        got = lookalikes.pattern_families(rows.drop("id")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert {tuple(r) for r in got} == {("0000", "a b c d e f <*>", 3000, 3000), ("3000", texts[-1], 1, 1)}
+
+
 def lookalike(new, prior):
     """The most similar earlier text of each new one, comparing every pair; ``new`` is {fp: (since, text)}."""
     sets = {fp: (None, set(text[:1024].split(" ")) - {""}) for fp, text in prior.items()}
