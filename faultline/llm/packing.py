@@ -29,7 +29,10 @@ from faultline.llm.byte_units import encoding_of_ranks, units
 
 WINDOW = 2048
 MAX_OPEN = 4096
-MAX_WORDS = 500_000
+#: Words after which an encoder forgets those that haven't come again.
+MAX_WORDS = 50_000
+#: Rows, and ids in them, that a task gathers before it gives them out.
+GIVEN_ROWS, GIVEN_IDS = 20_000, 1 << 19
 
 #: A piece: row number of its document, first id, ids.
 Piece = tuple[int, int, np.ndarray]
@@ -102,17 +105,26 @@ class WindowPacker:
 
 
 class _WordIds(dict):
-    """Ids of a word with the space before it, encoded when first seen."""
+    """Ids of a word with the space before it, encoded when first seen.
+
+    When full it starts anew, and takes over the words of before that come again.
+    """
 
     def __init__(self, encoding):
-        self.encoding = encoding
+        self.encoding, self.before = encoding, {}
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word) or array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
         if len(self) >= MAX_WORDS:
-            self.clear()
-        ids = self[word] = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
+            self.before = dict(self)
+            super().clear()
+        self[word] = ids
         return ids
 
+    def clear(self) -> None:
+        super().clear()
+        self.before = {}
+
 
 class FastEncoder:
     """Ids as the tokenizers library gives them for a byte-level BPE file, without added tokens.
@@ -122,10 +134,9 @@ class FastEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
-        self.library = Tokenizer.from_file(tokenizer_file)
+        self.file = tokenizer_file
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
         split = spec["pre_tokenizer"]
@@ -142,6 +153,13 @@ class FastEncoder:
                                            in spec["model"]["vocab"].items() if token not in self.special})
         self.words = _WordIds(self.encoding)
 
+    @functools.cached_property
+    def library(self):
+        """The library's own tokenizer, which few texts need."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.file)
+
     def encode(self, text: str) -> np.ndarray:
         if any(token in text for token in self.special):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
@@ -172,20 +190,23 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, text: str = "text",
         encoder = _encoder(tokenizer_file)
         base = TaskContext.get().partitionId() << 33
         done: list[tuple] = []
-        sequences = 0
+        sequences = gathered = 0
 
         def emit(pieces: list[Piece]) -> None:
-            nonlocal sequences
+            nonlocal sequences, gathered
             offset = 0
             for (name, total), start, ids in pieces:
                 done.append((name, start, len(ids), zlib.crc32(ids.tobytes()), total, base + sequences, offset,
                              *[ids] * with_ids))
                 offset += len(ids)
             sequences += 1
+            gathered += offset
 
         def flush(types: pa.DataType) -> pa.RecordBatch:
+            nonlocal gathered
             columns = list(zip(*done))
             done.clear()
+            gathered = 0
             kinds = [types, *[pa.int64()] * 6, *[pa.list_(pa.int32())] * with_ids]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
@@ -201,11 +222,15 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, text: str = "text",
                     emit([(doc, start, ids[start:start + window])])
                 if whole < len(ids):
                     packer.place((doc, whole, ids[whole:].copy()))
-                if len(done) >= 20_000:
+                if len(done) >= GIVEN_ROWS or gathered >= GIVEN_IDS:
                     yield flush(types)
         packer.close()
         if done:
             yield flush(types)
+        # The worker lives on for later tasks; what this one remembered would stay with it.
+        encoder.words.clear()
+        batch = None
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return rows.mapInArrow(packed, f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, "

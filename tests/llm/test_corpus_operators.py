@@ -91,6 +91,20 @@ def test_packing_keeps_every_id_once(docs):
     assert sum(sum(n for _, n in spans) < 64 for spans in sequences.values()) <= docs.rdd.getNumPartitions()
 
 
+def test_packing_leaves_no_words_in_its_worker(spark):
+    file = tokenizer_file("byte_bpe_50k.json")
+    # One task packs all these made-up words, then another in the same worker looks at what is left.
+    words = spark.range(5000).select("id", F.concat(F.lit("some word"), F.col("id"), F.lit(" and more")).alias("text")).coalesce(1)
+    assert packing.pack(words, file, end_id=1, key="id", with_ids=False).agg(F.sum("length")).first()[0] > 5000
+
+    def left(batches):
+        for batch in batches:
+            encoder = packing._encoder(file)
+            yield batch.from_pydict({"words": [len(encoder.words)], "library": ["library" in vars(encoder)]})
+
+    assert set(map(tuple, spark.range(40).repartition(20).mapInArrow(left, "words long, library boolean").collect())) == {(0, False)}
+
+
 def test_shards_change_only_into_the_new_one(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     rows = sharding.shard_documents(docs, sharding.even_tree(10), sharding.even_tree(11),
